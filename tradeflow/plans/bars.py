@@ -116,7 +116,7 @@ def bar_rollup_levels(spark: SparkSession, base_dir: str,
     return result
 
 
-def _bar_sql(bucket: str, where: str = "", source: str = "trade_log", order: str = "seq") -> str:
+def bar_sql(bucket: str, where: str = "", source: str = "trade_log", order: str = "seq") -> str:
     return f"""
 WITH t AS (
   SELECT symbol, {order} AS ord, price, quantity, trade_ts_ms, buyer_is_maker,
@@ -154,17 +154,17 @@ def _arrival_bucket(width_ms: int) -> str:
 
 
 # DuckDB statement of enriched_bars (5 s arrival windows).
-ENRICHED_BARS_SQL = _bar_sql(_arrival_bucket(BAR_WINDOW_MS))
+ENRICHED_BARS_SQL = bar_sql(_arrival_bucket(BAR_WINDOW_MS))
 
 # DuckDB statement of hourly_bars.
-HOURLY_BARS_SQL = _bar_sql(_arrival_bucket(HOUR_MS))
+HOURLY_BARS_SQL = bar_sql(_arrival_bucket(HOUR_MS))
 
 # DuckDB statement of event_time_bars: trade-time windows, unset times left out.
-EVENT_TIME_BARS_SQL = _bar_sql(f"trade_ts_ms // {BAR_WINDOW_MS} * {BAR_WINDOW_MS}",
+EVENT_TIME_BARS_SQL = bar_sql(f"trade_ts_ms // {BAR_WINDOW_MS} * {BAR_WINDOW_MS}",
                                where="AND trade_ts_ms <> 0")
 
 # DuckDB statement of deduplicated_bars: first arrival per (symbol, trade id) only.
-DEDUPLICATED_BARS_SQL = _bar_sql(
+DEDUPLICATED_BARS_SQL = bar_sql(
     _arrival_bucket(BAR_WINDOW_MS),
     source="(SELECT * FROM trade_log "
            "QUALIFY row_number() OVER (PARTITION BY symbol, agg_trade_id ORDER BY seq) = 1)",
@@ -172,7 +172,7 @@ DEDUPLICATED_BARS_SQL = _bar_sql(
 
 # DuckDB statement of bar_rollup_levels: each level computed from the trades.
 BAR_ROLLUP_LEVELS_SQL = " UNION ALL ".join(
-    f"SELECT CAST({w} AS BIGINT) AS window_ms, * FROM ({_bar_sql(_arrival_bucket(w))})"
+    f"SELECT CAST({w} AS BIGINT) AS window_ms, * FROM ({bar_sql(_arrival_bucket(w))})"
     for w in ROLLUP_LEVELS_MS)
 
 KEYED_TUMBLING_WINDOW_SQL = f"""
