@@ -77,3 +77,15 @@ def assert_same_rows(df, base_dir: str, sql: str, float_cols: tuple[str, ...] =
         only_d = list((right - left).elements())[:5]
         raise AssertionError(f"{sum((left - right).values())} rows only in Spark, e.g. {only_s}; "
                              f"{sum((right - left).values())} only in DuckDB, e.g. {only_d}")
+
+
+def assert_same_frames(left_df, right_df):
+    """Two Spark results hold the same rows (as multisets), compared on the driver.
+
+    Only for the small tables the tests use.
+    """
+    assert left_df.columns == right_df.columns, (left_df.columns, right_df.columns)
+    left, right = normalised(left_df.collect()), normalised(right_df.collect())
+    if left != right:
+        raise AssertionError(f"only left: {list((left - right).elements())[:5]}; "
+                             f"only right: {list((right - left).elements())[:5]}")

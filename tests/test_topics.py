@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tradeflow.operators import records as R
 from tradeflow.plans import topics as P
 from tradeflow.sources import topics as TP
-from tests.support import assert_same_rows
+from tests.support import assert_same_frames, assert_same_rows
 
 CASES = [
     ("trade_decode", P.trade_decode, P.TRADE_DECODE_SQL),
@@ -54,7 +54,7 @@ def test_trade_encode_decode_round_trip(spark, sf_small):
     decoded = R.decode_trades(records)
     back = decoded.select(*P.TRADE_COLUMNS)
     original = trades.select(*P.TRADE_COLUMNS)
-    assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
+    assert_same_frames(back, original)
 
 
 def test_bar_encode_has_exact_keys(spark, sf_small):
