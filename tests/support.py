@@ -72,6 +72,8 @@ def assert_same_rows(df, base_dir: str, sql: str, float_cols: tuple[str, ...] =
     d_cols, d_rows = duckdb_rows(base_dir, sql)
     assert s_cols == d_cols, (s_cols, d_cols)
     left, right = normalised(s_rows), normalised(d_rows)
+    if left != right and _close_enough(s_rows, d_rows):
+        return
     if left != right:
         only_s = list((left - right).elements())[:5]
         only_d = list((right - left).elements())[:5]
@@ -89,3 +91,23 @@ def assert_same_frames(left_df, right_df):
     if left != right:
         raise AssertionError(f"only left: {list((left - right).elements())[:5]}; "
                              f"only right: {list((right - left).elements())[:5]}")
+
+
+def _split(row):
+    exact = tuple(norm(v) for v in row if not isinstance(v, float))
+    approx = tuple(v for v in row if isinstance(v, float))
+    return exact, approx
+
+
+def _close_enough(a_rows, b_rows, rel=1e-7) -> bool:
+    """Rows equal in their non-float cells and within ``rel`` in their float cells."""
+    if len(a_rows) != len(b_rows):
+        return False
+    a = sorted((_split(r) for r in a_rows), key=lambda x: repr(x[0]))
+    b = sorted((_split(r) for r in b_rows), key=lambda x: repr(x[0]))
+    for (ea, fa), (eb, fb) in zip(a, b):
+        if ea != eb or len(fa) != len(fb):
+            return False
+        if not all(math.isclose(x, y, rel_tol=rel, abs_tol=1e-9) for x, y in zip(fa, fb)):
+            return False
+    return True

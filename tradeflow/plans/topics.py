@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -154,7 +156,7 @@ def delivery_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _record_order() -> F.Column:
     """agg_trade_id then offset as one exact DECIMAL(38,0) key (offset < 10^19)."""
-    return (F.col("agg_trade_id").cast("decimal(38,0)") * F.lit(10 ** 19).cast("decimal(38,0)")
+    return (F.col("agg_trade_id").cast("decimal(38,0)") * F.lit(Decimal(10 ** 19)).cast("decimal(38,0)")
             + F.col("offset").cast("decimal(38,0)")).cast("decimal(38,0)")
 
 
