@@ -122,3 +122,27 @@ def lookback(df: DataFrame, keys: Sequence[str], index: str, rows: int, block: i
     for name, expr in aggs.items():
         out = out.withColumn(name, expr.over(w))
     return out.where("_target").drop("_block", "_target")
+
+
+def with_previous(df: DataFrame, keys: Sequence[str], order: str, values: Sequence[str],
+                  chunk: Column, prefix: str = "prev_") -> DataFrame:
+    """Add ``prefix + v`` = the value of ``v`` on the previous row of the same ``keys``
+    in ``order`` (nulls for the first row of a key), plus ``prefix + order``.
+
+    Rows are windowed per (key, chunk); the first row of a chunk takes the last
+    row of the nearest earlier non-empty chunk of its key.
+    """
+    keyed = df.withColumn("_chunk", chunk)
+    part = [*keys, "_chunk"]
+    w = Window.partitionBy(*part).orderBy(order)
+    cols = [order, *values]
+    local = keyed.select("*", *[F.lag(c).over(w).alias(f"_l_{c}") for c in cols])
+    lasts = keyed.groupBy(*part).agg(*[F.max_by(c, order).alias(f"_z_{c}") for c in cols])
+    cw = Window.partitionBy(*keys).orderBy("_chunk")
+    carry = lasts.select(*part, *[F.lag(f"_z_{c}").over(cw).alias(f"_c_{c}") for c in cols])
+    joined = local.join(carry, part, "left")
+    first_in_chunk = F.col(f"_l_{order}").isNull()
+    out = joined.select(*df.columns, *[
+        F.when(first_in_chunk, F.col(f"_c_{c}")).otherwise(F.col(f"_l_{c}")).alias(prefix + c)
+        for c in cols])
+    return out
