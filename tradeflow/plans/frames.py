@@ -9,7 +9,7 @@ from pyspark.sql.utils import AnalysisException
 from tradeflow import session
 from tradeflow.functions.time import utc_hour
 from tradeflow.operators import frames as FR
-from tradeflow.sources.tables import feed_frames, stream_table, table_path
+from tradeflow.sources.tables import feed_frames, stream_stored_table
 
 
 def frame_scan(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -20,8 +20,7 @@ def frame_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 def frame_stream(spark: SparkSession, base_dir: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The same frames as a stream over the landing folder (declared schema)."""
-    return stream_table(spark, table_path(base_dir, "feed_frames"), "feed_frames",
-                        max_files_per_trigger)
+    return stream_stored_table(spark, base_dir, "feed_frames", max_files_per_trigger)
 
 
 def frame_decode(spark: SparkSession, base_dir: str) -> DataFrame:

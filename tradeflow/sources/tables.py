@@ -21,13 +21,26 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(base_dir, name))
 
 
-def stream_table(spark: SparkSession, path: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder of Parquet files of one table's layout as a stream."""
+def stream_table(spark: SparkSession, folder: str, name: str,
+                 max_files_per_trigger: int | None = None,
+                 file_name: str | None = None) -> DataFrame:
+    """Read a landing folder of Parquet files of one table's layout as a stream.
+
+    ``file_name`` picks matching files only (a glob on the file name), so one
+    stored file inside a shared folder can be streamed too.
+    """
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    if file_name:
+        reader = reader.option("pathGlobFilter", file_name)
+    return reader.parquet(folder)
+
+
+def stream_stored_table(spark: SparkSession, base_dir: str, name: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream one stored table (``<base_dir>/<name>.parquet``)."""
+    return stream_table(spark, base_dir, name, max_files_per_trigger, f"{name}.parquet")
 
 
 def trade_log(spark: SparkSession, base_dir: str) -> DataFrame:
