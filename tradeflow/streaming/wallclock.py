@@ -118,7 +118,7 @@ def processing_time_bars(spark: SparkSession, base_dir: str, idle_seconds: float
     query = start_wall_clock(records, checkpoint=f"{target}/checkpoint", output_path=f"{target}/bars")
     wait_until_idle(query)
     time.sleep(idle_seconds)
-    query.stop()
+    stop_between_batches(query)
     return spark.read.parquet(f"{target}/bars").select(*BAR_COLUMNS)
 
 
@@ -140,3 +140,11 @@ def wait_until_idle(query: StreamingQuery, poll_seconds: float = 0.5, limit_seco
             return
         time.sleep(poll_seconds)
     raise TimeoutError("stream did not drain its input in time")
+
+
+def stop_between_batches(query: StreamingQuery, limit_seconds: float = 60) -> None:
+    """Stop the query while no micro-batch is running, so no batch is cut short."""
+    deadline = time.monotonic() + limit_seconds
+    while time.monotonic() < deadline and query.status.get("isTriggerActive"):
+        time.sleep(0.05)
+    query.stop()
