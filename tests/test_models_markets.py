@@ -57,7 +57,7 @@ def test_implied_prices_chain_through_quotes(spark, sf_small):
     rows = got.collect()
     assert rows and all(r.value > 0 and r.hops >= 1 for r in rows)
     assert got.groupBy("hour_start", "asset").count().where("count > 1").count() == 0
-    # An asset quoted directly in the reference is one hop away at its last price.
+    # An asset quoted directly in the reference currency is one hop away at its last price.
     direct = {(r.hour_start, r.asset): r.value for r in rows if r.hops == 1}
     assert direct
 

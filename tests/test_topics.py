@@ -33,8 +33,8 @@ def test_topic_job_matches_sql(spark, request, which, name, job, sql):
     assert_same_rows(job(spark, base), base, sql)
 
 
-def test_reference_test_record_encodes(spark):
-    # The producer's test record: ETHUSDT trade 9999 at 1500.00 for 1.5.
+def test_sample_trade_record_encodes(spark):
+    # A made-up trade: ETHUSDT trade 9999 at 1500.00 for 1.5.
     df = spark.createDataFrame(
         [(1, "ETHUSDT", 9999, Decimal("1500.00"), Decimal("1.5"), 1700000000000, False)],
         "seq long, symbol string, agg_trade_id long, price decimal(18,8), quantity decimal(18,8), "

@@ -10,8 +10,8 @@ A bar summarises the trades of one symbol in one window:
 * ``window_start`` trade time of the first arrival whose trade time is set (non-zero), else 0
 * ``window_end``   trade time of the last arrival; start may exceed end
 
-A trade whose ``buyer_is_maker`` flag is true counts as *buy* volume.  That is
-the convention of the feed this engine replaces; the usual taker-side
+A trade whose ``buyer_is_maker`` flag is true counts as *buy* volume, the
+convention the enriched topic's consumers rely on; the usual taker-side
 convention would call it a sell.
 
 All measures are built-in aggregate expressions (``sum``, ``max_by``,

@@ -1,6 +1,6 @@
 """Wall-clock bars: 5 s bars per symbol on the processing time of the run.
 
-This is the faithful mode of the original processor: a window is the 5 s of
+This is the wall-clock mode of the enrichment: a window is the 5 s of
 wall-clock time in which records are consumed, and a bar is flushed when its
 window's time has passed, even if no more input arrives.  Spark's window
 aggregation cannot flush an idle window (the watermark only moves with
