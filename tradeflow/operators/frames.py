@@ -58,9 +58,15 @@ def decode_and_validate(frames: DataFrame, frame_col: str = "frame") -> DataFram
     return decoded.withColumn("reject_reason", reason).drop("_doc", "_readable")
 
 
-def unique_frames(frames: DataFrame) -> DataFrame:
-    """Rows with the same frame_seq are exact copies (a re-landed batch): keep one."""
-    return frames.dropDuplicates(["frame_seq"])
+def unique_rows(rows: DataFrame) -> DataFrame:
+    """Rows equal in every column count once.
+
+    Copies of a landed row (same frame_seq) are equal in every column, so a
+    ``distinct`` over all columns removes them; unlike a deduplication on
+    frame_seq alone it needs no aggregation buffer for the wide text columns
+    and stays a hash aggregate with a map-side step.
+    """
+    return rows.distinct()
 
 
 def first_receipts(frames: DataFrame) -> DataFrame:
@@ -68,12 +74,11 @@ def first_receipts(frames: DataFrame) -> DataFrame:
 
     Frames with the same stream and byte-identical text are one frame; the
     one with the least frame_seq is kept.  ``copies`` counts the distinct
-    frame_seq values merged into it.  Exact copies of a row are collapsed
-    first, on the map side of the same aggregation.
+    frame_seq values merged into it, so exact copies of a row (same
+    frame_seq) count once without a separate deduplication pass.
     """
-    return (unique_frames(frames)
-            .groupBy("stream", "frame")
+    return (frames.groupBy("stream", "frame")
             .agg(F.min("frame_seq").alias("frame_seq"),
                  F.min_by("received_at", "frame_seq").alias("received_at"),
-                 F.count(F.lit(1)).alias("copies"))
+                 F.count_distinct("frame_seq").alias("copies"))
             .select("frame_seq", "stream", "received_at", "frame", "copies"))

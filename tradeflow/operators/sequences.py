@@ -44,19 +44,23 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: str, value: str, chun
     return joined.withColumn(out, total).drop("_chunk", "_local", "_carry")
 
 
-def prior_max(df: DataFrame, keys: Sequence[str], order: str, value: str, chunk: Column,
-              out: str) -> DataFrame:
+def prior_max(df: DataFrame, keys: Sequence[str], order: str, value: str | Column, chunk: Column,
+              out: str, include_current: bool = False) -> DataFrame:
     """Add ``out`` = greatest ``value`` among rows of the same ``keys`` with a smaller
-    ``order`` (null for the first row of a key)."""
-    keyed = df.withColumn("_chunk", chunk)
+    ``order`` (null for the first row of a key), or up to and including the row's
+    own with ``include_current``."""
+    keyed = df.withColumn("_chunk", chunk).withColumn("_value", F.col(value) if isinstance(value, str) else value)
+    value = "_value"
     part = [*keys, "_chunk"]
-    local_w = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local_w = Window.partitionBy(*part).orderBy(order).rowsBetween(
+        Window.unboundedPreceding, 0 if include_current else -1)
     local = keyed.withColumn("_local", F.max(value).over(local_w))
     totals = keyed.groupBy(*part).agg(F.max(value).alias("_total"))
     carry_w = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*part, F.max("_total").over(carry_w).alias("_carry"))
     joined = local.join(carry, part, "left")
-    return joined.withColumn(out, F.greatest("_local", "_carry")).drop("_chunk", "_local", "_carry")
+    return joined.withColumn(out, F.greatest("_local", "_carry")).drop("_chunk", "_local", "_carry",
+                                                                       "_value")
 
 
 def with_next(df: DataFrame, keys: Sequence[str], order: str, chunk: Column, out: str) -> DataFrame:
@@ -146,3 +150,30 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: str, values: Sequen
         F.when(first_in_chunk, F.col(f"_c_{c}")).otherwise(F.col(f"_l_{c}")).alias(prefix + c)
         for c in cols])
     return out
+
+
+def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, value_chunk: int,
+                      ranks: dict[str, tuple[int, int]]) -> DataFrame:
+    """Exact nearest-rank percentiles and summary statistics of ``value`` per ``keys``.
+
+    ``ranks`` maps an output name to a fraction p = num / den; the result is the
+    value at position ceil(p * n) in ascending order.  Rows are first counted
+    per distinct value (a hash aggregate with a map-side step), the counts are
+    accumulated in value order with the chunked running sum, and each rank is
+    found where the cumulative count first reaches it.  No group's values are
+    ever held in one buffer.  Adds ``n``, ``min``, ``max`` and ``mean`` columns.
+    """
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    chunk = F.floor(F.col(value) / F.lit(value_chunk)).cast("bigint")
+    ordered = running_sum(counts, keys, value, "_c", chunk, "_cum", "bigint")
+    totals = counts.groupBy(*keys).agg(
+        F.sum("_c").alias("n"), F.min(value).alias("min"), F.max(value).alias("max"),
+        (F.sum(F.col(value).cast("decimal(38,0)") * F.col("_c")) / F.sum("_c")).cast("double").alias("mean"))
+    joined = ordered.join(totals.select(*keys, "n"), list(keys))
+    picks = []
+    for name, (num, den) in ranks.items():
+        target = F.floor((F.col("n") * num + (den - 1)) / F.lit(den)).cast("bigint")
+        hit = (F.col("_cum") >= target) & (F.col("_cum") - F.col("_c") < target)
+        picks.append(F.max(F.when(hit, F.col(value))).alias(name))
+    found = joined.groupBy(*keys).agg(*picks)
+    return totals.join(found, list(keys))

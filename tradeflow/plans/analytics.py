@@ -32,28 +32,35 @@ def _seq_chunk(col: str = "seq") -> Column:
     return F.floor(F.col(col) / F.lit(SEQ_CHUNK)).cast("bigint")
 
 
-def _nearest_rank(col: str, p: float) -> Column:
-    """Exact nearest-rank percentile: the value at position ceil(p * n)."""
-    return F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY {col})").cast("bigint")
-
-
 def activity_sessions(spark: SparkSession, base_dir: str, gap_ms: int = 30_000) -> DataFrame:
     """Bursts of trading per symbol on trade time, split where the trade time jumps by
     more than ``gap_ms`` (trades with an unset time are left out).
 
-    Built on Spark's session windows: a session of width ``gap_ms + 1`` ms keeps
-    neighbours at most ``gap_ms`` apart together (trade times are whole ms).
+    Trades are first summed per (symbol, trade ms), a hash aggregate whose
+    rows are the distinct times.  On those, each time's predecessor and the
+    latest session start at or before it come from chunked ordered scans (per
+    symbol and trade-time hour), so a busy symbol is spread over many tasks;
+    a final aggregate per (symbol, session start) sums the sessions up.
     """
     trades = _trades(spark, base_dir).where(F.col("trade_ts_ms") != 0)
-    sessions = trades.groupBy(
-        "symbol", F.session_window(F.timestamp_millis("trade_ts_ms"), f"{gap_ms + 1} milliseconds"))
-    return sessions.agg(
+    per_ms = trades.groupBy("symbol", "trade_ts_ms").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("quantity").cast(schemas.VOLUME).alias("_q"),
+        F.sum(D.notional("price", "quantity")).cast(schemas.NOTIONAL).alias("_tp"))
+    hour = F.floor(F.col("trade_ts_ms") / F.lit(3_600_000)).cast("bigint")
+    paired = S.with_previous(per_ms, ["symbol"], "trade_ts_ms", [], hour)
+    starts = paired.withColumn("_start", F.when(
+        F.col("prev_trade_ts_ms").isNull() | (F.col("trade_ts_ms") - F.col("prev_trade_ts_ms") > gap_ms),
+        F.col("trade_ts_ms")))
+    sessions = S.prior_max(starts, ["symbol"], "trade_ts_ms", "_start", hour, "_session",
+                           include_current=True)
+    return sessions.groupBy("symbol", "_session").agg(
         F.min("trade_ts_ms").alias("session_start_ms"),
         F.max("trade_ts_ms").alias("session_end_ms"),
-        F.count(F.lit(1)).alias("trades"),
-        F.sum("quantity").cast(schemas.VOLUME).alias("quantity"),
-        F.sum(D.notional("price", "quantity")).cast(schemas.NOTIONAL).alias("total_price"),
-    ).drop("session_window")
+        F.sum("_n").alias("trades"),
+        F.sum("_q").cast(schemas.VOLUME).alias("quantity"),
+        F.sum("_tp").cast(schemas.NOTIONAL).alias("total_price"),
+    ).drop("_session")
 
 
 def approx_distinct_trades(spark: SparkSession, base_dir: str, rsd: float = 0.02) -> DataFrame:
@@ -80,19 +87,20 @@ def approx_price_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 1
                             F.col("_q")[1].cast(schemas.PRICE).alias("p99"))
 
 
+def latency_stats(rows: DataFrame, keys: list[str], value: str, count_name: str) -> DataFrame:
+    """Count, min, exact nearest-rank p50 and p99, max and mean of ``value`` per ``keys``."""
+    stats = S.exact_percentiles(rows, keys, value, 60_000, {"p50_ms": (1, 2), "p99_ms": (99, 100)})
+    return stats.select(*keys, F.col("n").alias(count_name), F.col("min").alias("min_ms"),
+                        "p50_ms", "p99_ms", F.col("max").alias("max_ms"), F.col("mean").alias("mean_ms"))
+
+
 def arrival_latency_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feed latency (arrival ms - trade ms) per symbol and arrival hour, with exact
-    nearest-rank p50 and p99."""
+    nearest-rank p50 and p99 (the value at position ceil(p * n))."""
     rows = trade_log(spark, base_dir).where(F.col("symbol").isNotNull() & (F.col("trade_ts_ms") != 0))
     lat = rows.select("symbol", utc_hour("arrival_ts").alias("hour_start"),
                       (epoch_ms("arrival_ts") - F.col("trade_ts_ms")).alias("latency_ms"))
-    return lat.groupBy("symbol", "hour_start").agg(
-        F.count(F.lit(1)).alias("trades"),
-        F.min("latency_ms").alias("min_ms"),
-        _nearest_rank("latency_ms", 0.5).alias("p50_ms"),
-        _nearest_rank("latency_ms", 0.99).alias("p99_ms"),
-        F.max("latency_ms").alias("max_ms"),
-        F.avg("latency_ms").alias("mean_ms"))
+    return latency_stats(lat, ["symbol", "hour_start"], "latency_ms", "trades")
 
 
 def _candle_order() -> Column:
@@ -123,29 +131,24 @@ def candle_gap_fill(spark: SparkSession, base_dir: str) -> DataFrame:
     """Continuous one-minute candles per symbol from its first to its last candle;
     empty minutes carry the previous close with zero volume and ``filled`` true.
 
-    The minute grid is generated per symbol from its first and last candle
-    (its length grows with the time span, not with the number of trades), then
-    joined with the candles; the previous close is carried forward with a
-    window over the grid.
+    Each candle learns the minute of the next candle of its symbol (a chunked
+    scan per symbol and day) and emits the empty minutes up to it itself, so
+    the fill needs no window over a symbol's whole series.
     """
     cndl = candles(_trades(spark, base_dir))
-    span = cndl.groupBy("symbol").agg(F.min("minute_start_ms").alias("_lo"),
-                                      F.max("minute_start_ms").alias("_hi"))
-    grid = span.select("symbol", F.explode(F.sequence("_lo", "_hi", F.lit(MINUTE_MS).cast("bigint")))
-                       .alias("minute_start_ms"))
-    joined = grid.join(cndl, ["symbol", "minute_start_ms"], "left")
-    w = Window.partitionBy("symbol").orderBy("minute_start_ms").rowsBetween(Window.unboundedPreceding, 0)
-    prev_close = F.last("close", ignorenulls=True).over(w)
-    filled = F.col("trades").isNull()
-    return joined.select(
-        "symbol", "minute_start_ms",
-        F.when(filled, prev_close).otherwise(F.col("open")).alias("open"),
-        F.when(filled, prev_close).otherwise(F.col("high")).alias("high"),
-        F.when(filled, prev_close).otherwise(F.col("low")).alias("low"),
-        F.when(filled, prev_close).otherwise(F.col("close")).alias("close"),
-        F.coalesce("volume", F.lit(0).cast(schemas.VOLUME)).alias("volume"),
-        F.coalesce("trades", F.lit(0).cast("bigint")).alias("trades"),
-        filled.alias("filled"))
+    day = F.floor(F.col("minute_start_ms") / F.lit(86_400_000)).cast("bigint")
+    paired = S.with_next(cndl, ["symbol"], "minute_start_ms", day, "_next")
+    gaps = paired.where(F.col("_next") - F.col("minute_start_ms") > MINUTE_MS)
+    fills = gaps.select(
+        "symbol", F.explode(F.sequence(F.col("minute_start_ms") + F.lit(MINUTE_MS),
+                                       F.col("_next") - F.lit(MINUTE_MS),
+                                       F.lit(MINUTE_MS).cast("bigint"))).alias("minute_start_ms"),
+        F.col("close").alias("open"), F.col("close").alias("high"), F.col("close").alias("low"),
+        F.col("close"), F.lit(0).cast(schemas.VOLUME).alias("volume"),
+        F.lit(0).cast("bigint").alias("trades"), F.lit(True).alias("filled"))
+    kept = cndl.select("symbol", "minute_start_ms", "open", "high", "low", "close", "volume", "trades",
+                       F.lit(False).alias("filled"))
+    return kept.unionByName(fills)
 
 
 def cumulative_volume_delta(spark: SparkSession, base_dir: str) -> DataFrame:

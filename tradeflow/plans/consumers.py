@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tradeflow.operators import bars as B
 from tradeflow.operators import records as R
 from tradeflow.operators import sequences as S
-from tradeflow.sources.tables import bar_records, trade_log
+from tradeflow.plans.topics import bar_records
+from tradeflow.sources.tables import trade_log
 
 # Offsets per chunk of the per-symbol scan over the enriched topic.
 OFFSET_CHUNK = 1 << 20

@@ -9,12 +9,18 @@ from pyspark.sql.utils import AnalysisException
 from tradeflow import session
 from tradeflow.functions.time import utc_hour
 from tradeflow.operators import frames as FR
-from tradeflow.sources.tables import feed_frames, stream_stored_table
+from tradeflow.sources.tables import spread, stream_stored_table
+from tradeflow.sources.tables import feed_frames as stored_frames
+
+
+def feed_frames(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored frames, spread over the cores for parsing."""
+    return spread(stored_frames(spark, base_dir))
 
 
 def frame_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed frames with their declared schema, every stored row, text untouched."""
-    return feed_frames(spark, base_dir)
+    return stored_frames(spark, base_dir)
 
 
 def frame_stream(spark: SparkSession, base_dir: str,
@@ -41,10 +47,10 @@ def frame_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quarantine_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected frames per stream, UTC hour of receipt and reason."""
-    checked = FR.decode_and_validate(FR.unique_frames(feed_frames(spark, base_dir)))
+    checked = FR.decode_and_validate(feed_frames(spark, base_dir))
     return (checked.where(F.col("reject_reason").isNotNull())
             .groupBy("stream", utc_hour("received_at").alias("hour_start"), "reject_reason")
-            .agg(F.count(F.lit(1)).alias("frames")))
+            .agg(F.count_distinct("frame_seq").alias("frames")))
 
 
 class FrameValidationError(RuntimeError):
@@ -91,17 +97,19 @@ def land_frames(spark: SparkSession, frames: DataFrame, trade_path: str,
     frames touch are read (dynamic partition pruning).  Re-running over the
     same frames, or over landed frames plus new ones, adds nothing twice.
     """
-    checked = FR.decode_and_validate(FR.unique_frames(frames))
+    # Parsed once, kept for both outputs (memory and disk).
+    checked = FR.decode_and_validate(frames).persist()
     accepted, rejected = split_accepted(checked)
-    trades = accepted.select(
+    trades = FR.unique_rows(accepted.select(
         F.col("frame_seq").alias("seq"), *FR.DECODED_COLUMNS,
         F.col("received_at").alias("arrival_ts"),
-        F.to_date("received_at").alias("arrival_date"))
-    quarantined = rejected.select(
+        F.to_date("received_at").alias("arrival_date")))
+    quarantined = FR.unique_rows(rejected.select(
         "frame_seq", "stream", "received_at", "frame", "reject_reason",
-        F.to_date("received_at").alias("arrival_date"))
+        F.to_date("received_at").alias("arrival_date")))
     _upsert(spark, trades, trade_path, ["arrival_date", "seq"])
     _upsert(spark, quarantined, quarantine_path, ["arrival_date", "frame_seq"])
+    checked.unpersist()
 
 
 def _upsert(spark: SparkSession, rows: DataFrame, path: str, key: list[str]) -> None:

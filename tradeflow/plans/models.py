@@ -14,7 +14,8 @@ from tradeflow.operators import bars as B
 from tradeflow.operators import records as R
 from tradeflow.operators import sequences as S
 from tradeflow.plans.consumers import OFFSET_CHUNK, first_deliveries
-from tradeflow.sources.tables import bar_records, trade_log
+from tradeflow.plans.topics import bar_records
+from tradeflow.sources.tables import trade_log
 
 SEQ_CHUNK = 1 << 20
 

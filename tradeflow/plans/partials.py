@@ -11,8 +11,9 @@ from tradeflow.sources.tables import partial_bars
 
 
 def unique_shards(shards: DataFrame) -> DataFrame:
-    """Rows with the same shard_id are exact copies: keep one."""
-    return shards.dropDuplicates(["shard_id"])
+    """Rows with the same shard_id are exact copies: keep one (a distinct over all
+    columns, which stays a hash aggregate)."""
+    return shards.distinct()
 
 
 def merge_partial_bars(spark: SparkSession, base_dir: str) -> DataFrame:

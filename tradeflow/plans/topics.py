@@ -13,7 +13,19 @@ from tradeflow.operators import bars as B
 from tradeflow.operators import records as R
 from tradeflow.plans.bars import BAR_WINDOW_MS, bar_sql
 from tradeflow.sources import topics as TP
-from tradeflow.sources.tables import bar_records, raw_records, trade_log
+from tradeflow.sources.tables import bar_records as stored_bar_records
+from tradeflow.sources.tables import raw_records as stored_raw_records
+from tradeflow.sources.tables import spread, trade_log
+
+def raw_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored raw-topic records, spread over the cores for JSON decoding."""
+    return spread(stored_raw_records(spark, base_dir))
+
+
+def bar_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored enriched-topic records, spread over the cores for JSON decoding."""
+    return spread(stored_bar_records(spark, base_dir))
+
 
 TRADE_COLUMNS = ["symbol", "agg_trade_id", "price", "quantity", "trade_ts_ms", "buyer_is_maker"]
 BAR_FIELDS = ["price", "quantity", "vwap", "total_price", "direction", "window_start", "window_end"]
@@ -180,24 +192,18 @@ def compacted_topic_bars(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def publish_lag_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Producer lag (record time - trade time) per raw-topic partition and UTC hour.
+    """Producer lag (record time - trade time) per raw-topic partition and UTC hour,
+    with exact nearest-rank p50 and p99 (the value at position ceil(p * n)).
 
-    p50 and p99 are exact nearest-rank percentiles (``percentile_disc``),
-    whose partial aggregate is a count per distinct lag value, so a busy
-    partition-hour is merged from map-side counts rather than sorted in one task.
+    The percentiles come from counts per distinct lag accumulated in lag
+    order, so a busy partition-hour is never gathered into one buffer.
     """
+    from tradeflow.plans.analytics import latency_stats
     decoded = R.decode_trades(raw_records(spark, base_dir))
     lagged = (decoded.where(F.col("trade_ts_ms").isNotNull() & (F.col("trade_ts_ms") != 0))
               .select("partition", utc_hour("timestamp").alias("hour_start"),
                       (epoch_ms("timestamp") - F.col("trade_ts_ms")).alias("lag_ms")))
-    return lagged.groupBy("partition", "hour_start").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.min("lag_ms").alias("min_ms"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lag_ms)").cast("bigint").alias("p50_ms"),
-        F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY lag_ms)").cast("bigint").alias("p99_ms"),
-        F.max("lag_ms").alias("max_ms"),
-        F.avg("lag_ms").alias("mean_ms"),
-    )
+    return latency_stats(lagged, ["partition", "hour_start"], "lag_ms", "records")
 
 
 # Raw-topic values decoded in DuckDB with the same lenient rules.

@@ -5,12 +5,14 @@ order keys of its first and last trade, partitioned by the UTC day of the
 bucket.  Merging a batch:
 
 1. builds the batch's partial bars (one aggregation of that hour's trades);
-2. reads only the stored partitions of the days the batch touches
-   (partition pruning), unions them with the batch and merges by key, which
+2. reads only the stored partitions of the days the batch touches (a
+   partition filter on the day column; the touched days of a batch are a
+   handful of values), unions them with the batch and merges by key, which
    is exact because the partials carry their order keys;
-3. cuts the lineage with ``checkpoint()`` (the rows are materialised in the
-   cluster's checkpoint folder) and overwrites just those day partitions
-   (dynamic partition overwrite), stamping them with the batch id.
+3. overwrites just those day partitions (dynamic partition overwrite: the new
+   files are staged and swapped in when the job commits, so the old files
+   stay readable for the whole job and a failed job leaves them in place),
+   stamping them with the batch id.
 
 Batches run in order; a batch whose id is not above the greatest applied id
 is skipped, so re-running a processed batch leaves the table unchanged.
@@ -53,21 +55,40 @@ def applied_through(spark: SparkSession, table_path: str) -> int | None:
     return stored.agg(F.max("applied_batch")).collect()[0][0]
 
 
-def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame, batch_id: int) -> bool:
-    """Merge one batch of trade-log rows into the stored bar table; False if skipped."""
-    done = applied_through(spark, table_path)
-    if done is not None and batch_id <= done:
+def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame, batch_id: int,
+                applied: int | None = None, check: bool = True) -> bool:
+    """Merge one batch of trade-log rows into the stored bar table; False if skipped.
+
+    ``applied`` (with ``check=False``) lets a caller that already knows the
+    greatest applied batch skip reading it from the table again.
+    """
+    partials = with_day(batch_partials(batch))
+    days = [r[0] for r in partials.select("day_ms").distinct().collect()]
+    return merge_partials(spark, table_path, partials, days, batch_id, applied, check)
+
+
+def with_day(partials: DataFrame) -> DataFrame:
+    return partials.withColumn("day_ms", floor_to("bucket_start_ms", DAY_MS))
+
+
+def merge_partials(spark: SparkSession, table_path: str, partials: DataFrame, days: list[int],
+                   batch_id: int, applied: int | None = None, check: bool = True) -> bool:
+    """Merge one batch's partial bars (with their ``day_ms``) into the stored table.
+
+    ``days`` are the day partitions the batch touches; only those are read and
+    rewritten.  False if the batch was already applied.
+    """
+    if check:
+        applied = applied_through(spark, table_path)
+    if applied is not None and batch_id <= applied:
         return False
-    partials = batch_partials(batch).withColumn("day_ms", floor_to("bucket_start_ms", DAY_MS))
-    stored = _stored(spark, table_path)
-    if stored is not None:
-        touched = partials.select("day_ms").distinct()
-        existing = stored.join(touched, "day_ms", "left_semi").select(*STATE_COLUMNS, "day_ms")
-        partials = partials.select(*STATE_COLUMNS, "day_ms").unionByName(existing)
-    session.checkpoint_root(spark)
+    partials = partials.select(*STATE_COLUMNS, "day_ms")
+    stored = _stored(spark, table_path) if applied is not None else None
+    if stored is not None and days:
+        existing = stored.where(F.col("day_ms").isin(days)).select(*STATE_COLUMNS, "day_ms")
+        partials = partials.unionByName(existing)
     merged = (B.merge_partial_bars(partials, keys=("symbol", "bucket_start_ms", "day_ms"))
-              .withColumn("applied_batch", F.lit(batch_id).cast("bigint"))
-              .checkpoint())
+              .withColumn("applied_batch", F.lit(batch_id).cast("bigint")))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day_ms").parquet(table_path))
     return True
@@ -82,14 +103,26 @@ def upsert_bars(spark: SparkSession, base_dir: str, table_path: str | None = Non
     """Merge the trade log into a stored bar table in hourly arrival batches, in order,
     and return the table's bars.
 
-    The batch ids are the arrival hours present in the log (one small
-    distinct query); each batch reads only its hour of the trade log.
+    Replaying a whole log, the batches' own aggregations are done in one pass:
+    partial bars keyed by arrival hour are written once, partitioned by hour,
+    to the run's folder under the checkpoint root, and each batch then reads
+    its hour's folder and merges it into the stored bars.
     """
-    table_path = table_path or session.run_dir(spark, "upsert_bars") + "/bars"
+    run = session.run_dir(spark, "upsert_bars")
+    table_path = table_path or f"{run}/bars"
     trades = trade_log(spark, base_dir).withColumn("_hour", floor_to(epoch_ms("arrival_ts"), HOUR_MS))
-    hours = [r[0] for r in trades.select("_hour").distinct().orderBy("_hour").collect()]
-    for hour in hours:
-        merge_batch(spark, table_path, trades.where(F.col("_hour") == hour).drop("_hour"), hour)
+    timed = B.countable_trades(trades).where(F.col("trade_ts_ms") != 0)
+    bucketed = B.with_bucket(timed, 5000, clock="trade_ts_ms", clock_is_ms=True)
+    with_day(B.partial_bars(bucketed, keys=("_hour", "symbol", "bucket_start_ms"))) \
+        .write.partitionBy("_hour").parquet(f"{run}/hourly_partials")
+    hourly = spark.read.parquet(f"{run}/hourly_partials")
+    touched = {r["_hour"]: sorted(r["days"]) for r in
+               hourly.groupBy("_hour").agg(F.collect_set("day_ms").alias("days")).collect()}
+    applied = applied_through(spark, table_path)
+    for hour in sorted(touched):
+        batch = hourly.where(F.col("_hour") == hour).drop("_hour")
+        if merge_partials(spark, table_path, batch, touched[hour], hour, applied=applied, check=False):
+            applied = hour
     return read_bars(spark, table_path)
 
 
