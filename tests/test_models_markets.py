@@ -1,8 +1,6 @@
 """Upserted bars, cross-symbol jobs and learned jobs."""
 
-import math
 
-import pytest
 from pyspark.sql import functions as F
 
 from tradeflow.plans import markets as M

@@ -40,6 +40,3 @@ def direction(buy_volume: Column | str, sell_volume: Column | str) -> Column:
     """BUY when buy volume >= sell volume (ties, 0 against 0, are BUY)."""
     return F.when(col(buy_volume) >= col(sell_volume), F.lit("BUY")).otherwise(F.lit("SELL"))
 
-
-def as_double(c: Column | str) -> Column:
-    return col(c).cast("double")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,39 +31,57 @@ def minute_returns(closes: DataFrame) -> DataFrame:
                         F.log(F.col("close").cast("double") / F.col("prev_close").cast("double")).alias("ret"))
 
 
+CORRELATION_SCHEMA = "day date, symbol_a string, symbol_b string, n bigint, correlation double"
+
+
+def pairwise_correlations(min_minutes: int):
+    """Pandas function for one day's minute returns (long format) -> one row per pair.
+
+    Returns are laid out as a minutes x symbols matrix with a presence mask;
+    the pairwise-complete counts and moments of every pair are matrix
+    products of that matrix and mask.
+    """
+    def correlate(pdf: pd.DataFrame) -> pd.DataFrame:
+        wide = pdf.pivot_table(index="minute_ms", columns="symbol", values="ret", aggfunc="first")
+        symbols = sorted(wide.columns)
+        wide = wide[symbols]
+        mask = wide.notna().to_numpy(dtype=float)
+        x = np.nan_to_num(wide.to_numpy(dtype=float))
+        n = mask.T @ mask
+        sx = x.T @ mask                 # sum of a's returns over minutes where b is present
+        sxx = (x * x).T @ mask
+        sxy = x.T @ x
+        with np.errstate(divide="ignore", invalid="ignore"):
+            mean_a, mean_b = sx / n, sx.T / n
+            var_a = sxx / n - mean_a ** 2
+            var_b = sxx.T / n - mean_b ** 2
+            cov = sxy / n - mean_a * mean_b
+            corr = cov / np.sqrt(var_a * var_b)
+        rows = []
+        day = pdf["day"].iloc[0]
+        for i, a in enumerate(symbols):
+            for j in range(i + 1, len(symbols)):
+                if n[i, j] >= min_minutes:
+                    ok = var_a[i, j] > 0 and var_b[i, j] > 0 and np.isfinite(corr[i, j])
+                    rows.append((day, a, symbols[j], int(n[i, j]),
+                                 float(np.clip(corr[i, j], -1.0, 1.0)) if ok else None))
+        return pd.DataFrame(rows, columns=["day", "symbol_a", "symbol_b", "n", "correlation"])
+    return correlate
+
+
 def return_correlation(spark: SparkSession, base_dir: str, min_minutes: int = 3) -> DataFrame:
     """Pearson correlation of one-minute returns for every pair of symbols, per UTC day,
     over the minutes where both have a return (pairs with at least ``min_minutes``).
 
-    Returns are pivoted to one row per minute with a column per symbol, and the
-    pairwise moments are aggregates over those rows: no pair rows are ever
-    generated from the trades, and the only output pairs are the result.  The
-    symbol list is the distinct symbols with a return (a small domain).
+    Minute closes and returns are Spark aggregates and an equi-join; the
+    pairwise statistics are computed per day in one pandas group, whose size
+    is bounded by the minutes of a day times the number of symbols (never by
+    the number of trades).  No pair rows are generated from the data; the
+    pairs are the output.
     """
     returns = minute_returns(minute_closes(trade_log(spark, base_dir)))
-    symbols = sorted(r[0] for r in returns.select("symbol").distinct().collect())
-    wide = returns.groupBy("day", "minute_ms").pivot("symbol", symbols).agg(F.first("ret"))
-    cols = {s: f"c{i}" for i, s in enumerate(symbols)}
-    wide = wide.select("day", *[F.col(f"`{s}`").alias(cols[s]) for s in symbols])
-    aggs, pairs = [], []
-    for i, a in enumerate(symbols):
-        for b in symbols[i + 1:]:
-            ca, cb = F.col(cols[a]), F.col(cols[b])
-            both = ca.isNotNull() & cb.isNotNull()
-            k = len(pairs)
-            aggs += [F.corr(ca, cb).alias(f"r{k}"), F.count(F.when(both, 1)).alias(f"n{k}")]
-            pairs.append((a, b))
-    if not pairs:
-        return spark.createDataFrame([], "day date, symbol_a string, symbol_b string, n bigint, "
-                                         "correlation double")
-    daily = wide.groupBy("day").agg(*aggs)
-    long = daily.select("day", F.explode(F.array(*[
-        F.struct(F.lit(a).alias("symbol_a"), F.lit(b).alias("symbol_b"),
-                 F.col(f"n{k}").alias("n"), F.col(f"r{k}").alias("r"))
-        for k, (a, b) in enumerate(pairs)])).alias("p"))
-    out = long.select("day", "p.symbol_a", "p.symbol_b", "p.n",
-                      F.when(~F.isnan("p.r"), F.col("p.r")).alias("correlation"))
-    return out.where(F.col("n") >= min_minutes)
+    return returns.select("day", "minute_ms", "symbol", "ret").groupBy("day").applyInPandas(
+        pairwise_correlations(min_minutes), CORRELATION_SCHEMA)
 
 
 def split_symbols(symbols: DataFrame, quote_assets: tuple[str, ...]) -> DataFrame:

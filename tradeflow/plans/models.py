@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeflow import session
 from tradeflow.operators import bars as B
 from tradeflow.operators import records as R
 from tradeflow.operators import sequences as S
@@ -86,11 +87,12 @@ def trade_side_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
 
     trades = B.countable_trades(trade_log(spark, base_dir)).select(
         "seq", "symbol", "price", "trade_ts_ms", "buyer_is_maker")
+    computed = session.materialize(spark, side_features(trades), "trade_side_features")
     featured = VectorAssembler(inputCols=SIDE_FEATURES, outputCol="features").transform(
-        side_features(trades)).withColumn("label", F.col("buyer_is_maker").cast("double"))
+        computed).withColumn("label", F.col("buyer_is_maker").cast("double"))
     train = featured.where(~is_test_row(F.col("seq")))
     test = featured.where(is_test_row(F.col("seq")))
-    model = LogisticRegression(maxIter=100, regParam=0.0).fit(train)
+    model = LogisticRegression(maxIter=50, regParam=0.0).fit(train)
     scored = model.transform(test)
     per_symbol = scored.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("test_rows"),

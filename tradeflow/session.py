@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -70,10 +69,12 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/tradeflow/{purpose}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local folder can be listed by Python."""
-    return path[len("file:"):] if path.startswith("file:") else path
+def materialize(spark: SparkSession, df, purpose: str):
+    """Write ``df`` once to a new folder under the checkpoint root and read it back.
 
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
+    Cuts the lineage of an intermediate result that several later steps read,
+    so it is computed once; the folder is shared by the whole cluster.
+    """
+    path = run_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
