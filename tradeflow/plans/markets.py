@@ -133,8 +133,7 @@ def implied_quote_prices(spark: SparkSession, base_dir: str, reference: str = "U
                      (F.lit(1.0) / F.col("price").cast("double")).alias("rate"), "trades", "symbol"))
     # The hourly edge table is small (hours x pairs); writing it once to the
     # checkpoint folder cuts the lineage the rounds below would repeat.
-    session.checkpoint_root(spark)
-    edges = edges.checkpoint()
+    edges = session.materialize(spark, edges, "implied_quote_edges")
     valued = last.select("hour_ms").distinct().select(
         "hour_ms", F.lit(reference).alias("asset"), F.lit(1.0).alias("value"),
         F.lit(0).alias("hops"), F.lit(reference).alias("path"))
@@ -147,7 +146,7 @@ def implied_quote_prices(spark: SparkSession, base_dir: str, reference: str = "U
         step = step.withColumn("_r", best).where("_r = 1").select(
             "hour_ms", "asset", (F.col("rate") * F.col("_v")).alias("value"), F.lit(hop).alias("hops"),
             F.concat_ws(">", "asset", "_p").alias("path"))
-        valued = valued.unionByName(step).checkpoint()
+        valued = session.materialize(spark, valued.unionByName(step), "implied_quote_values")
     return valued.where(F.col("hops") > 0).select(
         F.timestamp_millis("hour_ms").alias("hour_start"), "asset",
         "value", "hops", "path")
