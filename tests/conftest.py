@@ -11,8 +11,8 @@ def spark():
     conf = {"spark.driver.memory": "8g"}
     session = build_session("tradeflow-tests", master="local[4]", shuffle_partitions=8, conf=conf)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tradeflow-tests-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tradeflow-tests-"))
     yield session
     session.stop()
 

@@ -138,3 +138,15 @@ def test_wall_clock_bars_flush_when_idle(spark, sf_small):
     expected = decoded.groupBy("symbol").agg(F.sum("quantity").alias("q"))
     got = bars.groupBy("symbol").agg(F.sum("quantity").alias("q"))
     assert_same_frames(got, expected)
+
+
+def test_enriched_topic_sink_publishes_each_bar_once(spark, sf_small):
+    from tradeflow.operators import records as R
+    back = enrich.enriched_topic_sink(spark, sf_small)
+    assert back.where(F.col("topic") != R.ENRICHED_TOPIC).count() == 0
+    decoded = R.decode_bars(back.withColumn("partition", F.lit(0)).withColumn("offset", F.lit(0)))
+    bars = PT.bar_encode(spark, sf_small)
+    expected = R.decode_bars(bars.withColumn("value", F.encode("value", "UTF-8"))
+                             .withColumn("partition", F.lit(0)).withColumn("offset", F.lit(0)))
+    cols = ["symbol", "price", "quantity", "vwap", "total_price", "direction", "window_start", "window_end"]
+    assert_same_frames(decoded.select(*cols), expected.select(*cols))

@@ -83,10 +83,16 @@ def _publish_and_read_back(spark: SparkSession, records: DataFrame, purpose: str
 
 def raw_topic_sink(spark: SparkSession, base_dir: str, topic: str = R.RAW_TOPIC,
                    servers: str | None = None, target: str | None = None) -> DataFrame:
-    """Publish one keyed record per trade-log row and return the records read back."""
-    encoded = R.encode_trades(trade_log(spark, base_dir))
-    return _publish_and_read_back(spark, R.as_records(encoded, topic), "raw_topic_sink",
-                                  servers, topic, target)
+    """Publish one keyed record per trade-log row and return the records read back.
+
+    Records handed to the sink but missing from the topic read back are
+    written to ``<target>_failed`` (key, value, topic) as the failed sends.
+    """
+    target = target or session.run_dir(spark, "raw_topic_sink")
+    sent = R.as_records(R.encode_trades(trade_log(spark, base_dir)), topic)
+    back = _publish_and_read_back(spark, sent, "raw_topic_sink", servers, topic, target)
+    failed_sends(sent, back).write.mode("overwrite").parquet(f"{target}_failed")
+    return back
 
 
 def failed_sends(sent: DataFrame, read_back: DataFrame) -> DataFrame:
@@ -94,9 +100,10 @@ def failed_sends(sent: DataFrame, read_back: DataFrame) -> DataFrame:
     return sent.join(read_back.select("key", "value").distinct(), ["key", "value"], "left_anti")
 
 
-def enriched_topic_sink(spark: SparkSession, base_dir: str, topic: str = R.ENRICHED_TOPIC,
+def publish_bar_records(spark: SparkSession, base_dir: str, topic: str = R.ENRICHED_TOPIC,
                         servers: str | None = None, target: str | None = None) -> DataFrame:
-    """Publish one keyed record per 5 s bar and return the records read back."""
+    """Backfill: publish one keyed record per 5 s bar in one batch write and return the
+    records read back.  (The continuous form is ``streaming.enrich.enriched_topic_sink``.)"""
     bars = R.encode_bars(B.trade_bars(trade_log(spark, base_dir), BAR_WINDOW_MS))
     return _publish_and_read_back(spark, R.as_records(bars, topic), "enriched_topic_sink",
                                   servers, topic, target)

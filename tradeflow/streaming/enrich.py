@@ -152,6 +152,50 @@ def enrich_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_bars(spark, f"{target}/bars", f"{target}/bars_final")
 
 
+def stream_trade_bars(trades: DataFrame, watermark_delay: str) -> DataFrame:
+    """Watermarked 5 s arrival-time bars over a stream of trade-log rows."""
+    windowed = (B.countable_trades(trades)
+                .withWatermark("arrival_ts", watermark_delay)
+                .groupBy("symbol", F.window("arrival_ts", f"{WINDOW_MS // 1000} seconds"))
+                .agg(*B.partial_aggregates()))
+    return B.finish_bars(windowed.withColumn("bucket_start_ms", F.unix_millis(F.col("window.start"))))
+
+
+def start_bar_publisher(trades: DataFrame, *, checkpoint: str, output_path: str | None = None,
+                        servers: str | None = None, topic: str = R.ENRICHED_TOPIC,
+                        watermark_delay: str = "10 minutes",
+                        available_now: bool = True) -> StreamingQuery:
+    """Publish each closed 5 s bar of a trade stream once (append mode, checkpointed)."""
+    out = bar_records_with_bucket(stream_trade_bars(trades, watermark_delay), topic)
+    writer = out.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    if servers:
+        writer = writer.format("kafka").options(**TP.kafka_sink_options(servers, topic))
+    else:
+        writer = writer.format("parquet").option("path", output_path)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def enriched_topic_sink(spark: SparkSession, base_dir: str, topic: str = R.ENRICHED_TOPIC,
+                        watermark_delay: str = "10 minutes") -> DataFrame:
+    """Publish the 5 s bars of the stored trade log as a checkpointed append stream,
+    end the replay by publishing the still-open windows, and return the records
+    read back (key, value, topic).  A restart from the checkpoint publishes each
+    bar once."""
+    target = session.run_dir(spark, "enriched_topic_sink")
+    trades = stream_stored_table(spark, base_dir, "trade_log")
+    query = start_bar_publisher(trades, checkpoint=f"{target}/checkpoint", output_path=f"{target}/bars",
+                                topic=topic, watermark_delay=watermark_delay)
+    result = run_available(query)
+    stored = read_table(spark, base_dir, "trade_log")
+    bucketed = B.with_bucket(B.countable_trades(stored), WINDOW_MS)
+    if result.watermark_ms is not None:
+        bucketed = bucketed.where(F.col("bucket_start_ms") + WINDOW_MS > F.lit(result.watermark_ms))
+    bar_records_with_bucket(B.finish_bars(B.partial_bars(bucketed)), topic) \
+        .write.parquet(f"{target}/bars_final")
+    records = spark.read.parquet(f"{target}/bars").unionByName(spark.read.parquet(f"{target}/bars_final"))
+    return records.select("key", "value", "topic")
+
+
 def _enrich_sql() -> str:
     from tradeflow.plans.bars import bar_sql
     from tradeflow.plans.topics import RAW_DECODED_SQL
