@@ -150,3 +150,22 @@ def test_enriched_topic_sink_publishes_each_bar_once(spark, sf_small):
                              .withColumn("partition", F.lit(0)).withColumn("offset", F.lit(0)))
     cols = ["symbol", "price", "quantity", "vwap", "total_price", "direction", "window_start", "window_end"]
     assert_same_frames(decoded.select(*cols), expected.select(*cols))
+
+
+def test_wall_clock_fold_is_chunk_independent():
+    from decimal import Decimal
+    import pandas as pd
+    # Made-up rows of one symbol in one micro-batch, out of id order, one unset time.
+    rows = pd.DataFrame({
+        "agg_trade_id": [5, 3, 9, 7], "offset": [1, 2, 3, 4],
+        "price": [Decimal("10"), Decimal("11"), Decimal("12"), Decimal("13")],
+        "quantity": [Decimal("1"), Decimal("2"), Decimal("-1"), Decimal("0.5")],
+        "trade_ts_ms": [500, 0, 900, 700], "buyer_is_maker": [True, False, True, False]})
+    whole = wallclock._fold(None, 0, [rows])
+    split = wallclock._fold(None, 0, [rows.iloc[[2, 0]], rows.iloc[[3]], rows.iloc[[1]]])
+    assert whole == split
+    bar = wallclock._finish("X", whole)
+    # Last by id is 9 (price 12, time 900); first set time by id is id 5 (500).
+    assert (bar["price"], bar["window_start"], bar["window_end"]) == (Decimal("12"), 500, 900)
+    assert bar["quantity"] == Decimal("2.5") and bar["total_price"] == Decimal("32.5")
+    assert bar["direction"] == "BUY"

@@ -166,11 +166,12 @@ def feed_gaps(spark: SparkSession, base_dir: str, gap_seconds: int = 30) -> Data
     """Silences longer than ``gap_seconds`` between neighbouring receive times of a stream.
 
     Every frame counts, damaged or not; copies of a row count once.  The scan
-    runs per (stream, hour of receipt) with the first receipt of the next hour
-    carried back, so a busy stream is spread over many tasks.
+    runs on distinct receive times per (stream, second of receipt) -- at most
+    a million microsecond values -- with the first receipt of the next
+    non-empty second carried back, so a busy stream is spread over many tasks.
     """
     times = feed_frames(spark, base_dir).select("stream", "received_at").distinct()
-    paired = S.with_next(times, ["stream"], "received_at", F.date_trunc("hour", "received_at"), "_next")
+    paired = S.with_next(times, ["stream"], "received_at", F.date_trunc("second", "received_at"), "_next")
     micros = F.unix_micros("_next") - F.unix_micros("received_at")
     return paired.where(micros > F.lit(gap_seconds * 1_000_000)).select(
         "stream", F.col("received_at").alias("gap_start"), F.col("_next").alias("gap_end"),

@@ -8,10 +8,10 @@ data), so each symbol keeps its open bar in ``applyInPandasWithState`` with a
 processing-time timeout at the window end.  A later batch for the symbol
 also closes an earlier window first.
 
-Records are folded in (aggTradeId, offset) order inside a batch; across
-batches, a later batch is a later arrival.  State per symbol is one partial
-bar (decimals kept as exact text); a batch's rows of one symbol are bounded
-by the trigger's input limit.
+Records are ordered by (aggTradeId, offset) inside a batch; across batches,
+a later batch is a later arrival.  State per symbol is one partial bar
+(decimals kept as exact text).  A batch's rows of one symbol are folded one
+Arrow chunk at a time, so even a hot symbol's batch is never held whole.
 """
 
 from __future__ import annotations
@@ -53,26 +53,52 @@ def _finish(symbol: str, state: tuple) -> dict:
             "window_start": start, "window_end": end}
 
 
-def _fold(state: tuple | None, bucket: int, rows: pd.DataFrame) -> tuple:
+def _summarise(chunk: pd.DataFrame) -> tuple:
+    """One Arrow chunk of a symbol's rows -> (sums, last row, first row with a set time),
+    with the rows' (aggTradeId, offset) order keys so chunks combine in any order."""
+    with localcontext() as ctx:
+        ctx.prec = 80
+        q = sum(chunk["quantity"], Decimal(0))
+        notional = sum((p * x for p, x in zip(chunk["price"], chunk["quantity"])), Decimal(0))
+        buy = sum((x for x, m in zip(chunk["quantity"], chunk["buyer_is_maker"]) if m), Decimal(0))
+    keys = list(zip(chunk["agg_trade_id"], chunk["offset"]))
+    last = max(range(len(keys)), key=keys.__getitem__)
+    timed = [i for i, ts in enumerate(chunk["trade_ts_ms"]) if ts != 0]
+    first = min(timed, key=keys.__getitem__) if timed else None
+    return (q, notional, buy, q - buy,
+            (keys[last], chunk["price"].iloc[last], int(chunk["trade_ts_ms"].iloc[last])),
+            None if first is None else (keys[first], int(chunk["trade_ts_ms"].iloc[first])))
+
+
+def _fold(state: tuple | None, bucket: int, chunks) -> tuple:
+    """Fold a micro-batch (chunk by chunk, never all rows at once) into the open bar.
+
+    Within the batch the (aggTradeId, offset) order decides the last price and
+    the first set trade time; the batch as a whole arrives after the state.
+    """
+    qty = notional = buy = sell = Decimal(0)
+    last = first = None
+    for chunk in chunks:
+        if chunk.empty:
+            continue
+        q, n, b, s, c_last, c_first = _summarise(chunk)
+        qty, notional, buy, sell = qty + q, notional + n, buy + b, sell + s
+        last = c_last if last is None or c_last[0] > last[0] else last
+        if c_first is not None and (first is None or c_first[0] < first[0]):
+            first = c_first
     if state is None:
-        price, qty, notional, buy, sell, start, end = "0", Decimal(0), Decimal(0), Decimal(0), Decimal(0), 0, 0
+        old = ("0", Decimal(0), Decimal(0), Decimal(0), Decimal(0), 0, 0)
     else:
-        _, price, qty, notional, buy, sell, start, end = state
-        qty, notional, buy, sell = Decimal(qty), Decimal(notional), Decimal(buy), Decimal(sell)
+        _, price, q0, n0, b0, s0, start0, end0 = state
+        old = (price, Decimal(q0), Decimal(n0), Decimal(b0), Decimal(s0), start0, end0)
+    price, q0, n0, b0, s0, start, end = old
     with localcontext() as ctx:
         ctx.prec = 80
-        for p, q, ts, is_buy in zip(rows["price"], rows["quantity"], rows["trade_ts_ms"],
-                                    rows["buyer_is_maker"]):
-            qty += q
-            notional += p * q
-            if is_buy:
-                buy += q
-            else:
-                sell += q
-            price = str(p)
-            if start == 0:
-                start = int(ts)
-            end = int(ts)
+        qty, notional, buy, sell = q0 + qty, n0 + notional, b0 + buy, s0 + sell
+    if last is not None:
+        price, end = str(last[1]), last[2]
+    if start == 0 and first is not None:
+        start = first[1]
     return (bucket, price, str(qty), str(notional), str(buy), str(sell), start, end)
 
 
@@ -92,9 +118,7 @@ def wall_clock_bars(key, batches, state):
     if current is not None and current[0] < bucket:
         out.append(_finish(symbol, current))
         current = None
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["agg_trade_id", "offset"])
-    folded = _fold(current, bucket, rows)
-    state.update(folded)
+    state.update(_fold(current, bucket, batches))
     state.setTimeoutDuration(max(1, bucket + WINDOW_MS - now))
     yield pd.DataFrame(out, columns=BAR_COLUMNS)
 
