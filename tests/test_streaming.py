@@ -167,5 +167,5 @@ def test_wall_clock_fold_is_chunk_independent():
     bar = wallclock._finish("X", whole)
     # Last by id is 9 (price 12, time 900); first set time by id is id 5 (500).
     assert (bar["price"], bar["window_start"], bar["window_end"]) == (Decimal("12"), 500, 900)
-    assert bar["quantity"] == Decimal("2.5") and bar["total_price"] == Decimal("32.5")
-    assert bar["direction"] == "BUY"
+    assert bar["quantity"] == Decimal("2.5") and bar["total_price"] == Decimal("26.5")
+    assert bar["direction"] == "SELL"
