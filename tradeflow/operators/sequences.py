@@ -78,28 +78,63 @@ def with_next(df: DataFrame, keys: Sequence[str], order: str, chunk: Column, out
     return joined.withColumn(out, F.coalesce("_local", "_carry")).drop("_chunk", "_local", "_carry")
 
 
+def running_sums(df: DataFrame, keys: Sequence[str], order: str, values: dict[str, str],
+                 chunk: Column, out_type=None) -> DataFrame:
+    """``running_sum`` for several value columns at once: ``values`` maps each output
+    column to its input column."""
+    keyed = df.withColumn("_chunk", chunk)
+    part = [*keys, "_chunk"]
+    local_w = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    local = keyed.select("*", *[F.sum(v).over(local_w).alias(f"_l_{o}") for o, v in values.items()])
+    totals = local.groupBy(*part).agg(*[F.max_by(f"_l_{o}", order).alias(f"_t_{o}") for o in values])
+    carry_w = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(*part, *[F.sum(f"_t_{o}").over(carry_w).alias(f"_c_{o}") for o in values])
+    joined = local.join(carry, part, "left")
+    outs = []
+    for o in values:
+        local_sum, carry_sum = F.col(f"_l_{o}"), F.coalesce(F.col(f"_c_{o}"), F.lit(0))
+        if out_type is not None:
+            local_sum, carry_sum = local_sum.cast(out_type), carry_sum.cast(out_type)
+        total = local_sum + carry_sum
+        outs.append((total.cast(out_type) if out_type is not None else total).alias(o))
+    return joined.select(*df.columns, *outs)
+
+
 def trailing_window_sums(df: DataFrame, keys: Sequence[str], time_us: str, span_us: int,
-                         sums: dict[str, Column], counts: str | None = None) -> DataFrame:
-    """For every row, aggregates over rows of the same ``keys`` whose ``time_us`` lies in
-    ``[t - span_us, t]`` (both ends included, equal times included).
-
-    Rows are bucketed by ``span_us``; each row is emitted into its own bucket
-    as a target and into the next bucket as context, so every trailing
-    window lies inside one (key, bucket) partition.  The data is duplicated
-    once; no task holds more than two buckets of one key.
+                         sums: dict[str, Column], counts: str, chunk_us: int = 10_000_000,
+                         sum_type=None) -> DataFrame:
+    """For every row, the row count and sums over rows of the same ``keys`` whose
+    ``time_us`` lies in ``[t - span_us, t]`` (both ends included, equal times included).
+
+    Exact prefix differences: rows are summed per distinct time, a running
+    total runs over the distinct times in ``chunk_us`` chunks (the chunked
+    running sum), and each time also asks for the running total just before
+    its window (a query point at ``t - span_us - 1`` placed after the data of
+    that instant).  The window total is the difference of the two.  No task
+    holds more than one chunk of one key, however hot the key.
     """
-    bucket = F.floor(F.col(time_us) / F.lit(span_us)).cast("bigint")
-    base = df.withColumn("_bucket", bucket)
-    target = base.withColumn("_target", F.lit(True))
-    context = base.withColumn("_bucket", F.col("_bucket") + 1).withColumn("_target", F.lit(False))
-    both = target.unionByName(context)
-    w = Window.partitionBy(*keys, "_bucket").orderBy(time_us).rangeBetween(-span_us, 0)
-    out = both
-    for name, expr in sums.items():
-        out = out.withColumn(name, F.sum(expr).over(w))
-    if counts:
-        out = out.withColumn(counts, F.count(F.lit(1)).over(w))
-    return out.where("_target").drop("_bucket", "_target")
+    sum_names = list(sums)
+    per_t = df.groupBy(*keys, time_us).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.sum(expr).alias(f"_v_{name}") for name, expr in sums.items()])
+    measure_cols = ["_n", *[f"_v_{n}" for n in sum_names]]
+    data = per_t.select(*keys, F.col(time_us).alias("_t"), (F.col(time_us) * 2).alias("_o"),
+                        *measure_cols)
+    query = per_t.select(*keys, F.col(time_us).alias("_t"),
+                         ((F.col(time_us) - F.lit(span_us + 1)) * 2 + 1).alias("_o"),
+                         *[F.lit(0).cast(per_t.schema[c].dataType).alias(c) for c in measure_cols])
+    marked = data.withColumn("_q", F.lit(False)).unionByName(query.withColumn("_q", F.lit(True)))
+    chunk = F.floor(F.floor(F.col("_o") / F.lit(2)) / F.lit(chunk_us)).cast("bigint")
+    totals = running_sums(marked, keys, "_o", {f"_p{c}": c for c in measure_cols}, chunk, sum_type)
+    # Each time has one data row (total up to t) and one query row (total before
+    # its window); one aggregation per (key, time) puts them side by side.
+    paired = totals.groupBy(*keys, "_t").agg(
+        *[F.max(F.when(~F.col("_q"), F.col(f"_p{c}"))).alias(f"_u{c}") for c in measure_cols],
+        *[F.max(F.when(F.col("_q"), F.col(f"_p{c}"))).alias(f"_b{c}") for c in measure_cols])
+    window = paired.select(
+        *keys, F.col("_t").alias(time_us),
+        (F.col("_u_n") - F.col("_b_n")).cast("bigint").alias(counts),
+        *[(F.col(f"_u_v_{n}") - F.col(f"_b_v_{n}")).alias(n) for n in sum_names])
+    return df.join(window, [*keys, time_us])
 
 
 def row_index(df: DataFrame, keys: Sequence[str], order: str, chunk: Column, out: str) -> DataFrame:

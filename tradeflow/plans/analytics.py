@@ -316,11 +316,13 @@ def trade_vwap_slippage(spark: SparkSession, base_dir: str, window_ms: int = 500
 
 def trailing_volume(spark: SparkSession, base_dir: str, span_seconds: int = 60) -> DataFrame:
     """For every trade, trades and volume of its symbol in the ``span_seconds`` of
-    arrival time up to and including it (microsecond precision)."""
+    arrival time up to and including it (microsecond precision, equal times
+    included whatever their seq)."""
     rows = _trades(spark, base_dir).select("seq", "symbol", "quantity",
                                            F.unix_micros("arrival_ts").alias("_t"))
     out = S.trailing_window_sums(rows, ["symbol"], "_t", span_seconds * 1_000_000,
-                                 {"trailing_quantity": F.col("quantity")}, counts="trailing_trades")
+                                 {"trailing_quantity": F.col("quantity")}, counts="trailing_trades",
+                                 sum_type=schemas.VOLUME)
     return out.select("seq", "symbol", "trailing_trades",
                       F.col("trailing_quantity").cast(schemas.VOLUME).alias("trailing_quantity"))
 
