@@ -99,3 +99,14 @@ def test_running_sum_spans_chunks(spark):
     pdf["expected"] = pdf.groupby("k")["v"].cumsum()
     merged = out.merge(pdf, on="seq")
     assert (merged["total"] == merged["expected"]).all()
+
+
+def test_utc_days_do_not_follow_the_session_zone(spark, sf_small):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert_same_rows(A.market_share(spark, sf_small), sf_small, A.MARKET_SHARE_SQL)
+        assert_same_rows(A.cumulative_volume_delta(spark, sf_small), sf_small,
+                         A.CUMULATIVE_VOLUME_DELTA_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -30,9 +30,19 @@ def ms_to_timestamp(ms: Column | str) -> Column:
 
 
 def utc_day(ts: Column | str) -> Column:
-    """UTC calendar date of a timestamp (the session zone is UTC)."""
-    return F.to_date(F.col(ts) if isinstance(ts, str) else ts)
+    """UTC calendar date of a timestamp, from epoch arithmetic (independent of the
+    session time zone)."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_day_of_ms(ms: Column | str) -> Column:
+    """UTC calendar date of an epoch-ms value."""
+    col = F.col(ms) if isinstance(ms, str) else ms
+    return F.date_from_unix_date(F.floor(col / F.lit(DAY_MS)).cast("int"))
 
 
 def utc_hour(ts: Column | str) -> Column:
-    return F.date_trunc("hour", F.col(ts) if isinstance(ts, str) else ts)
+    """Start of the UTC hour of a timestamp (independent of the session time zone)."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_micros(F.floor(F.unix_micros(col) / F.lit(3_600_000_000)) * F.lit(3_600_000_000))

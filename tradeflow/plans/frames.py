@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tradeflow import session
-from tradeflow.functions.time import utc_hour
+from tradeflow.functions.time import utc_day, utc_hour
 from tradeflow.operators import frames as FR
 from tradeflow.sources.tables import spread, stream_stored_table
 from tradeflow.sources.tables import feed_frames as stored_frames
@@ -103,10 +103,10 @@ def land_frames(spark: SparkSession, frames: DataFrame, trade_path: str,
     trades = FR.unique_rows(accepted.select(
         F.col("frame_seq").alias("seq"), *FR.DECODED_COLUMNS,
         F.col("received_at").alias("arrival_ts"),
-        F.to_date("received_at").alias("arrival_date")))
+        utc_day("received_at").alias("arrival_date")))
     quarantined = FR.unique_rows(rejected.select(
         "frame_seq", "stream", "received_at", "frame", "reject_reason",
-        F.to_date("received_at").alias("arrival_date")))
+        utc_day("received_at").alias("arrival_date")))
     _upsert(spark, trades, trade_path, ["arrival_date", "seq"])
     _upsert(spark, quarantined, quarantine_path, ["arrival_date", "frame_seq"])
     checked.unpersist()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeflow import session
-from tradeflow.functions.time import HOUR_MS, MINUTE_MS, epoch_ms, floor_to
+from tradeflow.functions.time import HOUR_MS, MINUTE_MS, epoch_ms, floor_to, utc_day_of_ms
 from tradeflow.operators import bars as B
 from tradeflow.sources.tables import trade_log
 
@@ -27,7 +27,7 @@ def minute_returns(closes: DataFrame) -> DataFrame:
     joined = closes.join(prev, ["symbol", "minute_ms"])
     valid = joined.where((F.col("close") > 0) & (F.col("prev_close") > 0))
     return valid.select("symbol", "minute_ms",
-                        F.to_date(F.timestamp_millis("minute_ms")).alias("day"),
+                        utc_day_of_ms("minute_ms").alias("day"),
                         F.log(F.col("close").cast("double") / F.col("prev_close").cast("double")).alias("ret"))
 
 
