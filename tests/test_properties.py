@@ -72,3 +72,21 @@ def test_encode_decode_is_identity(spark, trades):
         "offset", F.monotonically_increasing_id()).withColumn("partition", F.lit(0))
     cols = ["symbol", "agg_trade_id", "price", "quantity", "trade_ts_ms", "buyer_is_maker"]
     assert_same_frames(R.decode_trades(records).select(*cols), df.select(*cols))
+
+
+@SETTINGS
+@given(st.lists(TRADE, min_size=2, max_size=60), st.integers(min_value=2, max_value=5))
+def test_shard_merge_laws(spark, trades, shards):
+    df = _frame(spark, trades)
+    bucketed = B.with_bucket(B.countable_trades(df), 5000).withColumn(
+        "shard", F.pmod(F.col("seq"), F.lit(shards)))
+    parts = B.partial_bars(bucketed, keys=("symbol", "bucket_start_ms", "shard"))
+    # Associative: merging shards in two steps equals merging them at once.
+    two_step = B.merge_stored_shards(B.merge_stored_shards(
+        parts.withColumn("group", F.col("shard") % 2), keys=("symbol", "bucket_start_ms", "group"))
+        .drop("group"))
+    one_step = B.merge_stored_shards(parts.drop("shard"))
+    assert_same_frames(B.finish_bars(two_step), B.finish_bars(one_step))
+    # Shards of time-ordered trades merge to the direct bar, start and end aside.
+    cols = ["symbol", "bucket_start_ms", "price", "quantity", "vwap", "total_price", "direction"]
+    assert_same_frames(B.finish_bars(one_step).select(*cols), B.trade_bars(df).select(*cols))
