@@ -339,6 +339,33 @@ def trade_id_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
                        (F.col("_next") - F.col("agg_trade_id") - 1).alias("missing"))
 
 
+def effective_spread(spark: SparkSession, base_dir: str, max_gap_ms: int = 1000) -> DataFrame:
+    """Effective half-spread per symbol and arrival hour, from bid-ask bounce.
+
+    Two neighbouring trades of a symbol (by seq) on opposite sides of the book
+    (one buyer-is-maker, one not) within ``max_gap_ms`` of trade time print
+    roughly at the bid and at the ask; half the absolute log price move
+    between them, in basis points, estimates the half-spread.  One row per
+    (symbol, hour_start) with at least one such pair: pairs, mean and
+    greatest half-spread.  The previous trade comes from the chunked scan, so
+    a hot symbol is spread over many tasks.
+    """
+    trades = _trades(spark, base_dir).select("seq", "symbol", "price", "trade_ts_ms", "buyer_is_maker",
+                                             utc_hour("arrival_ts").alias("hour_start"))
+    paired = S.with_previous(trades, ["symbol"], "seq", ["price", "trade_ts_ms", "buyer_is_maker"],
+                             _seq_chunk())
+    bounce = paired.where(
+        (F.col("buyer_is_maker") != F.col("prev_buyer_is_maker"))
+        & (F.col("price") > 0) & (F.col("prev_price") > 0)
+        & (F.abs(F.col("trade_ts_ms") - F.col("prev_trade_ts_ms")) <= max_gap_ms))
+    half = (F.abs(F.log(F.col("price").cast("double") / F.col("prev_price").cast("double")))
+            / F.lit(2.0) * F.lit(10_000.0))
+    return bounce.groupBy("symbol", "hour_start").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.avg(half).alias("mean_half_spread_bps"),
+        F.max(half).alias("max_half_spread_bps"))
+
+
 _COUNTED = "FROM trade_log WHERE symbol IS NOT NULL AND price IS NOT NULL AND quantity IS NOT NULL"
 _ARRIVAL_MS = "(epoch_us(arrival_ts) // 1000)"
 _NOTIONAL = "CAST(price AS DECIMAL(38,8)) * CAST(quantity AS DECIMAL(38,8))"
@@ -534,3 +561,15 @@ n AS (SELECT symbol, agg_trade_id AS a,
              lead(agg_trade_id) OVER (PARTITION BY symbol ORDER BY agg_trade_id) AS b FROM d)
 SELECT symbol, a + 1 AS gap_from, b - 1 AS gap_to, b - a - 1 AS missing FROM n WHERE b - a > 1
 """
+
+# DuckDB statement of effective_spread.
+EFFECTIVE_SPREAD_SQL = f"""
+WITH t AS (SELECT symbol, seq, price, trade_ts_ms, buyer_is_maker,
+                  date_trunc('hour', arrival_ts) AS hour_start,
+                  lag(price) OVER w AS pp, lag(trade_ts_ms) OVER w AS pt, lag(buyer_is_maker) OVER w AS pm
+           {_COUNTED} WINDOW w AS (PARTITION BY symbol ORDER BY seq)),
+b AS (SELECT symbol, hour_start, abs(ln(CAST(price AS DOUBLE) / CAST(pp AS DOUBLE))) / 2 * 10000 AS h
+      FROM t WHERE buyer_is_maker <> pm AND price > 0 AND pp > 0 AND abs(trade_ts_ms - pt) <= 1000)
+SELECT symbol, hour_start, count(*) AS pairs, avg(h) AS mean_half_spread_bps, max(h) AS max_half_spread_bps
+FROM b GROUP BY symbol, hour_start
+"""
