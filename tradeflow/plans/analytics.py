@@ -366,6 +366,29 @@ def effective_spread(spark: SparkSession, base_dir: str, max_gap_ms: int = 1000)
         F.max(half).alias("max_half_spread_bps"))
 
 
+def vwap_bands(spark: SparkSession, base_dir: str, width: float = 2.0) -> DataFrame:
+    """Hourly VWAP per symbol with volume-weighted standard-deviation bands.
+
+    Over the arrival hour's trades with a positive quantity: vwap (exact,
+    half-up to 8 places), sigma = sqrt(sum q (p - vwap)^2 / sum q) computed as
+    sum q p^2 / sum q - vwap^2 in floating point, and the bands vwap +- width
+    x sigma.  One hash aggregate per (symbol, hour).
+    """
+    trades = _trades(spark, base_dir).where(F.col("quantity") > 0)
+    p, q = F.col("price"), F.col("quantity")
+    hourly = trades.groupBy("symbol", utc_hour("arrival_ts").alias("hour_start")).agg(
+        F.sum(q).cast(schemas.VOLUME).alias("quantity"),
+        F.sum(D.notional(p, q)).cast(schemas.NOTIONAL).alias("total_price"),
+        F.sum(q.cast("double") * p.cast("double") * p.cast("double")).alias("_qpp"))
+    mean = F.col("total_price").cast("double") / F.col("quantity").cast("double")
+    var = F.col("_qpp") / F.col("quantity").cast("double") - mean * mean
+    sigma = F.sqrt(F.greatest(var, F.lit(0.0)))
+    vwap = D.vwap("total_price", "quantity")
+    return hourly.select("symbol", "hour_start", "quantity", vwap.alias("vwap"), sigma.alias("sigma"),
+                         (vwap.cast("double") - F.lit(width) * sigma).alias("lower_band"),
+                         (vwap.cast("double") + F.lit(width) * sigma).alias("upper_band"))
+
+
 _COUNTED = "FROM trade_log WHERE symbol IS NOT NULL AND price IS NOT NULL AND quantity IS NOT NULL"
 _ARRIVAL_MS = "(epoch_us(arrival_ts) // 1000)"
 _NOTIONAL = "CAST(price AS DECIMAL(38,8)) * CAST(quantity AS DECIMAL(38,8))"
@@ -573,3 +596,17 @@ b AS (SELECT symbol, hour_start, abs(ln(CAST(price AS DOUBLE) / CAST(pp AS DOUBL
 SELECT symbol, hour_start, count(*) AS pairs, avg(h) AS mean_half_spread_bps, max(h) AS max_half_spread_bps
 FROM b GROUP BY symbol, hour_start
 """
+
+# DuckDB statement of vwap_bands.
+VWAP_BANDS_SQL = f"""
+WITH a AS (SELECT symbol, date_trunc('hour', arrival_ts) AS hour_start, sum(quantity) AS q,
+                  sum({_NOTIONAL}) AS tp,
+                  sum(CAST(quantity AS DOUBLE) * CAST(price AS DOUBLE) * CAST(price AS DOUBLE)) AS qpp
+           {_COUNTED} AND quantity > 0 GROUP BY ALL),
+s AS (SELECT *, {_vwap_sql("tp", "q")} AS vwap,
+             sqrt(greatest(qpp / CAST(q AS DOUBLE) - (CAST(tp AS DOUBLE) / CAST(q AS DOUBLE)) ^ 2, 0)) AS sigma
+      FROM a)
+SELECT symbol, hour_start, CAST(q AS DECIMAL(28,8)) AS quantity, vwap, sigma,
+       CAST(vwap AS DOUBLE) - 2 * sigma AS lower_band, CAST(vwap AS DOUBLE) + 2 * sigma AS upper_band
+FROM s
+"""
