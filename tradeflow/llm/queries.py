@@ -6,8 +6,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradeflow.llm.near_dedup import near_duplicates
+from tradeflow.llm.toxicity import fit_toxicity, toxicity
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -17,3 +19,16 @@ def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Component of near-identical texts of every document, and which one of each to keep."""
     return near_duplicates(spark, _table(spark, base_dir, "documents"))
+
+
+def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity score of every document.
+
+    The labels of one document in five (by crc32 of its id) are never learned from, so
+    that ``held_out`` rows measure the model.
+    """
+    documents, labels = (_table(spark, base_dir, name) for name in ("documents", "labels"))
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = fit_toxicity(documents, labels.where(~held_out))
+    return (documents.select("doc_id", held_out.alias("held_out"), toxicity("text", model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
