@@ -5,17 +5,32 @@
 
 from __future__ import annotations
 
+import os
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeflow.llm.mixing import mix_sources
 from tradeflow.llm.near_dedup import near_duplicates
+from tradeflow.llm.token_counts import token_count
+from tradeflow.llm.token_files import read_tokens, write_tokens
 from tradeflow.llm.toxicity import fit_toxicity, toxicity
+from tradeflow.session import run_dir
+
+END_ID = 2
+"""Id that closes each document in stored tokens."""
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
+def tokenizer_file() -> str:
+    """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Component of near-identical texts of every document, and which one of each to keep."""
     return near_duplicates(spark, _table(spark, base_dir, "documents"))
@@ -32,3 +47,33 @@ def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     model = fit_toxicity(documents, labels.where(~held_out))
     return (documents.select("doc_id", held_out.alias("held_out"), toxicity("text", model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The corpus redrawn so that every source has the same expected number of documents."""
+    return mix_sources(_table(spark, base_dir, "documents"))
+
+
+def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 512 tokens."""
+    documents = _table(spark, base_dir, "documents")
+    return (documents.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                             token_count("text", tokenizer_file()).alias("n_tokens"))
+            .withColumn("over_limit", F.col("n_tokens") > 512))
+
+
+def ids_crc32(ids) -> int:
+    """Checksum of a document's ids as little-endian 32-bit integers."""
+    return zlib.crc32(ids.astype("<u4").tobytes())
+
+
+def stored_tokens(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """Write the documents' token ids to new files and read back where each lies, with a checksum."""
+    path = run_dir(spark, "tokens")
+    write_tokens(spark, documents, path, tokenizer_file(), END_ID)
+    return read_tokens(spark, path, ids_crc32, "long").withColumnRenamed("value", "ids_crc32")
+
+
+def document_token_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Place, length and checksum of every document in the stored token ids of the corpus."""
+    return stored_tokens(spark, _table(spark, base_dir, "documents"))
