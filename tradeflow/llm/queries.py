@@ -11,8 +11,10 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeflow.llm.decontamination import contamination
 from tradeflow.llm.mixing import mix_sources
 from tradeflow.llm.near_dedup import near_duplicates
+from tradeflow.llm.personal_data import BASE_KINDS, find_personal_data, listed
 from tradeflow.llm.token_counts import token_count
 from tradeflow.llm.token_files import read_tokens, write_tokens
 from tradeflow.llm.toxicity import fit_toxicity, toxicity
@@ -77,3 +79,20 @@ def stored_tokens(spark: SparkSession, documents: DataFrame) -> DataFrame:
 def document_token_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Place, length and checksum of every document in the stored token ids of the corpus."""
     return stored_tokens(spark, _table(spark, base_dir, "documents"))
+
+
+def personal_data_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document, with a digest of the basic kinds."""
+    found = find_personal_data(_table(spark, base_dir, "documents").select("doc_id", "text")).drop("text")
+    base = F.filter("personal_data", lambda s: s["kind"].isin(BASE_KINDS))
+    counts = [F.size(F.filter("personal_data", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in BASE_KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
+                        listed(F.col("personal_data")).alias("spans"))
+
+
+def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Benchmark passages in every document: words hit, and a digest of the items they come from."""
+    found = contamination(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
