@@ -18,6 +18,7 @@ from tradeflow.llm.personal_data import BASE_KINDS, find_personal_data, listed
 from tradeflow.llm.token_counts import token_count
 from tradeflow.llm.token_files import read_tokens, write_tokens
 from tradeflow.llm.toxicity import fit_toxicity, toxicity
+from tradeflow.llm.vector_dedup import near_vectors
 from tradeflow.session import run_dir
 
 END_ID = 2
@@ -96,3 +97,8 @@ def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
     found = contamination(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Component of nearly parallel vectors of every embedding, and which one of each to keep."""
+    return near_vectors(spark, _table(spark, base_dir, "embeddings"))
