@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.llm.decontamination import contamination
+from tradeflow.llm.line_dedup import remove_repeated_lines
 from tradeflow.llm.mixing import mix_sources
 from tradeflow.llm.near_dedup import near_duplicates
 from tradeflow.llm.personal_data import BASE_KINDS, find_personal_data, listed
@@ -102,3 +103,8 @@ def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Component of nearly parallel vectors of every embedding, and which one of each to keep."""
     return near_vectors(spark, _table(spark, base_dir, "embeddings"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one up to two edits."""
+    return remove_repeated_lines(spark, _table(spark, base_dir, "documents"))
