@@ -14,8 +14,8 @@ from tradeflow import schemas
 from tradeflow.operators import bars as B
 
 CASES = {
-    "sample": ([("76511.89", "0.00007", 1779575491864, True)],
-               ("76511.89", "0.00007", "76511.89", "5.3558323", "BUY", 1779575491864, 1779575491864)),
+    "sample": ([("12.5", "0.4", 1772409600125, True)],
+               ("12.5", "0.4", "12.5", "5", "BUY", 1772409600125, 1772409600125)),
     "mixed": ([("100", "1", 1000, True), ("102", "3", 2000, False), ("101", "1", 3000, True)],
               ("101", "5", "101.4", "507", "SELL", 1000, 3000)),
     "tie": ([("10", "2", 1000, True), ("20", "2", 2000, False)],

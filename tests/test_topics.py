@@ -34,16 +34,16 @@ def test_topic_job_matches_sql(spark, request, which, name, job, sql):
 
 
 def test_sample_trade_record_encodes(spark):
-    # A made-up trade: ETHUSDT trade 9999 at 1500.00 for 1.5.
+    # A made-up trade: YYYUSDQ trade 4711 at 20.50 for 3.25.
     df = spark.createDataFrame(
-        [(1, "ETHUSDT", 9999, Decimal("1500.00"), Decimal("1.5"), 1700000000000, False)],
+        [(1, "YYYUSDQ", 4711, Decimal("20.50"), Decimal("3.25"), 1772409600000, True)],
         "seq long, symbol string, agg_trade_id long, price decimal(18,8), quantity decimal(18,8), "
         "trade_ts_ms long, buyer_is_maker boolean")
     row = R.encode_trades(df).collect()[0]
-    assert row.key == "ETHUSDT:9999"
+    assert row.key == "YYYUSDQ:4711"
     value = json.loads(row.value, parse_float=Decimal)
-    assert value["symbol"] == "ETHUSDT" and value["aggTradeId"] == 9999
-    assert value["price"] == Decimal("1500") and value["quantity"] == Decimal("1.5")
+    assert value["symbol"] == "YYYUSDQ" and value["aggTradeId"] == 4711
+    assert value["price"] == Decimal("20.5") and value["quantity"] == Decimal("3.25")
     assert set(value) == {"symbol", "aggTradeId", "price", "quantity", "tradeTimestamp", "isBuyerMarket"}
 
 

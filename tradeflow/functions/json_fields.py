@@ -9,18 +9,27 @@ Keys are matched case-sensitively (``m`` and ``M`` differ).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow import schemas
 
 # Text of a plain decimal number: optional minus, digits, optional fraction.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
-def parse(text: Column) -> Column:
-    """JSON text -> VARIANT; null when the text is not valid JSON."""
-    return F.try_parse_json(text)
+def with_parsed(df: DataFrame, text: Column, name: str = "_doc") -> DataFrame:
+    """Add the VARIANT of a JSON text; null when the text is not exactly one JSON value.
+
+    The parser ignores what follows a value, so the text is parsed as the only element of an
+    array.  Of repeated keys the last one counts, as most JSON readers have it.  The value comes out
+    of a generator, which filters on decoded fields do not pass: each text is parsed once.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    only = F.transform(F.array(whole), lambda v: F.when(
+        F.try_variant_get(v, "$[1]", "variant").isNull(), F.try_variant_get(v, "$[0]", "variant")))
+    return df.select("*", F.explode(only).alias(name))
 
 
 def _path(key: str) -> str:

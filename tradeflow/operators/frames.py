@@ -1,8 +1,8 @@
 """Feed frames: decode, validate and deduplicate landed JSON trade frames.
 
 A frame is one JSON object from the exchange's aggregate-trade feed, e.g.
-``{"e":"aggTrade","E":..,"s":"BTCUSDT","a":..,"p":"76511.89000000",
-"q":"0.00007000","f":..,"l":..,"T":..,"m":true,"M":true}``.  Six keys are
+``{"e":..,"E":..,"s":"XXXUSDQ","a":..,"p":"12.50000000",
+"q":"0.40000000","f":..,"l":..,"T":..,"m":false,"M":true}``.  Six keys are
 kept: ``s`` symbol, ``a`` trade id, ``p`` price, ``q`` quantity, ``T`` trade
 time (epoch ms) and ``m`` buyer-is-maker; the rest are dropped.
 """
@@ -37,7 +37,7 @@ def decode_and_validate(frames: DataFrame, frame_col: str = "frame") -> DataFram
     The frame is parsed once; the parsed value is an intermediate column.
     """
     doc = F.col("_doc")
-    parsed = frames.withColumn("_doc", J.parse(F.col(frame_col)))
+    parsed = J.with_parsed(frames, F.col(frame_col))
     decoded = parsed.select(
         "*",
         J.as_string(doc, "s").alias("symbol"),

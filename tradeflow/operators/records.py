@@ -104,7 +104,7 @@ def decode_trades(records: DataFrame) -> DataFrame:
     """
     text = F.col("value").cast("string")
     doc = F.col("_doc")
-    parsed = records.withColumn("_text", text).withColumn("_doc", J.parse(F.col("_text")))
+    parsed = J.with_parsed(records.withColumn("_text", text), F.col("_text"))
     is_obj = J.is_object(doc)
 
     def lenient_long(key: str) -> Column:
@@ -145,7 +145,7 @@ BAR_NUMBER_TYPES = {
 def decode_bars(records: DataFrame) -> DataFrame:
     """Enriched-topic records -> typed bars; missing or null fields give null."""
     doc = F.col("_doc")
-    parsed = records.withColumn("_doc", J.parse(F.col("value").cast("string")))
+    parsed = J.with_parsed(records, F.col("value").cast("string"))
 
     def number(key: str) -> Column:
         return J.as_number(doc, key, BAR_NUMBER_TYPES[key])

@@ -203,7 +203,7 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, value_chun
     ordered = running_sum(counts, keys, value, "_c", chunk, "_cum", "bigint")
     totals = counts.groupBy(*keys).agg(
         F.sum("_c").alias("n"), F.min(value).alias("min"), F.max(value).alias("max"),
-        (F.sum(F.col(value).cast("decimal(38,0)") * F.col("_c")) / F.sum("_c")).cast("double").alias("mean"))
+        (F.sum(F.col(value).cast("decimal(38,0)") * F.col("_c")).cast("double") / F.sum("_c").cast("double")).alias("mean"))
     joined = ordered.join(totals.select(*keys, "n"), list(keys))
     picks = []
     for name, (num, den) in ranks.items():

@@ -370,23 +370,25 @@ def vwap_bands(spark: SparkSession, base_dir: str, width: float = 2.0) -> DataFr
     """Hourly VWAP per symbol with volume-weighted standard-deviation bands.
 
     Over the arrival hour's trades with a positive quantity: vwap (exact,
-    half-up to 8 places), sigma = sqrt(sum q (p - vwap)^2 / sum q) computed as
-    sum q p^2 / sum q - vwap^2 in floating point, and the bands vwap +- width
-    x sigma.  One hash aggregate per (symbol, hour).
+    half-up to 8 places), sigma = sqrt(sum q (p - vwap)^2 / sum q) and the bands vwap +- width
+    x sigma.  The deviations are taken from the finished VWAP in a second pass, so that
+    equal prices give exactly 0.
     """
-    trades = _trades(spark, base_dir).where(F.col("quantity") > 0)
-    p, q = F.col("price"), F.col("quantity")
-    hourly = trades.groupBy("symbol", utc_hour("arrival_ts").alias("hour_start")).agg(
-        F.sum(q).cast(schemas.VOLUME).alias("quantity"),
-        F.sum(D.notional(p, q)).cast(schemas.NOTIONAL).alias("total_price"),
-        F.sum(q.cast("double") * p.cast("double") * p.cast("double")).alias("_qpp"))
-    mean = F.col("total_price").cast("double") / F.col("quantity").cast("double")
-    var = F.col("_qpp") / F.col("quantity").cast("double") - mean * mean
-    sigma = F.sqrt(F.greatest(var, F.lit(0.0)))
-    vwap = D.vwap("total_price", "quantity")
-    return hourly.select("symbol", "hour_start", "quantity", vwap.alias("vwap"), sigma.alias("sigma"),
-                         (vwap.cast("double") - F.lit(width) * sigma).alias("lower_band"),
-                         (vwap.cast("double") + F.lit(width) * sigma).alias("upper_band"))
+    trades = _trades(spark, base_dir).where(F.col("quantity") > 0).select(
+        "symbol", utc_hour("arrival_ts").alias("hour_start"), "price", "quantity")
+    hour = ["symbol", "hour_start"]
+    hourly = trades.groupBy(*hour).agg(
+        F.sum("quantity").cast(schemas.VOLUME).alias("total_quantity"),
+        F.sum(D.notional(F.col("price"), F.col("quantity"))).cast(schemas.NOTIONAL).alias("total_price"))
+    hourly = hourly.select(*hour, "total_quantity", D.vwap("total_price", "total_quantity").alias("vwap"))
+    off = (F.col("price") - F.col("vwap").cast(schemas.PRICE)).cast("double")
+    spread = trades.join(hourly, hour).groupBy(*hour).agg(
+        F.first("total_quantity").alias("quantity"), F.first("vwap").alias("vwap"),
+        F.sqrt(F.sum(F.col("quantity").cast("double") * off * off)
+               / F.first("total_quantity").cast("double")).alias("sigma"))
+    middle, band = F.col("vwap").cast("double"), F.lit(width) * F.col("sigma")
+    return spread.select(*hour, "quantity", "vwap", "sigma", (middle - band).alias("lower_band"),
+                         (middle + band).alias("upper_band"))
 
 
 _COUNTED = "FROM trade_log WHERE symbol IS NOT NULL AND price IS NOT NULL AND quantity IS NOT NULL"
@@ -599,13 +601,13 @@ FROM b GROUP BY symbol, hour_start
 
 # DuckDB statement of vwap_bands.
 VWAP_BANDS_SQL = f"""
-WITH a AS (SELECT symbol, date_trunc('hour', arrival_ts) AS hour_start, sum(quantity) AS q,
-                  sum({_NOTIONAL}) AS tp,
-                  sum(CAST(quantity AS DOUBLE) * CAST(price AS DOUBLE) * CAST(price AS DOUBLE)) AS qpp
-           {_COUNTED} AND quantity > 0 GROUP BY ALL),
-s AS (SELECT *, {_vwap_sql("tp", "q")} AS vwap,
-             sqrt(greatest(qpp / CAST(q AS DOUBLE) - (CAST(tp AS DOUBLE) / CAST(q AS DOUBLE)) ^ 2, 0)) AS sigma
-      FROM a)
+WITH t AS (SELECT symbol, date_trunc('hour', arrival_ts) AS hour_start, price, quantity
+           {_COUNTED} AND quantity > 0),
+a AS (SELECT symbol, hour_start, sum(quantity) AS q, sum({_NOTIONAL}) AS tp FROM t GROUP BY ALL),
+v AS (SELECT symbol, hour_start, q, {_vwap_sql("tp", "q")} AS vwap FROM a),
+s AS (SELECT symbol, hour_start, any_value(q) AS q, any_value(vwap) AS vwap,
+             sqrt(sum(CAST(quantity AS DOUBLE) * CAST(price - vwap AS DOUBLE) ^ 2) / CAST(any_value(q) AS DOUBLE)) AS sigma
+      FROM t JOIN v USING (symbol, hour_start) GROUP BY ALL)
 SELECT symbol, hour_start, CAST(q AS DECIMAL(28,8)) AS quantity, vwap, sigma,
        CAST(vwap AS DOUBLE) - 2 * sigma AS lower_band, CAST(vwap AS DOUBLE) + 2 * sigma AS upper_band
 FROM s

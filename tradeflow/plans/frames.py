@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tradeflow import session
 from tradeflow.functions.time import utc_day, utc_hour
 from tradeflow.operators import frames as FR
-from tradeflow.sources.tables import spread, stream_stored_table
+from tradeflow.sources.tables import stream_stored_table
 from tradeflow.sources.tables import feed_frames as stored_frames
 
 
 def feed_frames(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored frames, spread over the cores for parsing."""
-    return spread(stored_frames(spark, base_dir))
+    """Stored frames."""
+    return stored_frames(spark, base_dir)
 
 
 def frame_scan(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -80,13 +79,6 @@ TRADE_COLUMNS = ["seq", "symbol", "agg_trade_id", "price", "quantity", "trade_ts
                  "buyer_is_maker", "arrival_ts"]
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def land_frames(spark: SparkSession, frames: DataFrame, trade_path: str,
                 quarantine_path: str) -> None:
     """Land frames into a typed trade table and a quarantine table, idempotently.
@@ -113,7 +105,7 @@ def land_frames(spark: SparkSession, frames: DataFrame, trade_path: str,
 
 
 def _upsert(spark: SparkSession, rows: DataFrame, path: str, key: list[str]) -> None:
-    stored = _read_or_none(spark, path)
+    stored = session.read_if_written(spark, path)
     new_rows = rows if stored is None else rows.join(stored.select(*key), key, "left_anti")
     new_rows.write.mode("append").partitionBy("arrival_date").parquet(path)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -57,12 +59,17 @@ def pairwise_correlations(min_minutes: int):
             var_b = sxx.T / n - mean_b ** 2
             cov = sxy / n - mean_a * mean_b
             corr = cov / np.sqrt(var_a * var_b)
+        def varies(a: int, b: int) -> bool:
+            """Whether a's returns differ over the minutes that b has too (rounding hides it in the moments)."""
+            shared = x[(mask[:, a] > 0) & (mask[:, b] > 0), a]
+            return shared.min() < shared.max()
+
         rows = []
         day = pdf["day"].iloc[0]
         for i, a in enumerate(symbols):
             for j in range(i + 1, len(symbols)):
                 if n[i, j] >= min_minutes:
-                    ok = var_a[i, j] > 0 and var_b[i, j] > 0 and np.isfinite(corr[i, j])
+                    ok = varies(i, j) and varies(j, i) and np.isfinite(corr[i, j])
                     rows.append((day, a, symbols[j], int(n[i, j]),
                                  float(np.clip(corr[i, j], -1.0, 1.0)) if ok else None))
         return pd.DataFrame(rows, columns=["day", "symbol_a", "symbol_b", "n", "correlation"])
@@ -111,15 +118,15 @@ def split_symbols(symbols: DataFrame, quote_assets: tuple[str, ...]) -> DataFram
 
 
 def implied_quote_prices(spark: SparkSession, base_dir: str, reference: str = "USDQ",
-                         other_quotes: tuple[str, ...] = ("EURQ",), max_hops: int = 3) -> DataFrame:
+                         other_quotes: tuple[str, ...] = ("EURQ",)) -> DataFrame:
     """Value every asset in ``reference`` each arrival hour by chaining last prices.
 
     Each pair's last price in the hour is an edge base -> quote (and its
     inverse).  Starting from the reference at 1, each round values the assets
     one edge away from an already valued one (a join of the hour's edges with
     the valued assets); the shortest chain wins, and among equal chains the one
-    through the pair with the most trades that hour.  ``max_hops`` bounds the
-    rounds.
+    through the pair with the most trades that hour.  The rounds end when one
+    values no new asset.
     """
     trades = B.countable_trades(trade_log(spark, base_dir)).withColumn(
         "hour_ms", floor_to(epoch_ms("arrival_ts"), HOUR_MS))
@@ -137,7 +144,7 @@ def implied_quote_prices(spark: SparkSession, base_dir: str, reference: str = "U
     valued = last.select("hour_ms").distinct().select(
         "hour_ms", F.lit(reference).alias("asset"), F.lit(1.0).alias("value"),
         F.lit(0).alias("hops"), F.lit(reference).alias("path"))
-    for hop in range(1, max_hops + 1):
+    for hop in count(1):
         step = edges.join(valued.select("hour_ms", F.col("asset").alias("via"), F.col("value").alias("_v"),
                                         F.col("path").alias("_p")), ["hour_ms", "via"])
         step = step.join(valued.select("hour_ms", "asset"), ["hour_ms", "asset"], "left_anti")
@@ -146,7 +153,10 @@ def implied_quote_prices(spark: SparkSession, base_dir: str, reference: str = "U
         step = step.withColumn("_r", best).where("_r = 1").select(
             "hour_ms", "asset", (F.col("rate") * F.col("_v")).alias("value"), F.lit(hop).alias("hops"),
             F.concat_ws(">", "asset", "_p").alias("path"))
-        valued = session.materialize(spark, valued.unionByName(step), "implied_quote_values")
+        step = session.materialize(spark, step, "implied_quote_values")
+        if step.isEmpty():
+            break
+        valued = valued.unionByName(step)
     return valued.where(F.col("hops") > 0).select(
         F.timestamp_millis("hour_ms").alias("hour_start"), "asset",
         "value", "hops", "path")

@@ -141,7 +141,10 @@ def bar_anomaly_model(spark: SparkSession, base_dir: str, threshold: float = 4.0
     for f in FEATURES:
         std = F.col(f"{f}_std")
         zs.append(F.when(std > 0, F.abs(F.col(f) - F.col(f"{f}_mean")) / std).alias(f"{f}_z"))
-    scored = scored.select("symbol", "offset", "timestamp", "direction", *zs, "buy_share")
-    score = F.greatest(*[F.col(f"{f}_z") for f in FEATURES])
+    # The side as a 0/1 number: its mean is the share of BUY bars, its deviation follows from it.
+    share, is_buy = F.col("buy_share"), (F.col("direction") == "BUY").cast("double")
+    side = F.when((share > 0) & (share < 1), F.abs(is_buy - share) / F.sqrt(share * (1 - share)))
+    scored = scored.select("symbol", "offset", "timestamp", "direction", *zs, side.alias("side_z"), "buy_share")
+    score = F.greatest(*[F.col(f"{f}_z") for f in FEATURES], "side_z")
     return scored.withColumn("score", score).withColumn(
         "anomaly", F.coalesce(F.col("score") >= threshold, F.lit(False)))

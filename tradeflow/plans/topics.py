@@ -15,16 +15,16 @@ from tradeflow.plans.bars import BAR_WINDOW_MS, bar_sql
 from tradeflow.sources import topics as TP
 from tradeflow.sources.tables import bar_records as stored_bar_records
 from tradeflow.sources.tables import raw_records as stored_raw_records
-from tradeflow.sources.tables import spread, trade_log
+from tradeflow.sources.tables import trade_log
 
 def raw_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored raw-topic records, spread over the cores for JSON decoding."""
-    return spread(stored_raw_records(spark, base_dir))
+    """Stored raw-topic records."""
+    return stored_raw_records(spark, base_dir)
 
 
 def bar_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored enriched-topic records, spread over the cores for JSON decoding."""
-    return spread(stored_bar_records(spark, base_dir))
+    """Stored enriched-topic records."""
+    return stored_bar_records(spark, base_dir)
 
 
 TRADE_COLUMNS = ["symbol", "agg_trade_id", "price", "quantity", "trade_ts_ms", "buyer_is_maker"]

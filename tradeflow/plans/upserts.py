@@ -23,7 +23,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tradeflow import session
 from tradeflow.functions.time import DAY_MS, HOUR_MS, epoch_ms, floor_to
@@ -40,16 +39,9 @@ def batch_partials(trades: DataFrame, window_ms: int = 5000) -> DataFrame:
     return B.partial_bars(bucketed)
 
 
-def _stored(spark: SparkSession, table_path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(table_path)
-    except AnalysisException:
-        return None
-
-
 def applied_through(spark: SparkSession, table_path: str) -> int | None:
     """Greatest batch id merged into the table, or None for a new table."""
-    stored = _stored(spark, table_path)
+    stored = session.read_if_written(spark, table_path)
     if stored is None:
         return None
     return stored.agg(F.max("applied_batch")).collect()[0][0]
@@ -83,7 +75,7 @@ def merge_partials(spark: SparkSession, table_path: str, partials: DataFrame, da
     if applied is not None and batch_id <= applied:
         return False
     partials = partials.select(*STATE_COLUMNS, "day_ms")
-    stored = _stored(spark, table_path) if applied is not None else None
+    stored = session.read_if_written(spark, table_path) if applied is not None else None
     if stored is not None and days:
         existing = stored.where(F.col("day_ms").isin(days)).select(*STATE_COLUMNS, "day_ms")
         partials = partials.unionByName(existing)

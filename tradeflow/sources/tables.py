@@ -43,19 +43,6 @@ def stream_stored_table(spark: SparkSession, base_dir: str, name: str,
     return stream_table(spark, base_dir, name, max_files_per_trigger, f"{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster's cores when it has fewer input partitions.
-
-    For CPU-heavy per-row work (JSON parsing) on an input of few large row
-    groups.  A large input already has more splits than cores and is returned
-    unchanged, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def trade_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "trade_log")
 

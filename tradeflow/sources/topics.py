@@ -15,13 +15,14 @@ from tradeflow import schemas
 
 def kafka_source_options(servers: str, topic: str, group_id: str | None = None,
                          starting_offsets: str = "earliest",
-                         max_offsets_per_trigger: int | None = None) -> dict[str, str]:
-    """Options for ``format("kafka")`` reads of one topic."""
+                         max_offsets_per_trigger: int | None = None,
+                         fail_on_data_loss: bool = True) -> dict[str, str]:
+    """Options for ``format("kafka")`` reads of one topic; by default lost offsets end the read."""
     options = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": str(fail_on_data_loss).lower(),
     }
     if group_id:
         options["kafka.group.id"] = group_id

@@ -76,10 +76,12 @@ def alert_function(threshold: float):
 
 
 def start_alerts(records: DataFrame, *, checkpoint: str, output_path: str, threshold: float = 0.005,
-                 dedup_delay: str = "1 hour", available_now: bool = True) -> StreamingQuery:
+                 available_now: bool = True) -> StreamingQuery:
     """Alerts emitted once each as records arrive; redeliveries (same key and value
-    bytes) within the dedup delay are dropped first."""
-    unique = records.withWatermark("timestamp", dedup_delay).dropDuplicatesWithinWatermark(["key", "value"])
+    bytes) are dropped first.  The state keeps 16 bytes of hashes for every bar, so that no
+    record is dropped for being late."""
+    named = records.withColumn("_key", F.xxhash64("key", "value")).withColumn("_proof", F.xxhash64("value", "key"))
+    unique = named.dropDuplicates(["_key", "_proof"]).drop("_key", "_proof")
     decoded = R.decode_bars(unique).select(F.col("key").cast("string").alias("symbol"), "offset",
                                            "timestamp", "price")
     alerts = decoded.groupBy("symbol").applyInPandasWithState(

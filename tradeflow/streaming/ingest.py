@@ -3,8 +3,9 @@
 Each micro-batch is decoded and validated once; accepted frames are keyed
 ``symbol:aggTradeId`` and published with the JSON value of the raw topic,
 rejected frames are written with their reason to the quarantine table.
-Copies of a frame row (same frame_seq) are dropped with a watermark-bounded
-deduplication, so the state stays bounded on an endless stream.
+Copies of a frame row (same frame_seq) are dropped by a stored ledger of the frames
+that earlier batches have handled, partitioned by day of receipt.  However late a frame lands, it
+is published or quarantined, and no stream state grows.
 
 Exactly once: on files, each micro-batch's output goes to a folder named by
 its batch id and is overwritten if the batch is replayed after a failure;
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradeflow import session
+from tradeflow.functions.time import utc_day
 from tradeflow.operators import frames as FR
 from tradeflow.operators import records as R
 from tradeflow.sources import topics as TP
@@ -41,13 +43,17 @@ def published_records(accepted: DataFrame, topic: str) -> DataFrame:
 
 def start_ingest(frames: DataFrame, *, checkpoint: str, quarantine_path: str,
                  records_path: str | None = None, servers: str | None = None,
-                 topic: str = R.RAW_TOPIC, dedup_delay: str = "1 hour",
+                 topic: str = R.RAW_TOPIC,
                  available_now: bool = True, trigger_interval: str = "5 seconds") -> StreamingQuery:
     """Start the ingest query over a stream of frames (the feed_frames layout)."""
-    unique = (frames.withWatermark("received_at", dedup_delay)
-              .dropDuplicatesWithinWatermark(["frame_seq"]))
+    spark, ledger = frames.sparkSession, f"{quarantine_path}_ledger"
+    layout = "frame_seq long, day date, batch_id long"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn("day", F.coalesce(utc_day("received_at"), F.lit("1970-01-01").cast("date"))).dropDuplicates(["frame_seq", "day"])
+        if session.read_if_written(spark, ledger) is not None:
+            handled = spark.read.schema(layout).parquet(ledger).where(F.col("batch_id") < batch_id)
+            batch = batch.join(handled.select("frame_seq", "day"), ["frame_seq", "day"], "left_anti")
         checked = FR.decode_and_validate(batch).persist()
         accepted = checked.where(F.col("reject_reason").isNull())
         rejected = checked.where(F.col("reject_reason").isNotNull())
@@ -58,9 +64,11 @@ def start_ingest(frames: DataFrame, *, checkpoint: str, quarantine_path: str,
             records.write.mode("overwrite").parquet(f"{records_path}/batch_id={batch_id}")
         rejected.select("frame_seq", "stream", "received_at", "frame", "reject_reason") \
             .write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+        checked.select("frame_seq", "day").write.mode("overwrite").partitionBy("day") \
+            .parquet(f"{ledger}/batch_id={batch_id}")
         checked.unpersist()
 
-    writer = unique.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
+    writer = frames.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=trigger_interval)
     return writer.start()

@@ -145,29 +145,25 @@ def processing_time_bars(spark: SparkSession, base_dir: str, idle_seconds: float
     return spark.read.parquet(f"{target}/bars").select(*BAR_COLUMNS)
 
 
-def wait_until_idle(query: StreamingQuery, poll_seconds: float = 0.5, limit_seconds: float = 600) -> None:
+def wait_until_idle(query: StreamingQuery, poll_seconds: float = 0.5) -> None:
     """Block until the query has consumed its input: a batch with data, then an empty one.
 
     (``processAllAvailable`` never returns here: processing-time timeouts keep
-    scheduling batches.)
+    scheduling batches.)  A failed query raises its error.
     """
-    deadline = time.monotonic() + limit_seconds
     seen_data = False
-    while time.monotonic() < deadline:
+    while True:
         if query.exception() is not None:
             raise query.exception()
         progress = query.recentProgress
-        if any(p.get("numInputRows", 0) for p in progress):
-            seen_data = True
+        seen_data = seen_data or any(p.get("numInputRows", 0) for p in progress)
         if seen_data and progress and progress[-1].get("numInputRows", 0) == 0:
             return
         time.sleep(poll_seconds)
-    raise TimeoutError("stream did not drain its input in time")
 
 
-def stop_between_batches(query: StreamingQuery, limit_seconds: float = 60) -> None:
+def stop_between_batches(query: StreamingQuery) -> None:
     """Stop the query while no micro-batch is running, so no batch is cut short."""
-    deadline = time.monotonic() + limit_seconds
-    while time.monotonic() < deadline and query.status.get("isTriggerActive"):
+    while query.status.get("isTriggerActive") and query.exception() is None:
         time.sleep(0.05)
     query.stop()
