@@ -47,7 +47,8 @@ def mix_sources(documents: DataFrame, weights: DataFrame | None = None) -> DataF
     Null sources form one source.  Rows that repeat a document are drawn together.  The result has the columns
     of ``documents``.
     """
-    sizes = documents.groupBy(F.col("source").alias("mixed_source")).agg(F.count("*").alias("mixed_size"))
+    rows = documents.select("doc_id", "source", F.struct("*").alias("row"))
+    sizes = rows.groupBy(F.col("source").alias("mixed_source")).agg(F.count("*").alias("mixed_size"))
     if weights is None:
         targets = sizes.withColumn("mixed_weight", F.lit(1.0))
     else:
@@ -60,8 +61,8 @@ def mix_sources(documents: DataFrame, weights: DataFrame | None = None) -> DataF
         F.col("mixed_weight") / F.col("mixed_whole") * F.col("mixed_total") / F.col("mixed_size")).alias("mixed_rate"))
     copies = poisson_count(F.col("mixed_rate"), "doc_id")
     order = F.xxhash64("doc_id", "mixed_copy", F.lit(7))
-    return (documents.join(rates, documents["source"].eqNullSafe(rates["mixed_source"]))
+    return (rows.join(rates, F.col("source").eqNullSafe(F.col("mixed_source")))
             .withColumn("mixed_count", copies).where("mixed_count > 0")
             .withColumn("mixed_copy", F.explode(F.sequence(F.lit(1), F.col("mixed_count"))))
             .withColumn("mixed_order", order).repartition("mixed_order").sortWithinPartitions("mixed_order")
-            .select(*(documents[name] for name in documents.columns)))
+            .select("row.*"))

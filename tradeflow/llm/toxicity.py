@@ -133,7 +133,7 @@ def fit_texts(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
     model = ToxicityModel(body + marks, body + filler, np.zeros(1), np.ones(1), np.zeros(1))
     held = toxic[1::2] + ordinary[1::2]
     labels = np.repeat([1.0, 0.0], [len(toxic[1::2]), len(ordinary[1::2])])
-    if labels.min(initial=1) == labels.max(initial=0):
+    if len(np.unique(labels)) < 2:
         share = np.clip(len(toxic) / max(1, len(toxic) + len(ordinary)), 1e-9, 1 - 1e-9)
         model.weights = np.append(np.zeros(27), np.log(share / (1 - share)))
         return model

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-HIDDEN = re.compile(r"<(script|style|noscript|template|head)\b[^>]*>.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)", re.I | re.S)
+HIDDEN = re.compile(r"<(script|style|noscript|template|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)", re.I | re.S)
 BREAKS = re.compile(r"</?(?:p|div|br|h[1-6]|li|ul|ol|tr|table|article|section|nav|header|footer|pre|blockquote)\b"
                     r"[^<>]*>?", re.I)
 TAG = re.compile(r"<[!/?a-z][^<>]*>?", re.I)
