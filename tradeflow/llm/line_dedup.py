@@ -18,6 +18,9 @@ EDITS = 2
 LEAST_CHARS = 20
 """Shorter lines only match exactly: a few edits would turn many of them into each other."""
 
+BROADCAST_KEYS = 4_000_000
+"""Most segment hashes (8 bytes each) that are broadcast."""
+
 
 def _segments(length: Column, edits: int) -> list[tuple[Column, Column]]:
     """Start (from 0) and length of each segment of a line; the later ones take the remainder."""
@@ -69,9 +72,13 @@ def _similar_to_earlier(spark: SparkSession, lines: DataFrame, firsts: DataFrame
               .agg(F.min("id").alias("low"), F.max("id").alias("high"), F.max("at.own").alias("own"))
               .where("own and low <> high").select("key"))
     shared = materialize(spark, shared, "line-segments")
-    found = (long.select("id", "proof", "line", keys).select("id", "proof", "line", "at.*")
-             .join(shared, "key").dropDuplicates(["key", "own", "id", "proof"])
-             .join(firsts, ["id", "proof"]))
+    if shared.count() <= BROADCAST_KEYS:
+        found = long.select("id", "proof", "line", keys).select("id", "proof", "line", "at.*").join(
+            F.broadcast(shared), "key")
+    else:  # only hashes are shuffled, and each text once
+        found = long.select("id", "proof", keys).select("id", "proof", "at.*").join(shared, "key").distinct()
+        found = found.join(long.select("id", "proof", "line").distinct(), ["id", "proof"])
+    found = found.dropDuplicates(["key", "own", "id", "proof"]).join(firsts, ["id", "proof"])
     found = materialize(spark, found, "similar-lines")
     segments, probes = found.where("own").alias("a"), found.alias("b")
     near = f"levenshtein(a.line, b.line, {edits}) >= 0"  # -1 beyond the threshold
