@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 LARGEST_MEAN = 32.0
 """Greater means are split: a sum of Poisson numbers is Poisson again."""
 
+BROADCAST_SOURCES = 200_000
+"""Most sources whose rates are broadcast; beyond it documents are joined with them by shuffle."""
+
 
 def uniform(*columns: str | Column) -> Column:
     """A number within (0, 1) hashed from the columns."""
@@ -59,6 +62,8 @@ def mix_sources(documents: DataFrame, weights: DataFrame | None = None) -> DataF
         sizes.agg(F.sum("mixed_size").alias("mixed_total")))  # one row each
     rates = targets.crossJoin(whole).select("mixed_source", (
         F.col("mixed_weight") / F.col("mixed_whole") * F.col("mixed_total") / F.col("mixed_size")).alias("mixed_rate"))
+    if sizes.count() <= BROADCAST_SOURCES:
+        rates = F.broadcast(rates)
     copies = poisson_count(F.col("mixed_rate"), "doc_id")
     order = F.xxhash64("doc_id", "mixed_copy", F.lit(7))
     return (rows.join(rates, F.col("source").eqNullSafe(F.col("mixed_source")))
