@@ -31,16 +31,30 @@ def _segments(length: Column, edits: int) -> list[tuple[Column, Column]]:
             for i in range(count)]
 
 
+def _stretches(line: str, edits: int) -> tuple[list[Column], list[Column]]:
+    """Around each segment of a line, where a stretch begins that holds all substrings near it, and the stretch.
+
+    Finding a character's place takes a walk from the start of the text, so the many
+    substrings near a segment are cut from this short stretch.
+    """
+    slack = 3 * edits
+    begins = [F.greatest(start - slack, F.lit(0)) for start, _ in _segments(F.col("size"), edits)]
+    widest = F.floor(F.col("size") / (edits + 1)).cast("int") + 1 + 2 * slack
+    return begins, [F.substring(line, begin + 1, widest) for begin in begins]
+
+
 def segment_keys(line: str, edits: int) -> tuple[list[Column], list[Column]]:
     """Hashes of a line's own segments, and of the substrings that may be segments of others.
 
+    Expects the line's stretches in the columns near0, near1 and so on.
     For a line ``gap`` characters shorter, segment i can only lie within i - 1 characters
     of its place, counted from the left, and edits + 1 - i, counted from the right.
     """
-    size = F.length(line)
+    size = F.col("size")
+    begins = _stretches(line, edits)[0]
 
     def key(length: Column, i: int, start: Column, width: Column) -> Column:
-        return F.xxhash64(length, F.lit(i), F.substring(line, start + 1, width))
+        return F.xxhash64(length, F.lit(i), F.substring(f"near{i}", start - begins[i] + 1, width))
 
     own = [key(size, i, start, width) for i, (start, width) in enumerate(_segments(size, edits))]
     others = []
@@ -63,7 +77,8 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 def _similar_to_earlier(spark: SparkSession, lines: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
     """(id, proof) of the lines that lie within ``edits`` of one that comes first."""
-    long = lines.where(F.length("line") >= LEAST_CHARS)
+    near = {f"near{i}": stretch for i, stretch in enumerate(_stretches("line", edits)[1])}
+    long = lines.where(F.length("line") >= LEAST_CHARS).withColumn("size", F.length("line")).withColumns(near)
     own, others = segment_keys("line", edits)
     keys = F.explode(F.array(*(F.struct(k.alias("key"), F.lit(is_own).alias("own"))
                                for is_own, ks in ((True, own), (False, others)) for k in ks))).alias("at")
@@ -81,10 +96,10 @@ def _similar_to_earlier(spark: SparkSession, lines: DataFrame, firsts: DataFrame
     found = found.dropDuplicates(["key", "own", "id", "proof"]).join(firsts, ["id", "proof"])
     found = materialize(spark, found, "similar-lines")
     segments, probes = found.where("own").alias("a"), found.alias("b")
-    near = f"levenshtein(a.line, b.line, {edits}) >= 0"  # -1 beyond the threshold
-    return (segments.join(probes, F.expr(f"a.key = b.key and b.first < a.first and {near}"), "left_semi")
+    close = f"levenshtein(a.line, b.line, {edits}) >= 0"  # -1 beyond the threshold
+    return (segments.join(probes, F.expr(f"a.key = b.key and b.first < a.first and {close}"), "left_semi")
             .select("id", "proof")
-            .union(probes.join(segments, F.expr(f"a.key = b.key and a.first < b.first and {near}"), "left_semi")
+            .union(probes.join(segments, F.expr(f"a.key = b.key and a.first < b.first and {close}"), "left_semi")
                    .select("id", "proof"))
             .distinct())
 
