@@ -22,49 +22,39 @@ BROADCAST_KEYS = 4_000_000
 """Most segment hashes (8 bytes each) that are broadcast."""
 
 
-def _segments(length: Column, edits: int) -> list[tuple[Column, Column]]:
-    """Start (from 0) and length of each segment of a line; the later ones take the remainder."""
-    count = edits + 1
-    short = F.floor(length / count).cast("int")
-    longer = length - short * count
-    return [(short * i + F.greatest(F.lit(0), i - (count - longer)), short + (F.lit(i) >= count - longer).cast("int"))
-            for i in range(count)]
-
-
-def _stretches(line: str, edits: int) -> tuple[list[Column], list[Column]]:
-    """Around each segment of a line, where a stretch begins that holds all substrings near it, and the stretch.
+def _with_stretches(lines: DataFrame, edits: int) -> DataFrame:
+    """Add a line's size, and around each of its segments a stretch that holds all substrings near it.
 
     Finding a character's place takes a walk from the start of the text, so the many
-    substrings near a segment are cut from this short stretch.
+    substrings near a segment are cut from this short stretch.  For lines up to ``edits``
+    characters shorter than this one (``gap``), the cuts between segments are added too:
+    as columns, so that each is computed once and the generated code stays small enough to be compiled.
     """
-    slack = 3 * edits
-    begins = [F.greatest(start - slack, F.lit(0)) for start, _ in _segments(F.col("size"), edits)]
-    widest = F.floor(F.col("size") / (edits + 1)).cast("int") + 1 + 2 * slack
-    return begins, [F.substring(line, begin + 1, widest) for begin in begins]
+    count, slack = edits + 1, 3 * edits
+    sized = lines.withColumn("size", F.length("line"))
+    sized = sized.withColumns({f"cut{gap}_{i}": ((F.col("size") - gap) * i / count).cast("int")
+                               for gap in range(count) for i in range(count + 1)})
+    sized = sized.withColumns({f"begin{i}": F.greatest(F.col(f"cut0_{i}") - slack, F.lit(0)) for i in range(count)})
+    widest = (F.col("size") / count).cast("int") + 1 + 2 * slack
+    return sized.withColumns({f"near{i}": F.substring("line", F.col(f"begin{i}") + 1, widest) for i in range(count)})
 
 
-def segment_keys(line: str, edits: int) -> tuple[list[Column], list[Column]]:
-    """Hashes of a line's own segments, and of the substrings that may be segments of others.
+def segment_keys(edits: int) -> list[Column]:
+    """Hashes of a line's own ``edits`` + 1 segments, then of the substrings that may be segments of others.
 
-    Expects the line's stretches in the columns near0, near1 and so on.
-    For a line ``gap`` characters shorter, segment i can only lie within i - 1 characters
-    of its place, counted from the left, and edits + 1 - i, counted from the right.
+    Expects the columns of ``_with_stretches``.
+    For a line ``gap`` characters shorter, segment i can only lie within i characters
+    of its place, counted from the left, and ``edits`` - i, counted from the right.
     """
-    size = F.col("size")
-    begins = _stretches(line, edits)[0]
-
-    def key(length: Column, i: int, start: Column, width: Column) -> Column:
-        return F.xxhash64(length, F.lit(i), F.substring(f"near{i}", start - begins[i] + 1, width))
+    def key(gap: int, i: int, shift: int) -> Column:
+        start, end = F.col(f"cut{gap}_{i}"), F.col(f"cut{gap}_{i + 1}")
+        return F.xxhash64(F.col("size") - gap, F.lit(i),
+                          F.substring(f"near{i}", start - F.col(f"begin{i}") + (shift + 1), end - start))
 
-    own = [key(size, i, start, width) for i, (start, width) in enumerate(_segments(size, edits))]
-    others = []
-    for gap in range(edits + 1):
-        for i, (start, width) in enumerate(_segments(size - gap, edits)):
-            left, right = i, edits - i
-            for shift in range(max(-left, gap - right), min(left, gap + right) + 1):
-                if gap or shift:
-                    others.append(key(size - gap, i, start + shift, width))
-    return own, others
+    own = [key(0, i, 0) for i in range(edits + 1)]
+    others = [key(gap, i, shift) for gap in range(edits + 1) for i in range(edits + 1)
+              for shift in range(max(-i, gap - edits + i), min(i, gap + edits - i) + 1) if gap or shift]
+    return own + others
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -77,21 +67,19 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 def _similar_to_earlier(spark: SparkSession, lines: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
     """(id, proof) of the lines that lie within ``edits`` of one that comes first."""
-    near = {f"near{i}": stretch for i, stretch in enumerate(_stretches("line", edits)[1])}
-    long = lines.where(F.length("line") >= LEAST_CHARS).withColumn("size", F.length("line")).withColumns(near)
-    own, others = segment_keys("line", edits)
-    keys = F.explode(F.array(*(F.struct(k.alias("key"), F.lit(is_own).alias("own"))
-                               for is_own, ks in ((True, own), (False, others)) for k in ks))).alias("at")
+    long = _with_stretches(lines.where(F.length("line") >= LEAST_CHARS), edits)
+    keys = F.posexplode(F.array(*segment_keys(edits))).alias("which", "key")
+    own = (F.col("which") <= edits).alias("own")
     # A key matters if two different lines have it and it is a segment of one of them.
-    shared = (long.select("id", keys).groupBy("at.key")
-              .agg(F.min("id").alias("low"), F.max("id").alias("high"), F.max("at.own").alias("own"))
+    shared = (long.select("id", keys).groupBy("key")
+              .agg(F.min("id").alias("low"), F.max("id").alias("high"), F.max(F.col("which") <= edits).alias("own"))
               .where("own and low <> high").select("key"))
     shared = materialize(spark, shared, "line-segments")
     if shared.count() <= BROADCAST_KEYS:
-        found = long.select("id", "proof", "line", keys).select("id", "proof", "line", "at.*").join(
+        found = long.select("id", "proof", "line", keys).select("id", "proof", "line", "key", own).join(
             F.broadcast(shared), "key")
     else:  # only hashes are shuffled, and each text once
-        found = long.select("id", "proof", keys).select("id", "proof", "at.*").join(shared, "key").distinct()
+        found = long.select("id", "proof", keys).select("id", "proof", "key", own).join(shared, "key").distinct()
         found = found.join(long.select("id", "proof", "line").distinct(), ["id", "proof"])
     found = found.dropDuplicates(["key", "own", "id", "proof"]).join(firsts, ["id", "proof"])
     found = materialize(spark, found, "similar-lines")
