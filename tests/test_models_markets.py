@@ -1,5 +1,8 @@
 """Upserted bars, cross-symbol jobs and learned jobs."""
 
+import os
+import shutil
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -24,6 +27,27 @@ def test_rerunning_a_batch_changes_nothing(spark, sf_small, tmp_path):
     assert before == after
 
 
+def test_rerunning_a_batch_completes_an_hour_that_missed_it(spark, tmp_path):
+    """A batch touches two hours; only one of them was swapped in before the job died."""
+    def trades(*rows):
+        return spark.createDataFrame(
+            [(seq, "AAAUSDQ", seq, Decimal("2"), Decimal("1"), ts, True) for seq, ts in rows],
+            "seq long, symbol string, agg_trade_id long, price decimal(18,8), quantity decimal(18,8), "
+            "trade_ts_ms long, buyer_is_maker boolean")
+    first, second = trades((1, 5_000), (2, 3_600_000)), trades((3, 6_000), (4, 3_601_000))
+    early, whole, torn = (str(tmp_path / name) for name in ("early", "whole", "torn"))
+    for table, batches in ((early, [first]), (whole, [first, second])):
+        for number, batch in enumerate(batches):
+            assert U.merge_batch(spark, table, batch, number)
+    shutil.copytree(os.path.join(early, "hour_ms=0"), os.path.join(torn, "hour_ms=0"))
+    shutil.copytree(os.path.join(whole, "hour_ms=3600000"), os.path.join(torn, "hour_ms=3600000"))
+    assert U.merge_batch(spark, torn, second, 1)
+    expected = sorted(map(tuple, U.read_bars(spark, whole).collect()))
+    assert sorted(map(tuple, U.read_bars(spark, torn).collect())) == expected
+    assert [row[3] for row in expected] == [2, 2]
+    assert U.merge_batch(spark, torn, second, 1) is False
+
+
 CORRELATION_SQL = """
 WITH t AS (SELECT * FROM trade_log WHERE symbol IS NOT NULL AND price IS NOT NULL AND quantity IS NOT NULL),
 c AS (SELECT symbol, (epoch_us(arrival_ts) // 1000) // 60000 * 60000 AS m, arg_max(price, seq) AS close

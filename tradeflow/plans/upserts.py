@@ -1,22 +1,22 @@
 """A stored table of trade-time 5 s bars kept current by merging hourly arrival batches.
 
 The table stores the mergeable partial bar of each (symbol, bucket) with the
-order keys of its first and last trade, partitioned by the UTC day of the
+order keys of its first and last trade, partitioned by the UTC hour of the
 bucket.  Merging a batch:
 
 1. builds the batch's partial bars (one aggregation of that hour's trades);
-2. reads only the stored partitions of the days the batch touches (a
-   partition filter on the day column; the touched days of a batch are a
-   handful of values), unions them with the batch and merges by key, which
-   is exact because the partials carry their order keys;
-3. overwrites just those day partitions (dynamic partition overwrite: the new
-   files are staged and swapped in when the job commits, so the old files
-   stay readable for the whole job and a failed job leaves them in place),
-   stamping them with the batch id.
-
-Batches run in order; a batch whose id is not above the greatest applied id
-is skipped, so re-running a processed batch leaves the table unchanged.
-Late trades land in the bucket of their trade time and revise that bar.
+2. reads only the folders of the stored hours that the batch touches, unions
+   them with the batch and merges by key, which is exact because the partials
+   carry their order keys;
+3. overwrites just those hours (dynamic partition overwrite: the new files are
+   staged and swapped in when the job commits, so the old files stay readable
+   for the whole job), stamping them with the batch id.
+
+Batches run in order.  Each stored hour knows the last batch merged into it, and
+a batch skips the hours that already have it.  So re-running a processed batch
+leaves the table unchanged, and one that died while its hours were swapped in
+is completed by running it again.  Late trades land in the bucket of their
+trade time and revise that bar.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow import session
-from tradeflow.functions.time import DAY_MS, HOUR_MS, epoch_ms, floor_to
+from tradeflow.functions.time import HOUR_MS, epoch_ms, floor_to
 from tradeflow.operators import bars as B
 from tradeflow.sources.tables import trade_log
 
@@ -39,51 +39,46 @@ def batch_partials(trades: DataFrame, window_ms: int = 5000) -> DataFrame:
     return B.partial_bars(bucketed)
 
 
-def applied_through(spark: SparkSession, table_path: str) -> int | None:
-    """Greatest batch id merged into the table, or None for a new table."""
+def applied_batches(spark: SparkSession, table_path: str) -> dict[int, int]:
+    """The last batch merged into each stored hour; empty for a new table."""
     stored = session.read_if_written(spark, table_path)
     if stored is None:
-        return None
-    return stored.agg(F.max("applied_batch")).collect()[0][0]
+        return {}
+    return dict(map(tuple, stored.groupBy("hour_ms").agg(F.max("applied_batch")).collect()))
 
 
-def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame, batch_id: int,
-                applied: int | None = None, check: bool = True) -> bool:
-    """Merge one batch of trade-log rows into the stored bar table; False if skipped.
-
-    ``applied`` (with ``check=False``) lets a caller that already knows the
-    greatest applied batch skip reading it from the table again.
-    """
-    partials = with_day(batch_partials(batch))
-    days = [r[0] for r in partials.select("day_ms").distinct().collect()]
-    return merge_partials(spark, table_path, partials, days, batch_id, applied, check)
+def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame, batch_id: int) -> bool:
+    """Merge one batch of trade-log rows into the stored bar table; False if all of it was there."""
+    partials = with_hour(batch_partials(batch))
+    hours = [r[0] for r in partials.select("hour_ms").distinct().collect()]
+    return bool(merge_partials(spark, table_path, partials, hours, batch_id, applied_batches(spark, table_path)))
 
 
-def with_day(partials: DataFrame) -> DataFrame:
-    return partials.withColumn("day_ms", floor_to("bucket_start_ms", DAY_MS))
+def with_hour(partials: DataFrame) -> DataFrame:
+    return partials.withColumn("hour_ms", floor_to("bucket_start_ms", HOUR_MS))
 
 
-def merge_partials(spark: SparkSession, table_path: str, partials: DataFrame, days: list[int],
-                   batch_id: int, applied: int | None = None, check: bool = True) -> bool:
-    """Merge one batch's partial bars (with their ``day_ms``) into the stored table.
+def merge_partials(spark: SparkSession, table_path: str, partials: DataFrame, hours: list[int],
+                   batch_id: int, applied: dict[int, int]) -> list[int]:
+    """Merge one batch's partial bars (with their ``hour_ms``) into the stored table.
 
-    ``days`` are the day partitions the batch touches; only those are read and
-    rewritten.  False if the batch was already applied.
+    ``hours`` are those the batch touches and ``applied`` the last batch of each stored
+    hour.  Returns the hours that were rewritten: those that lacked the batch.
     """
-    if check:
-        applied = applied_through(spark, table_path)
-    if applied is not None and batch_id <= applied:
-        return False
-    partials = partials.select(*STATE_COLUMNS, "day_ms")
-    stored = session.read_if_written(spark, table_path) if applied is not None else None
-    if stored is not None and days:
-        existing = stored.where(F.col("day_ms").isin(days)).select(*STATE_COLUMNS, "day_ms")
-        partials = partials.unionByName(existing)
-    merged = (B.merge_partial_bars(partials, keys=("symbol", "bucket_start_ms", "day_ms"))
+    due = [hour for hour in hours if hour not in applied or applied[hour] < batch_id]
+    if not due:
+        return due
+    columns = [*STATE_COLUMNS, "hour_ms"]
+    partials = partials.where(F.col("hour_ms").isin(due)).select(*columns)
+    stored = [f"{table_path}/hour_ms={hour}" for hour in due if hour in applied]
+    if stored:
+        existing = spark.read.schema(partials.schema).option("basePath", table_path).parquet(*stored)
+        partials = partials.unionByName(existing.select(*columns))
+    merged = (B.merge_partial_bars(partials, keys=("symbol", "bucket_start_ms", "hour_ms"))
               .withColumn("applied_batch", F.lit(batch_id).cast("bigint")))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day_ms").parquet(table_path))
-    return True
+     .partitionBy("hour_ms").parquet(table_path))
+    return due
 
 
 def read_bars(spark: SparkSession, table_path: str) -> DataFrame:
@@ -105,16 +100,15 @@ def upsert_bars(spark: SparkSession, base_dir: str, table_path: str | None = Non
     trades = trade_log(spark, base_dir).withColumn("_hour", floor_to(epoch_ms("arrival_ts"), HOUR_MS))
     timed = B.countable_trades(trades).where(F.col("trade_ts_ms") != 0)
     bucketed = B.with_bucket(timed, 5000, clock="trade_ts_ms", clock_is_ms=True)
-    with_day(B.partial_bars(bucketed, keys=("_hour", "symbol", "bucket_start_ms"))) \
+    with_hour(B.partial_bars(bucketed, keys=("_hour", "symbol", "bucket_start_ms"))) \
         .write.partitionBy("_hour").parquet(f"{run}/hourly_partials")
     hourly = spark.read.parquet(f"{run}/hourly_partials")
-    touched = {r["_hour"]: sorted(r["days"]) for r in
-               hourly.groupBy("_hour").agg(F.collect_set("day_ms").alias("days")).collect()}
-    applied = applied_through(spark, table_path)
+    touched = {r["_hour"]: sorted(r["hours"]) for r in
+               hourly.groupBy("_hour").agg(F.collect_set("hour_ms").alias("hours")).collect()}
+    applied = applied_batches(spark, table_path)
     for hour in sorted(touched):
         batch = hourly.where(F.col("_hour") == hour).drop("_hour")
-        if merge_partials(spark, table_path, batch, touched[hour], hour, applied=applied, check=False):
-            applied = hour
+        applied |= dict.fromkeys(merge_partials(spark, table_path, batch, touched[hour], hour, applied), hour)
     return read_bars(spark, table_path)
 
 
