@@ -152,6 +152,26 @@ def test_enriched_topic_sink_publishes_each_bar_once(spark, sf_small):
     assert_same_frames(decoded.select(*cols), expected.select(*cols))
 
 
+def test_bar_publisher_restarts_without_repeating_a_bar(spark, sf_small, tmp_path):
+    from tradeflow.operators import bars as B
+    from tradeflow.sources.tables import stream_table
+    landing, target = str(tmp_path / "landing"), str(tmp_path / "out")
+    files = _split_table(sf_small, "trade_log", str(tmp_path / "all"), 4, "arrival_ts")
+    os.makedirs(landing)
+    window = F.decode(F.col("headers")[0]["value"], "UTF-8").cast("long")
+    counts = []
+    for new in (files[:2], files[2:], []):
+        for path in new:
+            os.link(path, os.path.join(landing, os.path.basename(path)))
+        stored = spark.read.parquet(landing)
+        sent = enrich.publish_trade_bars(spark, stream_table(spark, landing, "trade_log"), stored, target)
+        got = sorted(map(tuple, sent.select(F.decode("key", "UTF-8"), window).collect()))
+        bars = B.trade_bars(stored).select("symbol", "bucket_start_ms")
+        assert got == sorted(map(tuple, bars.collect()))
+        counts.append(len(got))
+    assert 0 < counts[0] < counts[1] == counts[2]
+
+
 def test_wall_clock_fold_is_chunk_independent():
     from decimal import Decimal
     import pandas as pd

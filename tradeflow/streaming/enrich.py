@@ -15,6 +15,7 @@ batch and publishes them, which ends the replay.
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -161,12 +162,21 @@ def stream_trade_bars(trades: DataFrame, watermark_delay: str) -> DataFrame:
     return B.finish_bars(windowed.withColumn("bucket_start_ms", F.unix_millis(F.col("window.start"))))
 
 
-def start_bar_publisher(trades: DataFrame, *, checkpoint: str, output_path: str | None = None,
+PUBLISHED_SCHEMA = "key binary, value binary, topic string, headers array<struct<key: string, value: binary>>"
+BAR_ID = ["key", "headers"]
+"""Columns that name a published bar: its symbol and, in the header, its window."""
+
+
+def start_bar_publisher(trades: DataFrame, *, checkpoint: str, published: DataFrame, output_path: str | None = None,
                         servers: str | None = None, topic: str = R.ENRICHED_TOPIC,
                         watermark_delay: str = "10 minutes",
                         available_now: bool = True) -> StreamingQuery:
-    """Publish each closed 5 s bar of a trade stream once (append mode, checkpointed)."""
+    """Publish each closed 5 s bar of a trade stream once (append mode, checkpointed).
+
+    Bars that ``published`` names were sent outside the stream and are left out.
+    """
     out = bar_records_with_bucket(stream_trade_bars(trades, watermark_delay), topic)
+    out = out.join(published.select(*BAR_ID), BAR_ID, "left_anti").select("key", "value", "topic", "headers")
     writer = out.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     if servers:
         writer = writer.format("kafka").options(**TP.kafka_sink_options(servers, topic))
@@ -175,24 +185,41 @@ def start_bar_publisher(trades: DataFrame, *, checkpoint: str, output_path: str
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def publish_trade_bars(spark: SparkSession, arriving: DataFrame, stored: DataFrame, target: str,
+                       topic: str = R.ENRICHED_TOPIC, watermark_delay: str = "10 minutes") -> DataFrame:
+    """Publish the 5 s bars of all trades that have arrived; return every record in ``target`` so far.
+
+    ``arriving`` and ``stored`` are the same trades as a stream and as a table.  The stream
+    publishes the windows that its watermark closes; those still open at the end are computed from the
+    table and go to ``target``/closing.  A later run with the same ``target`` continues from the
+    checkpoint and leaves those out, so each bar is published once.  Trades of a later run that belong to
+    a window already published don't change its record.
+    """
+    closing = f"{target}/closing"
+    spark.createDataFrame([], PUBLISHED_SCHEMA).write.mode("append").parquet(closing)
+    published = spark.read.schema(PUBLISHED_SCHEMA).parquet(closing)
+    run_available(start_bar_publisher(arriving, checkpoint=f"{target}/checkpoint", published=published,
+                                      output_path=f"{target}/bars", topic=topic, watermark_delay=watermark_delay))
+    streamed = spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{target}/bars")
+    # The stream closes windows in order of time: all after the last one it sent are open.
+    last = streamed.agg(F.max(F.decode(F.col("headers")[0]["value"], "UTF-8").cast("bigint"))).collect()[0][0]
+    if last is not None:
+        stored = stored.where(F.col("arrival_ts") >= F.lit(
+            dt.datetime.fromtimestamp((last + WINDOW_MS) / 1000, dt.timezone.utc)))
+    left = bar_records_with_bucket(B.trade_bars(stored, WINDOW_MS), topic).join(published, BAR_ID, "left_anti")
+    left.select("key", "value", "topic", "headers").write.mode("append").parquet(closing)
+    return streamed.unionByName(spark.read.schema(PUBLISHED_SCHEMA).parquet(closing))
+
+
 def enriched_topic_sink(spark: SparkSession, base_dir: str, topic: str = R.ENRICHED_TOPIC,
-                        watermark_delay: str = "10 minutes") -> DataFrame:
-    """Publish the 5 s bars of the stored trade log as a checkpointed append stream,
-    end the replay by publishing the still-open windows, and return the records
-    read back (key, value, topic).  A restart from the checkpoint publishes each
-    bar once."""
-    target = session.run_dir(spark, "enriched_topic_sink")
-    trades = stream_stored_table(spark, base_dir, "trade_log")
-    query = start_bar_publisher(trades, checkpoint=f"{target}/checkpoint", output_path=f"{target}/bars",
-                                topic=topic, watermark_delay=watermark_delay)
-    result = run_available(query)
-    stored = read_table(spark, base_dir, "trade_log")
-    bucketed = B.with_bucket(B.countable_trades(stored), WINDOW_MS)
-    if result.watermark_ms is not None:
-        bucketed = bucketed.where(F.col("bucket_start_ms") + WINDOW_MS > F.lit(result.watermark_ms))
-    bar_records_with_bucket(B.finish_bars(B.partial_bars(bucketed)), topic) \
-        .write.parquet(f"{target}/bars_final")
-    records = spark.read.parquet(f"{target}/bars").unionByName(spark.read.parquet(f"{target}/bars_final"))
+                        watermark_delay: str = "10 minutes", target: str | None = None) -> DataFrame:
+    """Publish the 5 s bars of the stored trade log and return the records read back (key, value, topic).
+
+    With the ``target`` folder of an earlier run, only bars that it has not published are added.
+    """
+    records = publish_trade_bars(spark, stream_stored_table(spark, base_dir, "trade_log"),
+                                 read_table(spark, base_dir, "trade_log"),
+                                 target or session.run_dir(spark, "enriched_topic_sink"), topic, watermark_delay)
     return records.select("key", "value", "topic")
 
 
