@@ -31,6 +31,7 @@ CASES = [
     ("trade_id_gaps", A.trade_id_gaps, A.TRADE_ID_GAPS_SQL),
     ("effective_spread", A.effective_spread, A.EFFECTIVE_SPREAD_SQL),
     ("vwap_bands", A.vwap_bands, A.VWAP_BANDS_SQL),
+    ("bar_gap_report", BA.bar_gap_report, BA.BAR_GAP_REPORT_SQL),
     ("direction_streaks", BA.direction_streaks, BA.DIRECTION_STREAKS_SQL),
     ("momentum_pattern_events", BA.momentum_pattern_events, BA.MOMENTUM_PATTERN_EVENTS_SQL),
     ("realized_volatility", BA.realized_volatility, BA.REALIZED_VOLATILITY_SQL),

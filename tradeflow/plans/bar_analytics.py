@@ -14,11 +14,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradeflow.functions.time import DAY_MS, HOUR_MS, floor_to, ms_to_timestamp
+from tradeflow.functions.time import DAY_MS, HOUR_MS, epoch_ms, floor_to, ms_to_timestamp
 from tradeflow.operators import bars as B
 from tradeflow.operators import sequences as S
 from tradeflow.plans.bars import BAR_WINDOW_MS, ENRICHED_BARS_SQL
-from tradeflow.sources.tables import trade_log
+from tradeflow.sources.tables import feed_frames, trade_log
 
 
 def _bars(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -201,3 +201,52 @@ SELECT symbol, bucket_start_ms, quantity, mean_prev, std_prev,
                 false) AS anomaly
 FROM s WHERE i > 20
 """
+
+
+def bar_gap_report(spark: SparkSession, base_dir: str, live_seconds: int = 30) -> DataFrame:
+    """Runs of windows without a bar while the symbol's feed was live, to tell quiet markets from lost bars.
+
+    A window is live if a frame of the symbol was received in it, damaged or not, or if it lies between
+    two such windows that start at most ``live_seconds`` apart.  ``dropped`` counts the missing windows that
+    received frames, ``quiet`` the others.
+    """
+    bucket, step = F.col("bucket_start_ms"), F.lit(BAR_WINDOW_MS).cast("bigint")
+    received = feed_frames(spark, base_dir).select(
+        F.upper(F.substring_index("stream", "@", 1)).alias("symbol"),
+        floor_to(epoch_ms("received_at"), BAR_WINDOW_MS).alias("bucket_start_ms")).distinct()
+    paired = S.with_previous(received, ["symbol"], "bucket_start_ms", [], _day_chunk())
+    previous = F.col("prev_bucket_start_ms")
+    begin = F.when(bucket - previous <= live_seconds * 1000, previous + step).otherwise(bucket)
+    live = paired.select("symbol", bucket.alias("received_ms"),
+                         F.explode(F.sequence(begin, bucket, step)).alias("bucket_start_ms"))
+    bars = B.with_bucket(B.countable_trades(trade_log(spark, base_dir)), BAR_WINDOW_MS)
+    missing = live.join(bars.select("symbol", "bucket_start_ms").distinct(), ["symbol", "bucket_start_ms"], "left_anti")
+    indexed = S.row_index(missing, ["symbol"], "bucket_start_ms", _day_chunk(), "_index")
+    dropped = F.count_if(bucket == F.col("received_ms"))
+    return (indexed.groupBy("symbol", (bucket - F.col("_index") * step).alias("_run"))
+            .agg(F.min(bucket).alias("gap_start_ms"), (F.max(bucket) + step).alias("gap_end_ms"),
+                 F.count("*").alias("windows"), dropped.alias("dropped"))
+            .select("symbol", "gap_start_ms", "gap_end_ms", "windows", "dropped",
+                    (F.col("windows") - F.col("dropped")).alias("quiet")))
+
+
+BAR_GAP_REPORT_SQL = """
+WITH received AS (
+    SELECT DISTINCT upper(split_part(stream, '@', 1)) AS symbol,
+           epoch_us(received_at) // 5000000 * 5000 AS frame_ms
+    FROM feed_frames),
+paired AS (SELECT *, lag(frame_ms) OVER (PARTITION BY symbol ORDER BY frame_ms) AS previous_ms FROM received),
+live AS (
+    SELECT symbol, frame_ms, unnest(range(
+        CASE WHEN frame_ms - previous_ms <= 30000 THEN previous_ms + 5000 ELSE frame_ms END, frame_ms + 1, 5000)) AS w
+    FROM paired),
+bars AS (
+    SELECT DISTINCT symbol, epoch_us(arrival_ts) // 5000000 * 5000 AS w
+    FROM trade_log WHERE symbol IS NOT NULL AND price IS NOT NULL AND quantity IS NOT NULL),
+missing AS (
+    SELECT *, w - 5000 * row_number() OVER (PARTITION BY symbol ORDER BY w) AS run
+    FROM live ANTI JOIN bars USING (symbol, w))
+SELECT symbol, min(w) AS gap_start_ms, max(w) + 5000 AS gap_end_ms, count(*) AS windows,
+       count(*) FILTER (w = frame_ms) AS dropped, count(*) FILTER (w <> frame_ms) AS quiet
+FROM missing GROUP BY symbol, run
+"""
