@@ -10,7 +10,8 @@ from collections import Counter
 
 import duckdb
 
-TABLE_NAMES = ("trade_log", "feed_frames", "raw_records", "bar_records", "partial_bars")
+TABLE_NAMES = ("trade_log", "feed_frames", "raw_records", "mirror_records", "bar_records",
+               "partial_bars")
 
 
 def data_root() -> str:

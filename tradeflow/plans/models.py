@@ -7,10 +7,11 @@ per feature combination or per symbol).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeflow import session
+from tradeflow.functions.time import HOUR_MS, floor_to
 from tradeflow.operators import bars as B
 from tradeflow.operators import records as R
 from tradeflow.operators import sequences as S
@@ -148,3 +149,52 @@ def bar_anomaly_model(spark: SparkSession, base_dir: str, threshold: float = 4.0
     score = F.greatest(*[F.col(f"{f}_z") for f in FEATURES], "side_z")
     return scored.withColumn("score", score).withColumn(
         "anomaly", F.coalesce(F.col("score") >= threshold, F.lit(False)))
+
+
+HOUR_FEATURES = ["last", "recent", "usual", "market"]
+
+
+def hourly_history(counts: DataFrame) -> DataFrame:
+    """Features of each (symbol, hour) from earlier hours alone: the count of the hour before, the mean
+    of the last six hours, the mean of all, and the symbol's usual share of the last hour's market."""
+    earlier = Window.partitionBy("symbol").orderBy("hour_start_ms")
+    so_far = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    total = F.sum("trades").over(Window.partitionBy("hour_start_ms"))
+    known = counts.withColumn("_all", total).select(
+        "symbol", "hour_start_ms", "trades",
+        F.lag("trades").over(earlier).cast("double").alias("last"),
+        F.avg("trades").over(earlier.rowsBetween(-6, -1)).alias("recent"),
+        F.avg("trades").over(so_far).alias("usual"),
+        (F.sum("trades").over(so_far) / F.sum("_all").over(so_far) * F.lag("_all").over(earlier)).alias("market"))
+    return known.fillna(0.0, HOUR_FEATURES)
+
+
+def trade_rate_forecast(spark: SparkSession, base_dir: str, test_hours: int = 12) -> DataFrame:
+    """Forecast each symbol's number of trades in each of the last ``test_hours`` hours from the hours
+    before it, to plan capacity for the streaming jobs.
+
+    A linear regression (Spark ML) over ``hourly_history``, fitted on the hours before the test hours.
+    Trades are counted per symbol and hour first; all later steps work on that small table.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    trades = trade_log(spark, base_dir).where(F.col("symbol").isNotNull() & (F.col("trade_ts_ms") != 0))
+    counted = session.materialize(spark, trades.groupBy(
+        "symbol", floor_to("trade_ts_ms", HOUR_MS).alias("hour_start_ms")).agg(
+        F.count(F.lit(1)).alias("trades")), "trades_per_hour")
+    first, last = counted.agg(F.min("hour_start_ms"), F.max("hour_start_ms")).first()
+    if first is None:
+        return counted.withColumn("forecast", F.lit(0.0))
+    hours = F.sequence(F.lit(first), F.lit(last), F.lit(HOUR_MS).cast("bigint"))
+    every = counted.select("symbol").distinct().select("symbol", F.explode(hours).alias("hour_start_ms"))
+    counts = every.join(counted, ["symbol", "hour_start_ms"], "left").fillna(0, ["trades"])
+    is_test = F.col("hour_start_ms") > last - test_hours * HOUR_MS
+    vectors = VectorAssembler(inputCols=HOUR_FEATURES, outputCol="features").transform(
+        session.materialize(spark, hourly_history(counts), "trades_per_hour_features"))
+    past, ahead = vectors.where(~is_test), vectors.where(is_test)
+    if past.isEmpty():  # nothing to learn from: the mean so far is the forecast
+        return ahead.select("symbol", "hour_start_ms", "trades", F.col("usual").alias("forecast"))
+    model = LinearRegression(labelCol="trades", regParam=0.1).fit(past)
+    return model.transform(ahead).select("symbol", "hour_start_ms", "trades",
+                                         F.greatest("prediction", F.lit(0.0)).alias("forecast"))

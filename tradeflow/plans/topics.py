@@ -198,6 +198,32 @@ def compacted_topic_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     return B.finish_bars(B.partial_bars(trades, order="agg_trade_id"))
 
 
+def corrected_records(records: DataFrame) -> DataFrame:
+    """Each key once: the value of its newest record at the time of its first one."""
+    return records.groupBy("key").agg(
+        F.max_by("value", "offset").alias("value"), F.min_by("timestamp", "offset").alias("timestamp"),
+        F.max("offset").alias("offset"))
+
+
+def bar_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Published 5 s bars that redelivered or corrected trades made wrong, each with the right bar.
+
+    The published bar counts every record, the revised one each key once.  A bar that only
+    redeliveries had filled is withdrawn: its revised columns are null.
+    """
+    records = raw_records(spark, base_dir)
+
+    def bars(source: DataFrame, name: str) -> DataFrame:
+        built = B.finish_bars(B.partial_bars(topic_trades(source).withColumn("_order", _record_order()),
+                                             order="_order"))
+        return built.select(*B.BAR_KEYS, F.struct(*BAR_FIELDS).alias(name))
+
+    both = bars(records, "published").join(bars(corrected_records(records), "revised"), list(B.BAR_KEYS), "full")
+    return both.where(~F.col("published").eqNullSafe(F.col("revised"))).select(
+        *B.BAR_KEYS, *[F.col(f"revised.{c}").alias(c) for c in BAR_FIELDS],
+        F.col("published.quantity").alias("published_quantity"), F.col("published.vwap").alias("published_vwap"))
+
+
 def publish_lag_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Producer lag (record time - trade time) per raw-topic partition and UTC hour,
     with exact nearest-rank p50 and p99 (the value at position ceil(p * n)).
@@ -367,3 +393,26 @@ SELECT partition, hour_start, count(*) AS records, min(lag_ms) AS min_ms,
        max(lag_ms) AS max_ms, avg(lag_ms) AS mean_ms
 FROM r GROUP BY partition, hour_start
 """
+
+
+def _record_bars_sql(records: str) -> str:
+    return bar_sql(f"(epoch_us(\"timestamp\") // 1000) // {BAR_WINDOW_MS} * {BAR_WINDOW_MS}",
+                   where="AND coalesce(len(unknown_keys), 0) = 0",
+                   source="(" + RAW_DECODED_SQL.replace("FROM raw_records", f"FROM {records}") + ")",
+                   order='CAST(agg_trade_id AS HUGEINT) * 10000000000000000000 + "offset"')
+
+
+# DuckDB statement of bar_restatements.
+BAR_RESTATEMENTS_SQL = f"""
+WITH once AS (SELECT key, arg_max(value, "offset") AS value, any_value(topic) AS topic,
+                     any_value(partition) AS partition, arg_min("timestamp", "offset") AS "timestamp",
+                     max("offset") AS "offset" FROM raw_records GROUP BY key),
+p AS ({_record_bars_sql("raw_records")}), r AS ({_record_bars_sql("once")})
+SELECT coalesce(r.symbol, p.symbol) AS symbol, coalesce(r.bucket_start_ms, p.bucket_start_ms) AS bucket_start_ms,
+       r.price, r.quantity, r.vwap, r.total_price, r.direction, r.window_start, r.window_end,
+       p.quantity AS published_quantity, p.vwap AS published_vwap
+FROM p FULL JOIN r ON p.symbol = r.symbol AND p.bucket_start_ms = r.bucket_start_ms
+WHERE p.symbol IS NULL OR r.symbol IS NULL
+   OR (p.price, p.quantity, p.vwap, p.total_price, p.direction, p.window_start, p.window_end)
+      IS DISTINCT FROM (r.price, r.quantity, r.vwap, r.total_price, r.direction, r.window_start, r.window_end)
+"""

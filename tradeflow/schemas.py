@@ -60,6 +60,7 @@ TABLES = {
     "trade_log": TRADE_LOG,
     "feed_frames": FEED_FRAMES,
     "raw_records": TOPIC_RECORDS,
+    "mirror_records": TOPIC_RECORDS,
     "bar_records": TOPIC_RECORDS,
     "partial_bars": PARTIAL_BARS,
 }

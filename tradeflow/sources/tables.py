@@ -55,6 +55,10 @@ def raw_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "raw_records")
 
 
+def mirror_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "mirror_records")
+
+
 def bar_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "bar_records")
 
