@@ -1,10 +1,13 @@
 """Streaming jobs: stream equals batch, restarts neither lose nor repeat, bars flush when idle."""
 
+import datetime as dt
+import json
 import os
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from tradeflow import schemas
 from tradeflow.plans import consumers as PC
 from tradeflow.plans import frames as PF
 from tradeflow.plans import topics as PT
@@ -132,12 +135,58 @@ def test_event_time_bars_close_and_count_drops(spark, tmp_path):
     assert result.rows_dropped_by_watermark == 1
 
 
-def test_wall_clock_bars_flush_when_idle(spark, sf_small):
-    bars = wallclock.processing_time_bars(spark, sf_small, idle_seconds=6.0)
+def test_wall_clock_bars_flush_when_idle(spark, sf_small, tmp_path):
+    target = str(tmp_path / "out")
+    bars = wallclock.processing_time_bars(spark, sf_small, target)
     decoded = PT.topic_trades(PT.raw_records(spark, sf_small))
     expected = decoded.groupBy("symbol").agg(F.sum("quantity").alias("q"))
     got = bars.groupBy("symbol").agg(F.sum("quantity").alias("q"))
     assert_same_frames(got, expected)
+    assert bars.groupBy("symbol", "bucket_start_ms").count().where("count > 1").isEmpty()
+    sent = spark.read.parquet(f"{target}/bars").select(F.decode("key", "UTF-8").alias("symbol"), "value").first()
+    assert sorted(json.loads(bytes(sent.value))) == sorted(schemas.BAR_VALUE_FIELDS)
+    assert json.loads(bytes(sent.value))["symbol"] == sent.symbol
+    unusable = PT.trade_decode(spark, sf_small).where(~enrich.usable()).count()
+    assert spark.read.parquet(f"{target}/quarantine").count() == unusable > 0
+    # A restart without new input publishes nothing more.
+    assert_same_frames(wallclock.processing_time_bars(spark, sf_small, target), bars)
+
+
+def test_wall_clock_restart_takes_in_only_new_records(spark, sf_small, tmp_path):
+    from tradeflow.sources.tables import stream_table
+    landing, target = str(tmp_path / "landing"), str(tmp_path / "out")
+    os.makedirs(landing)
+    for path in _split_table(sf_small, "raw_records", str(tmp_path / "all"), 2, "timestamp"):
+        os.link(path, os.path.join(landing, os.path.basename(path)))
+        wallclock.run_to_end(stream_table(spark, landing, "raw_records"), target)
+    got = enrich.read_bars(spark, f"{target}/bars").groupBy("symbol").agg(F.sum("total_price").alias("tp"))
+    expected = PT.topic_trades(PT.raw_records(spark, sf_small)).groupBy("symbol").agg(
+        F.sum(F.col("price") * F.col("quantity")).alias("tp"))
+    assert_same_frames(got, expected)
+
+
+def test_fail_fast_ingest_matches_sql_and_restarts(spark, odd_dir, tmp_path):
+    for _ in range(2):
+        report = ingest.ingest_fail_fast(spark, odd_dir, str(tmp_path / "out"))
+        assert_same_rows(report, odd_dir, ingest.INGEST_FAIL_FAST_SQL)
+        assert spark.read.parquet(str(tmp_path / "out" / "records")).count() == \
+            report.agg(F.sum("published")).first()[0]
+
+
+def test_failed_feed_stays_ended_in_later_batches(spark, tmp_path):
+    # Made-up frames: feed "a" breaks at frame 2; frames of both feeds land again later.
+    good = '{"s":"TESTUSDQ","a":%d,"p":"1.5","q":"2","T":1000,"m":true}'
+    for run, rows in enumerate([[(1, "a", good % 1), (2, "a", "{"), (3, "a", good % 3), (4, "b", good % 4)],
+                                [(5, "a", good % 5), (6, "b", good % 6), (4, "b", good % 4)]]):
+        spark.createDataFrame([(seq, feed, dt.datetime(2026, 3, 2, 10, run), frame) for seq, feed, frame in rows],
+                              schemas.FEED_FRAMES).coalesce(1).write.mode("append").parquet(str(tmp_path / "landing"))
+        from tradeflow.sources.tables import stream_table
+        ingest.run_available(ingest.start_ingest(
+            stream_table(spark, str(tmp_path / "landing"), "feed_frames"), checkpoint=str(tmp_path / "cp"),
+            quarantine_path=str(tmp_path / "quarantine"), records_path=str(tmp_path / "records"),
+            end_failed_feeds=True))
+    report = sorted(map(tuple, ingest.feed_report(spark, str(tmp_path)).collect()))
+    assert report == [("a", 2, "malformed", 1), ("b", None, None, 2)]
 
 
 def test_enriched_topic_sink_publishes_each_bar_once(spark, sf_small):
@@ -172,20 +221,26 @@ def test_bar_publisher_restarts_without_repeating_a_bar(spark, sf_small, tmp_pat
     assert 0 < counts[0] < counts[1] == counts[2]
 
 
-def test_wall_clock_fold_is_chunk_independent():
+def test_wall_clock_bars_merge_in_order_of_arrival(spark):
     from decimal import Decimal
-    import pandas as pd
-    # Made-up rows of one symbol in one micro-batch, out of id order, one unset time.
-    rows = pd.DataFrame({
-        "agg_trade_id": [5, 3, 9, 7], "offset": [1, 2, 3, 4],
-        "price": [Decimal("10"), Decimal("11"), Decimal("12"), Decimal("13")],
-        "quantity": [Decimal("1"), Decimal("2"), Decimal("-1"), Decimal("0.5")],
-        "trade_ts_ms": [500, 0, 900, 700], "buyer_is_maker": [True, False, True, False]})
-    whole = wallclock._fold(None, 0, [rows])
-    split = wallclock._fold(None, 0, [rows.iloc[[2, 0]], rows.iloc[[3]], rows.iloc[[1]]])
-    assert whole == split
-    bar = wallclock._finish("X", whole)
+    from tradeflow.operators import bars as B
+    # Made-up records of one symbol, out of id order, one with an unset time.
+    rows = [(5, 1, "10", "1", 500, True), (3, 2, "11", "2", 0, False), (9, 3, "12", "-1", 900, True),
+            (7, 4, "13", "0.5", 700, False)]
+
+    def partials(part, batch_id):
+        decoded = spark.createDataFrame(
+            [("X", i, o, Decimal(p), Decimal(q), t, m, []) for i, o, p, q, t, m in part],
+            "symbol string, agg_trade_id long, offset long, price decimal(18,8), quantity decimal(18,8), "
+            "trade_ts_ms long, buyer_is_maker boolean, unknown_keys array<string>")
+        return wallclock.batch_partials(decoded, 0, batch_id)
+
+    bar = B.finish_bars(partials(rows, 0)).first()
     # Last by id is 9 (price 12, time 900); first set time by id is id 5 (500).
     assert (bar["price"], bar["window_start"], bar["window_end"]) == (Decimal("12"), 500, 900)
     assert bar["quantity"] == Decimal("2.5") and bar["total_price"] == Decimal("26.5")
     assert bar["direction"] == "SELL"
+    # Over two batches, the later batch arrives last; the first has no set time.
+    both = partials(rows[1:2], 1).unionByName(partials(rows[:1] + rows[3:], 2))
+    bar = B.finish_bars(B.merge_partial_bars(both)).first()
+    assert (bar["price"], bar["window_start"], bar["window_end"]) == (Decimal("13"), 500, 700)

@@ -45,6 +45,13 @@ def usable() -> F.Column:
             & (F.coalesce(F.size("unknown_keys"), F.lit(0)) == 0))
 
 
+def rejected_records(decoded: DataFrame) -> DataFrame:
+    """Decoded records that no bar can count, with the reason."""
+    return decoded.where(~usable()).select(
+        "partition", "offset", "timestamp", F.col("value").cast("string").alias("value"),
+        F.coalesce("reject_reason", F.lit("incomplete")).alias("reject_reason"))
+
+
 def bar_records_with_bucket(bars: DataFrame, topic: str) -> DataFrame:
     """Bars as enriched-topic records; the window start travels as a record header."""
     return bars.select(
@@ -81,11 +88,7 @@ def start_enrich(records: DataFrame, *, checkpoint: str, quarantine_path: str,
     writer = writer.trigger(availableNow=True) if available_now else writer
     bars_query = writer.start()
 
-    decoded = R.decode_trades(records)
-    rejected = decoded.where(~usable()).select(
-        "partition", "offset", "timestamp", F.col("value").cast("string").alias("value"),
-        F.coalesce("reject_reason", F.lit("incomplete")).alias("reject_reason"))
-    qwriter = (rejected.writeStream.format("parquet").option("path", quarantine_path)
+    qwriter = (rejected_records(R.decode_trades(records)).writeStream.format("parquet").option("path", quarantine_path)
                .option("checkpointLocation", f"{checkpoint}/quarantine"))
     qwriter = qwriter.trigger(availableNow=True) if available_now else qwriter
     return bars_query, qwriter.start()

@@ -30,6 +30,17 @@ from tradeflow.streaming.runner import StreamReport, run_available
 __all__ = ["start_ingest", "read_published", "run_ingest", "ingest_stream", "run_available"]
 
 
+LEDGER_SCHEMA = "frame_seq long, stream string, published boolean, day date, batch_id long"
+QUARANTINE_SCHEMA = "frame_seq long, stream string, received_at timestamp, frame string, reject_reason string, " \
+                    "batch_id long"
+
+
+def feed_ends(quarantined: DataFrame) -> DataFrame:
+    """Per feed the first frame that could not be used, with its reason."""
+    return quarantined.groupBy("stream").agg(F.min("frame_seq").alias("failed_seq"),
+                                             F.min_by("reject_reason", "frame_seq").alias("reject_reason"))
+
+
 def published_records(accepted: DataFrame, topic: str) -> DataFrame:
     """Accepted frames as raw-topic records; the frame_seq travels as a record header."""
     return accepted.select(
@@ -43,28 +54,39 @@ def published_records(accepted: DataFrame, topic: str) -> DataFrame:
 
 def start_ingest(frames: DataFrame, *, checkpoint: str, quarantine_path: str,
                  records_path: str | None = None, servers: str | None = None,
-                 topic: str = R.RAW_TOPIC,
+                 topic: str = R.RAW_TOPIC, end_failed_feeds: bool = False,
                  available_now: bool = True, trigger_interval: str = "5 seconds") -> StreamingQuery:
-    """Start the ingest query over a stream of frames (the feed_frames layout)."""
+    """Start the ingest query over a stream of frames (the feed_frames layout).
+
+    By default a rejected frame is quarantined and its feed goes on.  With ``end_failed_feeds`` it ends
+    its feed (``stream``): neither it nor any frame of the feed with a greater frame_seq is published.
+    """
     spark, ledger = frames.sparkSession, f"{quarantine_path}_ledger"
-    layout = "frame_seq long, day date, batch_id long"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("day", F.coalesce(utc_day("received_at"), F.lit("1970-01-01").cast("date"))).dropDuplicates(["frame_seq", "day"])
+        day = F.coalesce(utc_day("received_at"), F.lit("1970-01-01").cast("date"))
+        batch = batch.withColumn("day", day).dropDuplicates(["frame_seq", "day"])
         if session.read_if_written(spark, ledger) is not None:
-            handled = spark.read.schema(layout).parquet(ledger).where(F.col("batch_id") < batch_id)
+            handled = spark.read.schema(LEDGER_SCHEMA).parquet(ledger).where(F.col("batch_id") < batch_id)
             batch = batch.join(handled.select("frame_seq", "day"), ["frame_seq", "day"], "left_anti")
         checked = FR.decode_and_validate(batch).persist()
-        accepted = checked.where(F.col("reject_reason").isNull())
-        rejected = checked.where(F.col("reject_reason").isNotNull())
-        records = published_records(accepted, topic)
+        rejected = checked.where(F.col("reject_reason").isNotNull()).select(
+            "frame_seq", "stream", "received_at", "frame", "reject_reason")
+        rejected.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+        sent = F.col("reject_reason").isNull()
+        outcome = checked
+        if end_failed_feeds:
+            quarantined = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
+            ended = feed_ends(quarantined.where(F.col("batch_id") <= batch_id))
+            outcome = checked.join(ended.select("stream", "failed_seq"), "stream", "left")
+            sent = sent & (F.col("failed_seq").isNull() | (F.col("frame_seq") < F.col("failed_seq")))
+        outcome = outcome.withColumn("published", sent)
+        records = published_records(outcome.where("published"), topic)
         if servers:
             records.write.format("kafka").options(**TP.kafka_sink_options(servers, topic)).save()
         else:
             records.write.mode("overwrite").parquet(f"{records_path}/batch_id={batch_id}")
-        rejected.select("frame_seq", "stream", "received_at", "frame", "reject_reason") \
-            .write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
-        checked.select("frame_seq", "day").write.mode("overwrite").partitionBy("day") \
+        outcome.select("frame_seq", "stream", "published", "day").write.mode("overwrite").partitionBy("day") \
             .parquet(f"{ledger}/batch_id={batch_id}")
         checked.unpersist()
 
@@ -84,12 +106,14 @@ def read_published(spark: SparkSession, records_path: str) -> DataFrame:
 
 
 def run_ingest(spark: SparkSession, base_dir: str, target: str | None = None,
-               max_files_per_trigger: int | None = None) -> tuple[str, StreamReport]:
+               max_files_per_trigger: int | None = None,
+               end_failed_feeds: bool = False) -> tuple[str, StreamReport]:
     """Run the ingest over the stored frames to the end of its input; return the output folder."""
     target = target or session.run_dir(spark, "ingest_stream")
     frames = stream_stored_table(spark, base_dir, "feed_frames", max_files_per_trigger)
     query = start_ingest(frames, checkpoint=f"{target}/checkpoint",
-                         quarantine_path=f"{target}/quarantine", records_path=f"{target}/records")
+                         quarantine_path=f"{target}/quarantine", records_path=f"{target}/records",
+                         end_failed_feeds=end_failed_feeds)
     return target, run_available(query)
 
 
@@ -99,6 +123,23 @@ def ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_published(spark, f"{target}/records")
 
 
+def feed_report(spark: SparkSession, target: str) -> DataFrame:
+    """Per feed of an ingest that ends failed feeds: the frame that ended it, if any, and the frames published."""
+    feeds = spark.read.schema(LEDGER_SCHEMA).parquet(f"{target}/quarantine_ledger").groupBy("stream").agg(
+        F.count_if("published").alias("published"))
+    ended = feed_ends(spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{target}/quarantine"))
+    return feeds.join(ended, "stream", "left").select("stream", "failed_seq", "reject_reason", "published")
+
+
+def ingest_fail_fast(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Ingest the stored frames, ending each feed at its first unusable frame; report where each feed ended.
+
+    With the ``target`` folder of an earlier run, only frames that it has not seen are added.
+    """
+    target, _ = run_ingest(spark, base_dir, target, end_failed_feeds=True)
+    return feed_report(spark, target)
+
+
 def _ingest_sql() -> str:
     from tradeflow.plans.frames import FRAME_CHECKED_SQL
     return f"""
@@ -111,3 +152,19 @@ FROM c WHERE reject_reason IS NULL
 
 # DuckDB statement of ingest_stream: every accepted frame_seq once, keyed symbol:id.
 INGEST_STREAM_SQL = _ingest_sql()
+
+
+def _fail_fast_sql() -> str:
+    from tradeflow.plans.frames import FRAME_CHECKED_SQL
+    return f"""
+WITH c AS (SELECT * FROM ({FRAME_CHECKED_SQL}) QUALIFY row_number() OVER (PARTITION BY frame_seq) = 1),
+f AS (SELECT stream, min(frame_seq) AS failed_seq, arg_min(reject_reason, frame_seq) AS reject_reason
+      FROM c WHERE reject_reason IS NOT NULL GROUP BY stream)
+SELECT c.stream, f.failed_seq, f.reject_reason,
+       count(*) FILTER (WHERE f.failed_seq IS NULL OR c.frame_seq < f.failed_seq) AS published
+FROM c LEFT JOIN f ON f.stream = c.stream GROUP BY ALL
+"""
+
+
+# DuckDB statement of ingest_fail_fast.
+INGEST_FAIL_FAST_SQL = _fail_fast_sql()

@@ -1,169 +1,127 @@
-"""Wall-clock bars: 5 s bars per symbol on the processing time of the run.
-
-This is the wall-clock mode of the enrichment: a window is the 5 s of
-wall-clock time in which records are consumed, and a bar is flushed when its
-window's time has passed, even if no more input arrives.  Spark's window
-aggregation cannot flush an idle window (the watermark only moves with
-data), so each symbol keeps its open bar in ``applyInPandasWithState`` with a
-processing-time timeout at the window end.  A later batch for the symbol
-also closes an earlier window first.
-
-Records are ordered by (aggTradeId, offset) inside a batch; across batches,
-a later batch is a later arrival.  State per symbol is one partial bar
-(decimals kept as exact text).  A batch's rows of one symbol are folded one
-Arrow chunk at a time, so even a hot symbol's batch is never held whole.
+"""Wall-clock enrichment: raw topic -> 5 s bars on the clock of the run -> enriched topic.
+
+A record belongs to the 5 s of wall-clock time in which the job takes it in, so no record is ever
+late, and a bar is published when its window's time has passed, even if no more input arrives.
+
+All records of a micro-batch share one window, so a batch is summed up by an ordinary hash aggregate
+with a map-side step, however hot a symbol is.  The bars of the open window (one partial bar per symbol)
+are carried from batch to batch in a small table.  A stream of clock ticks beside the records keeps
+batches coming while the input is idle.
+
+Inside a batch (aggTradeId, offset) orders the records; a later batch is a later arrival.
+
+Restarts: everything a batch writes lies in folders named by its id, and it reads only what the batch
+before it wrote.  A batch that died is run again with the same records and overwrites its own folders,
+so no trade is lost or repeated.  A Kafka sink is at-least-once, as Spark's Kafka writer is.
 """
 
 from __future__ import annotations
 
 import time
-from decimal import Decimal, localcontext
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tradeflow import session
+from tradeflow import schemas, session
+from tradeflow.operators import bars as B
 from tradeflow.operators import records as R
+from tradeflow.sources import topics as TP
 from tradeflow.sources.tables import stream_stored_table
-from tradeflow.streaming.enrich import usable
+from tradeflow.streaming.enrich import (bar_records_with_bucket, read_bars, record_order, rejected_records,
+                                        usable)
 
 WINDOW_MS = 5000
-VWAP_PLACES = Decimal("0.00000001")
-
-BAR_SCHEMA = ("symbol string, bucket_start_ms bigint, price decimal(18,8), quantity decimal(28,8), "
-              "vwap decimal(38,8), total_price decimal(38,16), direction string, "
-              "window_start bigint, window_end bigint")
-STATE_SCHEMA = ("bucket_start_ms bigint, price string, quantity string, total_price string, "
-                "buy string, sell string, window_start bigint, window_end bigint")
-BAR_COLUMNS = ["symbol", "bucket_start_ms", "price", "quantity", "vwap", "total_price", "direction",
-               "window_start", "window_end"]
-
-
-def _finish(symbol: str, state: tuple) -> dict:
-    bucket, price, qty, notional, buy, sell, start, end = state
-    q, tp = Decimal(qty), Decimal(notional)
-    with localcontext() as ctx:
-        ctx.prec = 80
-        vwap = (tp / q).quantize(VWAP_PLACES, rounding="ROUND_HALF_UP") if q > 0 else Decimal(0)
-    return {"symbol": symbol, "bucket_start_ms": bucket, "price": Decimal(price), "quantity": q,
-            "vwap": vwap, "total_price": tp,
-            "direction": "BUY" if Decimal(buy) >= Decimal(sell) else "SELL",
-            "window_start": start, "window_end": end}
-
-
-def _summarise(chunk: pd.DataFrame) -> tuple:
-    """One Arrow chunk of a symbol's rows -> (sums, last row, first row with a set time),
-    with the rows' (aggTradeId, offset) order keys so chunks combine in any order."""
-    with localcontext() as ctx:
-        ctx.prec = 80
-        q = sum(chunk["quantity"], Decimal(0))
-        notional = sum((p * x for p, x in zip(chunk["price"], chunk["quantity"])), Decimal(0))
-        buy = sum((x for x, m in zip(chunk["quantity"], chunk["buyer_is_maker"]) if m), Decimal(0))
-    keys = list(zip(chunk["agg_trade_id"], chunk["offset"]))
-    last = max(range(len(keys)), key=keys.__getitem__)
-    timed = [i for i, ts in enumerate(chunk["trade_ts_ms"]) if ts != 0]
-    first = min(timed, key=keys.__getitem__) if timed else None
-    return (q, notional, buy, q - buy,
-            (keys[last], chunk["price"].iloc[last], int(chunk["trade_ts_ms"].iloc[last])),
-            None if first is None else (keys[first], int(chunk["trade_ts_ms"].iloc[first])))
-
-
-def _fold(state: tuple | None, bucket: int, chunks) -> tuple:
-    """Fold a micro-batch (chunk by chunk, never all rows at once) into the open bar.
-
-    Within the batch the (aggTradeId, offset) order decides the last price and
-    the first set trade time; the batch as a whole arrives after the state.
+
+
+def with_clock_ticks(records: DataFrame) -> DataFrame:
+    """The stream of records plus one row a second that is no record (``is_record`` false)."""
+    ticks = records.sparkSession.readStream.format("rate").option("rowsPerSecond", 1).load()
+    return records.withColumn("is_record", F.lit(True)).unionByName(
+        ticks.select(F.lit(False).alias("is_record")), allowMissingColumns=True)
+
+
+def batch_partials(decoded: DataFrame, bucket: int, batch_id: int) -> DataFrame:
+    """One partial bar per symbol of a micro-batch, placed in the window ``bucket``.
+
+    The batch's number replaces the order keys inside it, so that later batches count as later arrivals.
     """
-    qty = notional = buy = sell = Decimal(0)
-    last = first = None
-    for chunk in chunks:
-        if chunk.empty:
-            continue
-        q, n, b, s, c_last, c_first = _summarise(chunk)
-        qty, notional, buy, sell = qty + q, notional + n, buy + b, sell + s
-        last = c_last if last is None or c_last[0] > last[0] else last
-        if c_first is not None and (first is None or c_first[0] < first[0]):
-            first = c_first
-    if state is None:
-        old = ("0", Decimal(0), Decimal(0), Decimal(0), Decimal(0), 0, 0)
-    else:
-        _, price, q0, n0, b0, s0, start0, end0 = state
-        old = (price, Decimal(q0), Decimal(n0), Decimal(b0), Decimal(s0), start0, end0)
-    price, q0, n0, b0, s0, start, end = old
-    with localcontext() as ctx:
-        ctx.prec = 80
-        qty, notional, buy, sell = q0 + qty, n0 + notional, b0 + buy, s0 + sell
-    if last is not None:
-        price, end = str(last[1]), last[2]
-    if start == 0 and first is not None:
-        start = first[1]
-    return (bucket, price, str(qty), str(notional), str(buy), str(sell), start, end)
-
-
-def wall_clock_bars(key, batches, state):
-    """Stateful function per symbol: fold the batch into the open bar, flush on timeout."""
-    symbol = key[0]
-    out = []
-    if state.hasTimedOut:
-        if state.exists:
-            out.append(_finish(symbol, state.get))
-            state.remove()
-        yield pd.DataFrame(out, columns=BAR_COLUMNS)
-        return
-    now = state.getCurrentProcessingTimeMs()
-    bucket = now - now % WINDOW_MS
-    current = state.get if state.exists else None
-    if current is not None and current[0] < bucket:
-        out.append(_finish(symbol, current))
-        current = None
-    state.update(_fold(current, bucket, batches))
-    state.setTimeoutDuration(max(1, bucket + WINDOW_MS - now))
-    yield pd.DataFrame(out, columns=BAR_COLUMNS)
-
-
-def start_wall_clock(records: DataFrame, *, checkpoint: str, output_path: str,
-                     trigger_interval: str = "1 second") -> StreamingQuery:
-    decoded = R.decode_trades(records).where(usable()).select(
-        "symbol", "agg_trade_id", "offset", "price", "quantity", "trade_ts_ms", "buyer_is_maker")
-    bars = decoded.groupBy("symbol").applyInPandasWithState(
-        wall_clock_bars, BAR_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.ProcessingTimeTimeout)
-    return (bars.writeStream.outputMode("append").format("parquet").option("path", output_path)
-            .option("checkpointLocation", checkpoint).trigger(processingTime=trigger_interval).start())
-
-
-def processing_time_bars(spark: SparkSession, base_dir: str, idle_seconds: float = 7.0) -> DataFrame:
-    """Consume the stored raw topic on the wall clock, wait until every open window's
-    time has passed (bars flush while input is idle), stop, and return the bars."""
-    target = session.run_dir(spark, "processing_time_bars")
-    records = stream_stored_table(spark, base_dir, "raw_records")
-    query = start_wall_clock(records, checkpoint=f"{target}/checkpoint", output_path=f"{target}/bars")
-    wait_until_idle(query)
-    time.sleep(idle_seconds)
-    stop_between_batches(query)
-    return spark.read.parquet(f"{target}/bars").select(*BAR_COLUMNS)
-
-
-def wait_until_idle(query: StreamingQuery, poll_seconds: float = 0.5) -> None:
-    """Block until the query has consumed its input: a batch with data, then an empty one.
-
-    (``processAllAvailable`` never returns here: processing-time timeouts keep
-    scheduling batches.)  A failed query raises its error.
+    trades = decoded.where(usable()).withColumn("_order", record_order()).withColumn(
+        "bucket_start_ms", F.lit(bucket).cast("bigint"))
+    arrival = F.lit(batch_id).cast("bigint")
+    return B.partial_bars(trades, order="_order").withColumn("last_seq", arrival).withColumn(
+        "first_seq", F.when(F.col("first_seq").isNotNull(), arrival))
+
+
+def start_wall_clock(records: DataFrame, *, target: str, servers: str | None = None,
+                     topic: str = R.ENRICHED_TOPIC, trigger_interval: str = "1 second",
+                     on_idle: Callable[[], None] = lambda: None,
+                     clock_ms: Callable[[], int] = lambda: time.time_ns() // 1_000_000) -> StreamingQuery:
+    """Start the enrichment over a stream of raw-topic records.
+
+    ``target`` holds the checkpoint, the open bars, the quarantine and, without a broker, the published
+    records (``bars``).  ``on_idle`` is called after each batch that had no records and left no bar open.
     """
-    seen_data = False
-    while True:
-        if query.exception() is not None:
-            raise query.exception()
-        progress = query.recentProgress
-        seen_data = seen_data or any(p.get("numInputRows", 0) for p in progress)
-        if seen_data and progress and progress[-1].get("numInputRows", 0) == 0:
+    spark = records.sparkSession
+
+    def enrich(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.where("is_record").drop("is_record")
+        carried = session.read_if_written(spark, f"{target}/open/{batch_id - 1}")
+        latest = None if carried is None else carried.agg(F.max("bucket_start_ms")).first()[0]
+        has_records = not arrived.isEmpty()
+        if latest is None and not has_records:
+            on_idle()
             return
-        time.sleep(poll_seconds)
+        # Never behind the open window, even if the machine's clock was set back.
+        now = clock_ms()
+        bucket = max(now - now % WINDOW_MS, latest or 0)
+        bars = None
+        if has_records:
+            decoded = R.decode_trades(arrived)
+            rejected_records(decoded).write.mode("overwrite").parquet(f"{target}/quarantine/batch_id={batch_id}")
+            bars = batch_partials(decoded, bucket, batch_id)
+        if latest is not None:
+            closed = bar_records_with_bucket(B.finish_bars(carried.where(F.col("bucket_start_ms") < bucket)), topic)
+            if latest < bucket and servers:
+                closed.write.format("kafka").options(**TP.kafka_sink_options(servers, topic)).save()
+            elif latest < bucket:
+                closed.write.mode("overwrite").parquet(f"{target}/bars/batch_id={batch_id}")
+            still_open = carried.where(F.col("bucket_start_ms") >= bucket)
+            bars = still_open if bars is None else B.merge_partial_bars(still_open.unionByName(bars))
+        bars.write.mode("overwrite").parquet(f"{target}/open/{batch_id}")
+
+    return (with_clock_ticks(records).writeStream.foreachBatch(enrich)
+            .option("checkpointLocation", f"{target}/checkpoint")
+            .trigger(processingTime=trigger_interval).start())
+
+
+def run_to_end(records: DataFrame, target: str, topic: str = R.ENRICHED_TOPIC) -> None:
+    """Run until all input is read and every window is published, however long that takes."""
+    done: list[bool] = []
+    query = start_wall_clock(records, target=target, topic=topic, on_idle=lambda: done.append(True))
+    while not done and query.isActive:
+        query.awaitTermination(1)
+    if query.exception() is not None:
+        raise query.exception()
+    query.stop()
 
 
-def stop_between_batches(query: StreamingQuery) -> None:
-    """Stop the query while no micro-batch is running, so no batch is cut short."""
-    while query.status.get("isTriggerActive") and query.exception() is None:
-        time.sleep(0.05)
-    query.stop()
+def processing_time_bars(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Publish wall-clock bars of the stored raw topic; return them as read back from the enriched topic.
+
+    With the ``target`` folder of an earlier run, the job continues where that run stopped.
+    """
+    target = target or session.run_dir(spark, "wall_clock")
+    run_to_end(stream_stored_table(spark, base_dir, "raw_records"), target)
+    return read_bars(spark, f"{target}/bars")
+
+
+def wall_clock_enrich(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Publish wall-clock bars of the stored raw topic and sum them up per symbol.
+
+    Which window a trade falls in depends on the clock; a symbol's sums over all its bars do not.
+    """
+    return processing_time_bars(spark, base_dir, target).groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("bars"), F.sum("quantity").cast("decimal(38,8)").alias("quantity"),
+        F.sum("total_price").cast(schemas.NOTIONAL).alias("total_price"))
