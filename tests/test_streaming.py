@@ -13,6 +13,7 @@ from tradeflow.plans import frames as PF
 from tradeflow.plans import topics as PT
 from tradeflow.streaming import consumers as SC
 from tradeflow.streaming import enrich, event_time, ingest, wallclock
+from tradeflow.streaming.runner import store_dropped_rows
 from tests.support import assert_same_frames, assert_same_rows
 
 
@@ -38,28 +39,23 @@ def test_enrich_stream_matches_sql(spark, sf_small):
 
 
 def test_enrich_restart_neither_loses_nor_repeats(spark, sf_small, tmp_path):
-    landing = str(tmp_path / "landing")
+    from tradeflow.sources.tables import stream_table
+    landing, target = str(tmp_path / "landing"), str(tmp_path / "out")
     files = _split_table(sf_small, "raw_records", str(tmp_path / "all"), 4, "timestamp")
     os.makedirs(landing)
-    target = str(tmp_path / "out")
-    from tradeflow.sources.tables import stream_table
-    for upto in (2, 4):
-        for path in files[:upto]:
-            dest = os.path.join(landing, os.path.basename(path))
-            if not os.path.exists(dest):
-                os.link(path, dest)
-        records = stream_table(spark, landing, "raw_records", max_files_per_trigger=1)
-        bars_q, quarantine_q = enrich.start_enrich(
-            records, checkpoint=f"{target}/checkpoint", quarantine_path=f"{target}/quarantine",
-            output_path=f"{target}/bars", watermark_delay="10 minutes")
-        result = enrich.run_available_pair(bars_q, quarantine_q)
-    all_records = spark.read.schema(PT.raw_records(spark, sf_small).schema).parquet(landing)
-    enrich.publish_open_windows(all_records, result, f"{target}/bars_final")
-    got = enrich.read_bars(spark, f"{target}/bars", f"{target}/bars_final")
-    assert got.groupBy("symbol", "bucket_start_ms").count().where("count > 1").count() == 0
-    dropped = result.rows_dropped_by_watermark
-    if dropped == 0:
-        assert_same_rows(got, sf_small, enrich.ENRICH_STREAM_SQL)
+    counts = []
+    for new in (files[:2], files[2:], []):
+        for path in new:
+            os.link(path, os.path.join(landing, os.path.basename(path)))
+        stored = spark.read.parquet(landing)
+        enrich.publish_record_bars(spark, stream_table(spark, landing, "raw_records"), stored, target)
+        got = enrich.read_bars(spark, f"{target}/bars", f"{target}/closing").select("symbol", "bucket_start_ms")
+        assert_same_frames(got, enrich.record_bars(stored).select("symbol", "bucket_start_ms"))
+        counts.append(got.count())
+    assert 0 < counts[0] < counts[1] == counts[2]
+    dropped = spark.read.parquet(f"{target}/dropped")
+    assert dropped.select("run_id").distinct().count() >= 2
+    assert dropped.agg(F.sum("rows_dropped")).first()[0] == 0
 
 
 def test_ingest_restart_neither_loses_nor_repeats(spark, sf_small, tmp_path):
@@ -133,6 +129,8 @@ def test_event_time_bars_close_and_count_drops(spark, tmp_path):
     assert bars == {100000: (Decimal("2"), Decimal("2")), 120000: (Decimal("3"), Decimal("1")),
                     140000: (Decimal("4"), Decimal("1"))}
     assert result.rows_dropped_by_watermark == 1
+    store_dropped_rows(spark, query, str(tmp_path / "dropped"))
+    assert spark.read.parquet(str(tmp_path / "dropped")).agg(F.sum("rows_dropped")).first()[0] == 1
 
 
 def test_wall_clock_bars_flush_when_idle(spark, sf_small, tmp_path):

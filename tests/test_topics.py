@@ -78,3 +78,11 @@ def test_raw_topic_sink_round_trip(spark, sf_small, tmp_path):
     assert back.count() == P.trade_log(spark, sf_small).count()
     sent = R.as_records(R.encode_trades(P.trade_log(spark, sf_small)), R.RAW_TOPIC)
     assert P.failed_sends(sent, back).count() == 0
+
+
+def test_one_lost_copy_is_a_failed_send(spark):
+    # Made-up records: two equal copies were sent, one arrived.
+    sent = spark.createDataFrame([(b"k", b"v", "t"), (b"k", b"v", "t"), (b"l", b"v", "t")],
+                                 "key binary, value binary, topic string")
+    back = sent.dropDuplicates()
+    assert [bytes(r.key) for r in P.failed_sends(sent, back).collect()] == [b"k"]

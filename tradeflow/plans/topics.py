@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,9 +74,10 @@ def raw_topic_source(spark: SparkSession, base_dir: str, servers: str | None = N
 def _publish_and_read_back(spark: SparkSession, records: DataFrame, purpose: str,
                            servers: str | None, topic: str, target: str | None) -> DataFrame:
     path = target or session.run_dir(spark, purpose)
+    started_ms = time.time_ns() // 1_000_000
     TP.write_records(records, path=path, servers=servers, topic=topic)
     if servers:
-        back = TP.read_topic(spark, servers=servers, topic=topic)
+        back = TP.read_topic(spark, servers=servers, topic=topic, since_ms=started_ms)
     else:
         back = spark.read.parquet(path)
     return back.select("key", "value", "topic")
@@ -96,8 +98,9 @@ def raw_topic_sink(spark: SparkSession, base_dir: str, topic: str = R.RAW_TOPIC,
 
 
 def failed_sends(sent: DataFrame, read_back: DataFrame) -> DataFrame:
-    """Records handed to the sink that are missing from the topic read back."""
-    return sent.join(read_back.select("key", "value").distinct(), ["key", "value"], "left_anti")
+    """Records handed to the sink that are missing from the topic read back, each missing copy once."""
+    columns = ["key", "value", "topic"]
+    return sent.select(*columns).exceptAll(read_back.select(*columns))
 
 
 def publish_bar_records(spark: SparkSession, base_dir: str, topic: str = R.ENRICHED_TOPIC,

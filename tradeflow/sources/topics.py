@@ -38,12 +38,16 @@ def kafka_sink_options(servers: str, topic: str) -> dict[str, str]:
 
 def read_topic(spark: SparkSession, *, path: str | None = None, servers: str | None = None,
                topic: str | None = None, group_id: str | None = None,
-               starting_offsets: str = "earliest") -> DataFrame:
-    """Batch read of a topic: from Kafka when ``servers`` is given, else stored records."""
+               starting_offsets: str = "earliest", since_ms: int | None = None) -> DataFrame:
+    """Batch read of a topic: from Kafka when ``servers`` is given, else stored records.
+
+    ``since_ms`` reads only Kafka records sent at or after that epoch time.
+    """
     if servers:
-        return (spark.read.format("kafka")
-                .options(**kafka_source_options(servers, topic, group_id, starting_offsets))
-                .load())
+        options = kafka_source_options(servers, topic, group_id, starting_offsets)
+        if since_ms is not None:
+            options["startingTimestamp"] = str(since_ms)
+        return spark.read.format("kafka").options(**options).load()
     return spark.read.schema(schemas.TOPIC_RECORDS).parquet(path)
 
 

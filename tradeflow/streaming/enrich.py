@@ -6,16 +6,17 @@ second, stateless query.  Bars are a watermarked window aggregation in
 append mode: a bar is published once, when the watermark passes its window
 end, and the checkpoint (state store plus the exactly-once file sink log)
 makes a restart neither lose nor repeat a bar.  Records arriving behind the
-watermark are dropped by Spark and counted in the run report.
+watermark are dropped by Spark; how many, per batch, is stored beside the bars.
 
 At the end of a finite replay the windows newer than the final watermark are
-still open; ``publish_open_windows`` computes those from the same input in
-batch and publishes them, which ends the replay.
+still open; ``publish_closing_bars`` computes those from the same input in
+batch and publishes them, which ends the replay.  A later run leaves them out.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ from tradeflow.operators import bars as B
 from tradeflow.operators import records as R
 from tradeflow.sources import topics as TP
 from tradeflow.sources.tables import read_table, stream_stored_table
-from tradeflow.streaming.runner import StreamReport, run_available
+from tradeflow.streaming.runner import StreamReport, run_available, store_dropped_rows
 
 WINDOW_MS = 5000
 
@@ -77,9 +78,15 @@ def stream_bars(records: DataFrame, watermark_delay: str) -> DataFrame:
 def start_enrich(records: DataFrame, *, checkpoint: str, quarantine_path: str,
                  output_path: str | None = None, servers: str | None = None,
                  topic: str = R.ENRICHED_TOPIC, watermark_delay: str = "10 minutes",
+                 published: DataFrame | None = None,
                  available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the bar query and the quarantine query over a stream of raw-topic records."""
+    """Start the bar query and the quarantine query over a stream of raw-topic records.
+
+    Bars that ``published`` names were sent outside the stream and are left out.
+    """
     out = bar_records_with_bucket(stream_bars(records, watermark_delay), topic)
+    if published is not None:
+        out = without_published(out, published)
     writer = out.writeStream.outputMode("append").option("checkpointLocation", f"{checkpoint}/bars")
     if servers:
         writer = writer.format("kafka").options(**TP.kafka_sink_options(servers, topic))
@@ -105,27 +112,44 @@ def read_bars(spark: SparkSession, *paths: str) -> DataFrame:
                           "direction", "window_start", "window_end")
 
 
-def open_window_bars(records: DataFrame, watermark_ms: int | None) -> DataFrame:
-    """Batch bars of the windows that end after ``watermark_ms`` (all when None)."""
-    decoded = R.decode_trades(records).where(usable())
+def record_bars(records: DataFrame) -> DataFrame:
+    """The same bars as ``stream_bars``, of a table of records."""
+    decoded = R.decode_trades(records).where(usable()).withColumn("_order", record_order())
     bucketed = decoded.withColumn("bucket_start_ms", floor_to(epoch_ms("timestamp"), WINDOW_MS))
-    if watermark_ms is not None:
-        bucketed = bucketed.where(F.col("bucket_start_ms") + WINDOW_MS > F.lit(watermark_ms))
-    return B.finish_bars(B.partial_bars(bucketed.withColumn("_order", record_order()), order="_order"))
+    return B.finish_bars(B.partial_bars(bucketed, order="_order"))
+
+
+PUBLISHED_SCHEMA = "key binary, value binary, topic string, headers array<struct<key: string, value: binary>>"
+BAR_ID = ["key", "headers"]
+"""Columns that name a published bar: its symbol and, in the header, its window."""
 
 
-def publish_open_windows(records: DataFrame, report: StreamReport, output_path: str,
-                         servers: str | None = None, topic: str = R.ENRICHED_TOPIC) -> None:
-    """End a finite replay: publish the bars the watermark has not closed yet.
+def without_published(records: DataFrame, published: DataFrame) -> DataFrame:
+    """Bar records whose symbol and window ``published`` does not hold."""
+    return records.join(published.select(*BAR_ID), BAR_ID, "left_anti").select("key", "value", "topic", "headers")
 
-    On files they go to a folder of their own beside the stream's sink
-    folder (whose commit log lists only the stream's files).
+
+def closing_bars(spark: SparkSession, target: str) -> DataFrame:
+    """Bars that earlier runs with this ``target`` published when their input ended."""
+    spark.createDataFrame([], PUBLISHED_SCHEMA).write.mode("append").parquet(f"{target}/closing")
+    return spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{target}/closing")
+
+
+def publish_closing_bars(spark: SparkSession, target: str, stored: DataFrame, clock: str,
+                         build: Callable[[DataFrame], DataFrame], topic: str) -> DataFrame:
+    """End a finite replay: publish the bars its stream has left open; return all records in ``target``.
+
+    ``stored`` is the stream's input as a table, ``clock`` its timestamp column, ``build`` makes its bars.
     """
-    tail = bar_records_with_bucket(open_window_bars(records, report.watermark_ms), topic)
-    if servers:
-        tail.write.format("kafka").options(**TP.kafka_sink_options(servers, topic)).save()
-    else:
-        tail.write.mode("overwrite").parquet(output_path)
+    streamed = spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{target}/bars")
+    # The stream closes windows in order of time: all after the last one it sent are open.
+    last = streamed.agg(F.max(F.decode(F.col("headers")[0]["value"], "UTF-8").cast("bigint"))).first()[0]
+    if last is not None:
+        stored = stored.where(F.col(clock) >= F.lit(
+            dt.datetime.fromtimestamp((last + WINDOW_MS) / 1000, dt.timezone.utc)))
+    left = without_published(bar_records_with_bucket(build(stored), topic), closing_bars(spark, target))
+    left.write.mode("append").parquet(f"{target}/closing")
+    return streamed.unionByName(spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{target}/closing"))
 
 
 def run_available_pair(bars_query: StreamingQuery, quarantine_query: StreamingQuery) -> StreamReport:
@@ -135,25 +159,32 @@ def run_available_pair(bars_query: StreamingQuery, quarantine_query: StreamingQu
     return result
 
 
-def run_enrich(spark: SparkSession, base_dir: str, target: str | None = None,
-               watermark_delay: str = "10 minutes", finish: bool = True,
-               max_files_per_trigger: int | None = None) -> tuple[str, StreamReport]:
-    target = target or session.run_dir(spark, "enrich_stream")
-    records = stream_stored_table(spark, base_dir, "raw_records", max_files_per_trigger)
-    bars_q, quarantine_q = start_enrich(records, checkpoint=f"{target}/checkpoint",
-                                        quarantine_path=f"{target}/quarantine",
-                                        output_path=f"{target}/bars", watermark_delay=watermark_delay)
-    result = run_available(bars_q)
-    run_available(quarantine_q)
-    if finish:
-        publish_open_windows(read_table(spark, base_dir, "raw_records"), result, f"{target}/bars_final")
-    return target, result
+def publish_record_bars(spark: SparkSession, arriving: DataFrame, stored: DataFrame, target: str,
+                        topic: str = R.ENRICHED_TOPIC, watermark_delay: str = "10 minutes") -> DataFrame:
+    """Publish the 5 s bars of all records that have arrived; return every record in ``target`` so far.
 
+    ``arriving`` and ``stored`` are the same records as a stream and as a table.  A later run with the same
+    ``target`` continues from the checkpoint and publishes only bars that are new.  Beside ``bars`` and
+    ``closing``, ``target`` gets ``quarantine`` and ``dropped`` (rows behind the watermark, per batch).
+    """
+    bars_query, quarantine_query = start_enrich(
+        arriving, checkpoint=f"{target}/checkpoint", quarantine_path=f"{target}/quarantine",
+        output_path=f"{target}/bars", topic=topic, watermark_delay=watermark_delay,
+        published=closing_bars(spark, target))
+    run_available_pair(bars_query, quarantine_query)
+    store_dropped_rows(spark, bars_query, f"{target}/dropped")
+    return publish_closing_bars(spark, target, stored, "timestamp", record_bars, topic)
 
-def enrich_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the enrichment over the stored raw topic and return the published bars."""
-    target, _ = run_enrich(spark, base_dir)
-    return read_bars(spark, f"{target}/bars", f"{target}/bars_final")
+
+def enrich_stream(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Run the enrichment over the stored raw topic and return the published bars.
+
+    With the ``target`` folder of an earlier run, only bars that it has not published are added.
+    """
+    target = target or session.run_dir(spark, "enrich_stream")
+    publish_record_bars(spark, stream_stored_table(spark, base_dir, "raw_records"),
+                        read_table(spark, base_dir, "raw_records"), target)
+    return read_bars(spark, f"{target}/bars", f"{target}/closing")
 
 
 def stream_trade_bars(trades: DataFrame, watermark_delay: str) -> DataFrame:
@@ -165,11 +196,6 @@ def stream_trade_bars(trades: DataFrame, watermark_delay: str) -> DataFrame:
     return B.finish_bars(windowed.withColumn("bucket_start_ms", F.unix_millis(F.col("window.start"))))
 
 
-PUBLISHED_SCHEMA = "key binary, value binary, topic string, headers array<struct<key: string, value: binary>>"
-BAR_ID = ["key", "headers"]
-"""Columns that name a published bar: its symbol and, in the header, its window."""
-
-
 def start_bar_publisher(trades: DataFrame, *, checkpoint: str, published: DataFrame, output_path: str | None = None,
                         servers: str | None = None, topic: str = R.ENRICHED_TOPIC,
                         watermark_delay: str = "10 minutes",
@@ -179,8 +205,7 @@ def start_bar_publisher(trades: DataFrame, *, checkpoint: str, published: DataFr
     Bars that ``published`` names were sent outside the stream and are left out.
     """
     out = bar_records_with_bucket(stream_trade_bars(trades, watermark_delay), topic)
-    out = out.join(published.select(*BAR_ID), BAR_ID, "left_anti").select("key", "value", "topic", "headers")
-    writer = out.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    writer = without_published(out, published).writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     if servers:
         writer = writer.format("kafka").options(**TP.kafka_sink_options(servers, topic))
     else:
@@ -198,20 +223,11 @@ def publish_trade_bars(spark: SparkSession, arriving: DataFrame, stored: DataFra
     checkpoint and leaves those out, so each bar is published once.  Trades of a later run that belong to
     a window already published don't change its record.
     """
-    closing = f"{target}/closing"
-    spark.createDataFrame([], PUBLISHED_SCHEMA).write.mode("append").parquet(closing)
-    published = spark.read.schema(PUBLISHED_SCHEMA).parquet(closing)
-    run_available(start_bar_publisher(arriving, checkpoint=f"{target}/checkpoint", published=published,
-                                      output_path=f"{target}/bars", topic=topic, watermark_delay=watermark_delay))
-    streamed = spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{target}/bars")
-    # The stream closes windows in order of time: all after the last one it sent are open.
-    last = streamed.agg(F.max(F.decode(F.col("headers")[0]["value"], "UTF-8").cast("bigint"))).collect()[0][0]
-    if last is not None:
-        stored = stored.where(F.col("arrival_ts") >= F.lit(
-            dt.datetime.fromtimestamp((last + WINDOW_MS) / 1000, dt.timezone.utc)))
-    left = bar_records_with_bucket(B.trade_bars(stored, WINDOW_MS), topic).join(published, BAR_ID, "left_anti")
-    left.select("key", "value", "topic", "headers").write.mode("append").parquet(closing)
-    return streamed.unionByName(spark.read.schema(PUBLISHED_SCHEMA).parquet(closing))
+    query = start_bar_publisher(arriving, checkpoint=f"{target}/checkpoint", published=closing_bars(spark, target),
+                                output_path=f"{target}/bars", topic=topic, watermark_delay=watermark_delay)
+    run_available(query)
+    store_dropped_rows(spark, query, f"{target}/dropped")
+    return publish_closing_bars(spark, target, stored, "arrival_ts", lambda rows: B.trade_bars(rows, WINDOW_MS), topic)
 
 
 def enriched_topic_sink(spark: SparkSession, base_dir: str, topic: str = R.ENRICHED_TOPIC,

@@ -3,7 +3,7 @@
 Trades are bucketed on their trade time; a window closes (and its bar is
 appended) when the watermark, the greatest trade time seen minus the
 allowed delay, passes its end.  Later trades for a closed window are dropped
-by Spark and counted as ``numRowsDroppedByWatermark`` in the run report.
+by Spark; how many, per batch, is stored beside the bars.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tradeflow import session
 from tradeflow.operators import bars as B
 from tradeflow.sources.tables import stream_stored_table
-from tradeflow.streaming.runner import StreamReport, run_available
+from tradeflow.streaming.runner import StreamReport, run_available, store_dropped_rows
 
 
 def stream_event_time_bars(trades: DataFrame, delay: str, window_ms: int = 5000) -> DataFrame:
@@ -40,7 +40,9 @@ def run_event_time_bars(spark: SparkSession, base_dir: str, delay: str = "10 sec
     trades = stream_stored_table(spark, base_dir, "trade_log", max_files_per_trigger)
     query = start_event_time_bars(trades, checkpoint=f"{target}/checkpoint",
                                   output_path=f"{target}/bars", delay=delay)
-    return target, run_available(query)
+    result = run_available(query)
+    store_dropped_rows(spark, query, f"{target}/dropped")
+    return target, result
 
 
 def event_time_bars_watermarked(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -47,3 +48,15 @@ def run_available(query: StreamingQuery, timeout_s: float | None = None) -> Stre
     if query.exception() is not None:
         raise query.exception()
     return report(query)
+
+
+def store_dropped_rows(spark: SparkSession, query: StreamingQuery, path: str) -> None:
+    """Append to the table at ``path``, per batch of a finished query, the rows dropped behind the watermark.
+
+    Spark keeps as many batches of progress as ``spark.sql.streaming.numRecentProgressUpdates`` says.
+    """
+    batches = [(str(query.runId), int(p["batchId"]), (p.get("eventTime") or {}).get("watermark"),
+                sum(int(op.get("numRowsDroppedByWatermark", 0) or 0) for op in p.get("stateOperators") or []))
+               for p in query.recentProgress if p]
+    spark.createDataFrame(batches, "run_id string, batch_id long, watermark string, rows_dropped long") \
+        .coalesce(1).write.mode("append").parquet(path)

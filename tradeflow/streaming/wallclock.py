@@ -100,7 +100,8 @@ def run_to_end(records: DataFrame, target: str, topic: str = R.ENRICHED_TOPIC) -
     """Run until all input is read and every window is published, however long that takes."""
     done: list[bool] = []
     query = start_wall_clock(records, target=target, topic=topic, on_idle=lambda: done.append(True))
-    while not done and query.isActive:
+    # A first idle batch may repeat one that a stopped run had planned before the newest input came.
+    while len(done) < 2 and query.isActive:
         query.awaitTermination(1)
     if query.exception() is not None:
         raise query.exception()
