@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tradeflow import session
 from tradeflow.functions.time import DAY_MS, HOUR_MS, epoch_ms, floor_to, ms_to_timestamp
 from tradeflow.operators import bars as B
 from tradeflow.operators import sequences as S
@@ -61,6 +62,7 @@ def ewma_bar_price(spark: SparkSession, base_dir: str, alpha: float = 0.2) -> Da
     """
     bars = (_bars(spark, base_dir).where(F.col("quantity") > 0)
             .select("symbol", "bucket_start_ms", "vwap", _day_chunk().alias("day")))
+    bars = session.materialize(spark, bars, "bars_for_ewma")  # both passes read them
     keep = 1.0 - alpha
 
     def day_map(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -107,7 +109,8 @@ def momentum_pattern_events(spark: SparkSession, base_dir: str) -> DataFrame:
     Expressed as two equi-joins on (symbol, bucket), so no symbol's series has
     to sit in one task.
     """
-    bars = _bars(spark, base_dir).select("symbol", "bucket_start_ms", "price", "quantity")
+    bars = session.materialize(spark, _bars(spark, base_dir).select(
+        "symbol", "bucket_start_ms", "price", "quantity"), "bars_for_patterns")
     b2 = bars.select("symbol", (F.col("bucket_start_ms") + BAR_WINDOW_MS).alias("bucket_start_ms"),
                      F.col("price").alias("p2"), F.col("quantity").alias("q2"))
     b1 = bars.select("symbol", (F.col("bucket_start_ms") + 2 * BAR_WINDOW_MS).alias("bucket_start_ms"),

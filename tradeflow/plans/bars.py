@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.operators import bars as B
 from tradeflow.sources.tables import trade_log
+from tradeflow import session
 from tradeflow.functions.time import HOUR_MS, MINUTE_MS
 
 BAR_WINDOW_MS = 5000
@@ -99,11 +100,11 @@ def bar_rollup_levels(spark: SparkSession, base_dir: str,
     The trade log is scanned and aggregated once, at the finest level; each
     coarser level merges the finer partial bars, which is exact because the
     partial bars carry the order keys of their first and last arrivals.
-    Spark reuses the finest level's shuffle for every branch of the union.
+    The finest level is written once, for every branch of the union to read.
     """
     levels = sorted(levels_ms)
     trades = B.with_bucket(B.countable_trades(trade_log(spark, base_dir)), levels[0])
-    finest = B.partial_bars(trades)
+    finest = session.materialize(spark, B.partial_bars(trades), "finest_bars")
     outputs = []
     current = finest
     for i, width in enumerate(levels):

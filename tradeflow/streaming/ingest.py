@@ -117,9 +117,9 @@ def run_ingest(spark: SparkSession, base_dir: str, target: str | None = None,
     return target, run_available(query)
 
 
-def ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def ingest_stream(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Ingest every stored frame through the streaming job; return the published trades."""
-    target, _ = run_ingest(spark, base_dir)
+    target, _ = run_ingest(spark, base_dir, target)
     return read_published(spark, f"{target}/records")
 
 
