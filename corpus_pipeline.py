@@ -17,6 +17,10 @@ from tradeflow.llm.toxicity import fit_toxicity, toxicity
 from tradeflow.session import materialize
 
 
+SIMILAR_PERCENT = 80
+"""Jaccard similarity of word shingles from which two texts count as near duplicates."""
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that score below 0.5 for toxicity."""
     model = fit_toxicity(docs, spark.read.parquet(f"{base_dir}/labels.parquet"))
@@ -28,7 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
     Documents of null id can't be told apart and stay.
     """
-    dropped = near_duplicates(spark, docs).where("not kept").select("doc_id").distinct()
+    dropped = near_duplicates(spark, docs, SIMILAR_PERCENT).where("not kept").select("doc_id").distinct()
     rest = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
     return rest.where("doc_id is not null").dropDuplicates(["doc_id"]).union(rest.where("doc_id is null"))
 
