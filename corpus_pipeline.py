@@ -48,8 +48,8 @@ def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Place and checksum of each document in the stored token ids."""
-    return stored_tokens(spark, docs)
+    """Place and checksum of each document in the token ids, which are stored in the mixture's random order."""
+    return stored_tokens(spark, docs, keep_order=True)
 
 
 STAGES = [

@@ -71,10 +71,10 @@ def ids_crc32(ids) -> int:
     return zlib.crc32(ids.astype("<u4").tobytes())
 
 
-def stored_tokens(spark: SparkSession, documents: DataFrame) -> DataFrame:
+def stored_tokens(spark: SparkSession, documents: DataFrame, keep_order: bool = False) -> DataFrame:
     """Write the documents' token ids to new files and read back where each lies, with a checksum."""
     path = run_dir(spark, "tokens")
-    write_tokens(spark, documents, path, tokenizer_file(), END_ID)
+    write_tokens(spark, documents, path, tokenizer_file(), END_ID, keep_order)
     return read_tokens(spark, path, ids_crc32, "long").withColumnRenamed("value", "ids_crc32")
 
 

@@ -5,7 +5,7 @@ A stored corpus is a folder with two Parquet tables:
 * ``codes`` (token, bits): code lengths of one canonical Huffman code for all ids, from
   their counts in the whole corpus.  The codes follow from the lengths.
 * ``blocks`` (part, block, first_token, doc_ids, doc_tokens, n_tokens, bits, checkpoints): whole
-  documents in ascending order of id (nulls first).  Each block can be decoded alone, and from each
+  documents, in ascending order of id (nulls first) or as their rows came.  Each block can be decoded alone, and from each
   of its checkpoints (bit offsets).  ``first_token`` counts from the start of the part.
 
 Parquet keeps the blocks readable from any store that Spark reads, and a lost task writes
@@ -91,14 +91,17 @@ def _compress(lengths: np.ndarray):
     return run
 
 
-def write_tokens(spark: SparkSession, documents: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
+def write_tokens(spark: SparkSession, documents: DataFrame, path: str, tokenizer_path: str, end_id: int,
+                 keep_order: bool = False) -> None:
     """Store the ids of every whole text of ``documents`` (doc_id, text), each followed by ``end_id``.
 
     A null text is empty.  Rows that repeat a doc_id are stored as often as they come.
+    They are sorted by doc_id, unless ``keep_order`` asks for the order that ``documents`` has, such as that of a mixture.
     """
-    order = ["doc_id", F.xxhash64("text")]
-    ordered = (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-               .repartitionByRange(*order).sortWithinPartitions(*order))
+    ordered = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    if not keep_order:
+        order = ["doc_id", F.xxhash64("text")]
+        ordered = ordered.repartitionByRange(*order).sortWithinPartitions(*order)
     plain = materialize(spark, ordered.mapInArrow(_pack(tokenizer_path, end_id), f"{HEAD}, ids binary"), "token-ids")
     counted = (plain.select("ids", "n_tokens").mapInArrow(_count_ids, "token long, count long")
                .groupBy("token").agg(F.sum("count").alias("count")).collect())  # a row per vocabulary entry at most
