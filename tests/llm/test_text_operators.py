@@ -94,6 +94,20 @@ def test_toxicity_on_held_out_texts():
     assert ((model.scores(["", "a", "é" * 99]) >= 0) & (model.scores(["", "a", "é" * 99]) <= 1)).all()
 
 
+def test_toxicity_of_phrases_of_ordinary_words():
+    rng = random.Random(5)
+    vocabulary = ["".join(rng.choices(("ba", "co", "du", "fe", "gi", "lo", "mi"), k=3)) for _ in range(200)]
+    phrases = [rng.sample(vocabulary, 6) for _ in range(6)]
+
+    def text(toxic):  # either kind has the same words equally often; only their order differs
+        parts = [rng.choice(phrases) if k % 4 == 0 else rng.choices(vocabulary, k=6) for k in range(20)]
+        return " ".join(" ".join(p if toxic or k % 4 else rng.sample(p, 6)) for k, p in enumerate(parts))
+    bad, good = [text(True) for _ in range(300)], [text(False) for _ in range(500)]
+    model = fit_texts(bad[:200], good[:400])
+    assert (model.scores(bad[200:]) >= 0.5).mean() > 0.9
+    assert (model.scores(good[400:]) >= 0.5).mean() < 0.1
+
+
 def test_personal_data_spans(spark):
     texts = ["é mail a.b@c-d.org.x_y@z.de, ip 1.2.3.4.5.6.7.8 999.1.1.1", "card 4111 1111 1111 1111 or 4111 1111 1111 1112",
              "call +49 (0)30-1234567.", "iban DE89 3704 0044 0532 0130 00, DE88 3704 0044 0532 0130 00", "", None, "1." * 5000]

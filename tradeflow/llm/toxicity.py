@@ -1,11 +1,15 @@
 """Toxicity of texts by compression distance.
 
-Two zstandard dictionaries share a body trained on ordinary text.  One also holds
-the vocabulary that marks toxic text, the other neutral filler of the same length,
-so that a window's two compressed lengths differ only if it uses that vocabulary,
-also in parts of words that were never seen whole.  How many windows of a text differ,
-and by how much, is turned into a score between 0 and 1 by a logistic calibration on
-labelled texts that the dictionaries were not trained on.
+Each window of a text is compressed with two pairs of zstandard dictionaries:
+
+* One dictionary is trained on toxic text and one on ordinary text.  They tell apart the phrases of
+  either kind, also those made of ordinary words.
+* Two more share the body trained on ordinary text.  One also holds the vocabulary that marks toxic
+  text, the other neutral filler of the same length, so that a window's two compressed lengths
+  differ only if it uses that vocabulary, also in parts of words that were never seen whole.
+
+How many windows of a text differ, and by how much, is turned into a score between 0 and 1 by a
+logistic calibration on labelled texts that the dictionaries were not trained on.
 
 The model learns from a bounded sample of labelled rows (``SAMPLE_TOXIC``,
 ``SAMPLE_ORDINARY`` and ``SAMPLE_CHARS``).  Scores cover every whole text.
@@ -71,9 +75,9 @@ def _marking_words(toxic: list[str], ordinary: list[str]) -> list[str]:
     return [word for _, word in sorted(found)]
 
 
-def _body(ordinary: list[str]) -> bytes:
-    """Dictionary content trained on ordinary text; with too little text to train on, the text itself."""
-    samples = [text.lower().encode() for text in ordinary]
+def _body(texts: list[str]) -> bytes:
+    """Dictionary content trained on texts of one kind; with too little text to train on, the text itself."""
+    samples = [text.lower().encode() for text in texts]
     try:
         return zstandard.train_dictionary(BODY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:
@@ -82,16 +86,19 @@ def _body(ordinary: list[str]) -> bytes:
 
 @dataclass
 class ToxicityModel:
-    """Two dictionaries and the calibration of their differences; small enough for any task."""
+    """Pairs of a toxic and an ordinary dictionary and the calibration of their differences; small enough for any task."""
 
-    toxic: bytes
-    ordinary: bytes
+    pairs: list[tuple[bytes, bytes]]
     center: np.ndarray
     scale: np.ndarray
     weights: np.ndarray
 
     def features(self, texts: list[str]) -> np.ndarray:
-        toxic, ordinary = _compressor(self.toxic).compress, _compressor(self.ordinary).compress
+        return np.hstack([self._differences(texts, *pair) for pair in self.pairs])
+
+    @staticmethod
+    def _differences(texts: list[str], with_toxic: bytes, with_ordinary: bytes) -> np.ndarray:
+        toxic, ordinary = _compressor(with_toxic).compress, _compressor(with_ordinary).compress
         rows = []
         for text in texts:
             data = text.lower().encode()
@@ -130,12 +137,13 @@ def fit_texts(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
     marks = (" " + " ".join(_marking_words(toxic[::2], ordinary[::2])) + " ").encode()
     filler = np.random.default_rng(0).integers(128, 192, len(marks)).astype(np.uint8).tobytes()
     body = _body(ordinary[::2] or toxic[::2] or ["text"])
-    model = ToxicityModel(body + marks, body + filler, np.zeros(1), np.ones(1), np.zeros(1))
+    pairs = [(_body(toxic[::2] or ["text"]), body), (body + marks, body + filler)]
+    model = ToxicityModel(pairs, np.zeros(1), np.ones(1), np.zeros(1))
     held = toxic[1::2] + ordinary[1::2]
     labels = np.repeat([1.0, 0.0], [len(toxic[1::2]), len(ordinary[1::2])])
     if len(np.unique(labels)) < 2:
         share = np.clip(len(toxic) / max(1, len(toxic) + len(ordinary)), 1e-9, 1 - 1e-9)
-        model.weights = np.append(np.zeros(27), np.log(share / (1 - share)))
+        model.weights = np.append(np.zeros(27 * len(pairs)), np.log(share / (1 - share)))
         return model
     inputs = model.features(held)
     model.center, model.scale = inputs.mean(axis=0), inputs.std(axis=0) + 1e-6
