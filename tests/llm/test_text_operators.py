@@ -120,6 +120,14 @@ def test_personal_data_spans(spark):
     assert len(found[6]) == 1250
 
 
+def test_account_numbers_end_before_the_next_word(spark):
+    numbers = ["ES9121000418450200051332", "AT61 1904 3002 3457 3201", "BE68539007547034", "NO93 8601 1117 947", "DE89370400440532013000"]
+    texts = [f"{number} BIC CAIXESBB" for number in numbers] + [" ".join(numbers), "ES9121000418450200051332X", "ES91 2100 0418 4502 0005"]
+    rows = find_personal_data(spark.createDataFrame(list(enumerate(texts)), DOCS)).orderBy("doc_id").collect()
+    found = [[texts[r.doc_id][s.start:s.end] for s in r.personal_data if s.kind == "iban"] for r in rows]
+    assert found == [*([number] for number in numbers), numbers, [], []]
+
+
 def test_decontamination_counts_words(spark):
     item = [f"w{k}" for k in range(12)]
     docs = [(1, "a " + " ".join(item[:10]).upper() + " b"), (2, " ".join(item[:9])), (3, "x " + " ".join(item) + " " + " ".join(item)),

@@ -36,6 +36,32 @@ def _mod_97(match: Column) -> Column:
         step(rest, char))) == 1
 
 
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD TG",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+"""Characters of an account number by its country."""
+
+
+def _account_pattern() -> str:
+    """Account numbers, plain or in groups of four, each as long as its country's are.
+
+    The length ends a match where the number ends, whatever word follows.  Only countries that are not
+    listed take all groups that come.
+    """
+    forms = []
+    for length, countries in ACCOUNT_LENGTHS.items():
+        groups, rest = divmod(length - 4, 4)
+        forms.append(rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{groups}}}"
+                     + (rf"\x20?[A-Z0-9]{{{rest}}}" if rest else ""))
+    listed_countries = "|".join(ACCOUNT_LENGTHS.values()).replace(" ", "|")
+    forms.append(rf"(?!{listed_countries})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{2,7}}+(?:\x20?[A-Z0-9]{{1,3}}+)?+")
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(forms)})(?![A-Za-z0-9])"
+
+
 @dataclass(frozen=True)
 class Kind:
     """``always``: its confirmed spans are reported whatever the score."""
@@ -58,8 +84,7 @@ KINDS = [
          lambda m: F.length(_digits(m)).between(16, 19) & F.call_function("luhn_check", _digits(m)), 0.6, "card|credit|visa|pay"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]",
          lambda m: F.length(_digits(m)).between(8, 15), 0.6, "phone|tel|call|mobile"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}+(?:\x20?[A-Z0-9]{1,3}+)?+(?![A-Za-z0-9])",
-         _mod_97, 0.6, "iban|account|bank", always=False),
+    Kind("iban", _account_pattern(), _mod_97, 0.6, "iban|account|bank", always=False),
 ]
 BASE_KINDS = [kind.name for kind in KINDS if kind.always]
 RUN = 256
