@@ -3,6 +3,7 @@
 Addresses, numbers and insults in them are invented for the tests.
 """
 
+import gzip
 import random
 import re
 import zlib
@@ -229,3 +230,23 @@ def test_archive_records_refer_to_their_response(spark):
     assert "title: A & B" in meta.content and text.source_headers == {"server": "s"}
     assert text.block_digest == digest(text.content.encode()) and f"Concurrent-To: {meta.record_id}".encode() in text.record
     assert len(rows) == 4
+
+
+def test_archive_records_of_encoded_responses(spark):
+    page = "<html lang=fr><title>Été</title><p>Un deux</p></html>".encode()
+
+    def chunks(data):
+        return b"".join(b"%X;x=1\r\n%s\r\n" % (len(x), x) for x in (data[:9], data[9:], b""))
+    zipped, bare = gzip.compress(page[:20]) + gzip.compress(page[20:]), zlib.compressobj(wbits=-15)
+    bodies = [("Content-Encoding: gzip", zipped), ("Transfer-Encoding: chunked", chunks(page)),
+              ("Content-Encoding: GZIP\r\nTransfer-Encoding: chunked", chunks(zipped)), ("Transfer-Encoding: gzip, chunked", chunks(zipped)),
+              ("Content-Encoding: deflate", zlib.compress(page)), ("Content-Encoding: deflate", bare.compress(page) + bare.flush()),
+              ("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", page)]  # undone by the capture, headers left
+    own = {"WARC-Payload-Digest": "sha1:MADEUP", "WARC-IP-Address": "192.0.2.7"}
+    responses = [(str(k), b"HTTP/1.1 200 OK\r\n" + head.encode() + b"\r\n\r\n" + body, own) for k, (head, body) in enumerate(bodies)]
+    frame = spark.createDataFrame(responses, "record_id string, block binary, warc_headers map<string,string>")
+    rows = derive_records(frame.withColumns({"target_uri": F.lit("u"), "date": F.lit("d")})).collect()
+    assert [r.content for r in rows if r.type == "conversion"] == ["Un deux"] * len(bodies)
+    assert all("title: Été\r\nlanguage: fr" in r.content for r in rows if r.type == "metadata")
+    assert all(r.source_digest == "sha1:MADEUP" and r.source_warc_headers == own for r in rows)
+    assert all(b"\r\nSource-WARC-IP-Address: 192.0.2.7\r\n" in r.record for r in rows)

@@ -3,6 +3,7 @@
 Each response gives two records that refer to it: one of type ``metadata`` with what
 its HTTP headers and page head say, and one of type ``conversion`` with the page's text.
 Their ids are hashed from the response's id, so a repeated run gives the same records.
+Both carry the response's own WARC headers, each under its name with ``Source-`` before it.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,10 +27,15 @@ TAG = re.compile(r"<[!/?a-z][^<>]*>?", re.I)
 TITLE = re.compile(r"<title\b[^>]*>([^<]*)", re.I)
 LANGUAGE = re.compile(r"<html\b[^<>]*?\blang\s*=\s*[\"']?([\w-]+)", re.I)
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w-]+)", re.I)
+CHUNK = re.compile(rb"[ \t]*([0-9a-f]+)[ \t]*(?:;[^\r\n]*)?\r\n", re.I)
+ZLIB_FORMATS = {"gzip": [31], "x-gzip": [31], "deflate": [15, -15]}
+"""``wbits`` to try for each coding: servers send deflate with and without the zlib header."""
+PIECE = 65_536
 NAMES = ["record_id", "type", "refers_to", "target_uri", "date", "source_headers", "source_digest",
-         "block_digest", "content", "record"]
+         "block_digest", "content", "record", "source_warc_headers"]
 SCHEMA = ("record_id string, type string, refers_to string, target_uri string, date string, "
-          "source_headers map<string,string>, source_digest string, block_digest string, content string, record binary")
+          "source_headers map<string,string>, source_digest string, block_digest string, content string, record binary, "
+          "source_warc_headers map<string,string>")
 
 
 def plain_text(page: str) -> str:
@@ -53,6 +61,49 @@ def parse_http(block: bytes) -> tuple[str, dict[str, str], bytes]:
     return status, headers, body
 
 
+def _unchunked(body: bytes) -> bytes:
+    """The data of all chunks, and what follows a damaged one; a body that is not in chunks (any more) stays as it is."""
+    parts, at = [], 0
+    while chunk := CHUNK.match(body, at):
+        start, size = chunk.end(), int(chunk[1], 16)
+        at = start + size
+        if not size or body[at:at + 2] not in (b"\r\n", b""):
+            at = len(body) if not size else chunk.start()
+            break
+        parts.append(body[start:at])
+        at += 2
+    return b"".join(parts) + body[at:]
+
+
+def _inflated(body: bytes, formats: list[int]) -> bytes:
+    """The data of all members, as far as they can be read; a body that is not compressed (any more) stays as it is."""
+    for wbits in formats:
+        parts, at, ended = [], 0, False
+        with suppress(zlib.error):
+            while at < len(body):
+                stream = zlib.decompressobj(wbits)
+                while at < len(body) and not stream.eof:
+                    parts.append(stream.decompress(body[at:at + PIECE]))
+                    at = min(at + PIECE, len(body)) - len(stream.unused_data)
+                ended = ended or stream.eof
+        if ended or any(parts):
+            return b"".join(parts)
+    return body
+
+
+def unencoded(headers: dict[str, str], body: bytes) -> bytes:
+    """The body as it was before chunking, gzip and deflate; any other coding stays, with those under it."""
+    codings = f"{headers.get('content-encoding', '')},{headers.get('transfer-encoding', '')}".lower().split(",")
+    for coding in filter(None, map(str.strip, reversed(codings))):
+        if coding == "chunked":
+            body = _unchunked(body)
+        elif coding in ZLIB_FORMATS:
+            body = _inflated(body, ZLIB_FORMATS[coding])
+        elif coding != "identity":
+            break
+    return body
+
+
 def _decoded(headers: dict[str, str], body: bytes) -> str:
     named = CHARSET.search(headers.get("content-type", "")) or CHARSET.search(body[:2048].decode("latin-1"))
     try:
@@ -64,7 +115,8 @@ def _decoded(headers: dict[str, str], body: bytes) -> str:
 def derived_records(response: dict) -> list[dict]:
     """The metadata and the conversion record of one response; a null block counts as empty."""
     status, headers, body = parse_http(response["block"] or b"")
-    page, source = _decoded(headers, body), digest(body)
+    page, warc = _decoded(headers, unencoded(headers, body)), dict(response.get("warc_headers") or {})
+    source = next((value for name, value in warc.items() if name.lower() == "warc-payload-digest" and value), digest(body))
     title, language = TITLE.search(page), LANGUAGE.search(page)
     fields = {"http-status": status, "title": " ".join(html.unescape(title[1]).split()) if title else "",
               "language": language[1] if language else headers.get("content-language", ""),
@@ -78,13 +130,15 @@ def derived_records(response: dict) -> list[dict]:
         lines = {"WARC-Type": kind, "WARC-Record-ID": ids[kind], "WARC-Date": response["date"],
                  "WARC-Target-URI": response["target_uri"], "WARC-Refers-To": response["record_id"],
                  "WARC-Concurrent-To": ids["conversion" if kind == "metadata" else "metadata"],
-                 "WARC-Block-Digest": digest(data), "Content-Type": media, "Content-Length": len(data)}
+                 "WARC-Block-Digest": digest(data), "Content-Type": media, "Content-Length": len(data),
+                 **{f"Source-{name}": " ".join(value.splitlines()) for name, value in warc.items() if value is not None}}
         head = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in lines.items() if v is not None)
         rows.append({"record_id": ids[kind], "type": kind, "refers_to": response["record_id"],
                      "target_uri": response["target_uri"], "date": response["date"],
                      "source_headers": list(headers.items()), "source_digest": source,
                      "block_digest": digest(data), "content": content,
-                     "record": head.encode() + b"\r\n" + data + b"\r\n\r\n"})
+                     "record": head.encode() + b"\r\n" + data + b"\r\n\r\n",
+                     "source_warc_headers": list(warc.items())})
     return rows
 
 
@@ -92,8 +146,11 @@ def derive_records(responses: DataFrame) -> DataFrame:
     """Two records for each row of ``responses`` (record_id, target_uri, date, block), in one pass.
 
     ``block`` is the HTTP response with its headers.  ``record`` holds a result's bytes as a WARC file has them.
+    An optional column ``warc_headers`` (map of strings) has the response's WARC headers.  Its payload digest is
+    kept; without one it is computed from the body as captured.
     """
-    kinds = [pa.string()] * 5 + [pa.map_(pa.string(), pa.string())] + [pa.string()] * 3 + [pa.binary()]
+    kinds = [pa.string()] * 5 + [pa.map_(pa.string(), pa.string())] + [pa.string()] * 3 + [
+        pa.binary(), pa.map_(pa.string(), pa.string())]
     schema = pa.schema(list(zip(NAMES, kinds)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,4 +158,5 @@ def derive_records(responses: DataFrame) -> DataFrame:
             for start in range(0, batch.num_rows, 256):
                 rows = [row for response in batch.slice(start, 256).to_pylist() for row in derived_records(response)]
                 yield pa.RecordBatch.from_pylist(rows, schema)
-    return responses.select("record_id", "target_uri", "date", "block").mapInArrow(run, SCHEMA)
+    optional = [name for name in ["warc_headers"] if name in responses.columns]
+    return responses.select("record_id", "target_uri", "date", "block", *optional).mapInArrow(run, SCHEMA)
