@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.llm.decontamination import contamination
+from tradeflow.llm.exact_dedup import exact_duplicates
+from tradeflow.llm.filter_audit import check_texts, filter_interactions
+from tradeflow.llm.lexical_search import search
 from tradeflow.llm.line_dedup import remove_repeated_lines
 from tradeflow.llm.mixing import mix_sources
 from tradeflow.llm.near_dedup import near_duplicates
@@ -108,3 +111,21 @@ def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier one up to two edits."""
     return remove_repeated_lines(spark, _table(spark, base_dir, "documents"))
+
+
+def quality_filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five quality filters remove from each language in every order, and what good and toxic text goes with it."""
+    labels = _table(spark, base_dir, "labels").groupBy("doc_id").agg(
+        F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic"))
+    checked = check_texts(spark, _table(spark, base_dir, "documents")).join(labels, "doc_id", "left")
+    return filter_interactions(spark, checked, ["short", "repetitive", "capitals", "symbols", "repeated"], ["good", "toxic"], "ABCDE")
+
+
+def exact_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group of equal texts of every document, white space aside, and which one of each to keep."""
+    return exact_duplicates(spark, _table(spark, base_dir, "documents"))
+
+
+def documents_nearest_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 documents that rank highest for the text of each benchmark item."""
+    return search(spark, _table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"), "item_id")
