@@ -39,6 +39,12 @@ BAD_FRAMES = [
     ("not json", "malformed"),
     ("{}", "malformed"),
     ('{"e":"aggTrade"}', "malformed"),
+    (SAMPLE + "]", "malformed"),
+    (SAMPLE + "] junk", "malformed"),
+    (SAMPLE + "],[1", "malformed"),
+    (SAMPLE + ",1", "malformed"),
+    (SAMPLE + SAMPLE, "malformed"),
+    (" " + SAMPLE + "\n", None),
     (_variant('"s":"XXXUSDQ",', ""), "bad_symbol"),
     (_variant('"s":"XXXUSDQ"', '"s":null'), "bad_symbol"),
     (_variant('"s":"XXXUSDQ"', '"s":""'), "bad_symbol"),

@@ -21,14 +21,16 @@ PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 def with_parsed(df: DataFrame, text: Column, name: str = "_doc") -> DataFrame:
     """Add the VARIANT of a JSON text; null when the text is not exactly one JSON value.
 
-    The parser ignores what follows a value, so the text is parsed as the only element of an
-    array.  Of repeated keys the last one counts, as most JSON readers have it.  The value comes out
-    of a generator, which filters on decoded fields do not pass: each text is parsed once.
+    The parser ignores what follows a value, so the text is parsed as the first element of an array whose
+    second one is the text's own hash: a text that ends the array early, or adds elements, misses it.  Of repeated
+    keys the last one counts, as most JSON readers have it.  The value comes out of a generator, which filters on
+    decoded fields do not pass: each text is parsed once.
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    mark = F.xxhash64(text)
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
     only = F.transform(F.array(whole), lambda v: F.when(
-        F.try_variant_get(v, "$[1]", "variant").isNull(), F.try_variant_get(v, "$[0]", "variant")))
+        F.try_variant_get(v, "$[1]", "bigint") == mark, F.try_variant_get(v, "$[0]", "variant")))
     return df.select("*", F.explode(only).alias(name))
 
 
