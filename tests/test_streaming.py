@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import shutil
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tradeflow.plans import frames as PF
 from tradeflow.plans import topics as PT
 from tradeflow.streaming import consumers as SC
 from tradeflow.streaming import enrich, event_time, ingest, wallclock
-from tradeflow.streaming.runner import store_dropped_rows
+from tradeflow.streaming.runner import DroppedRows
 from tests.support import assert_same_frames, assert_same_rows
 
 
@@ -121,16 +122,21 @@ def test_event_time_bars_close_and_count_drops(spark, tmp_path):
                 os.utime(landing / f"file-{i}.parquet", (1_000_000 + i, 1_000_000 + i))
     trades = stream_table(spark, str(landing), "trade_log", max_files_per_trigger=1,
                           file_name="file-*.parquet")
-    query = event_time.start_event_time_bars(trades, checkpoint=str(tmp_path / "cp"),
-                                             output_path=str(tmp_path / "bars"), delay="0 seconds")
-    result = ingest.run_available(query)
+    dropped = DroppedRows(spark, str(tmp_path / "dropped"))
+    # Spark keeps one progress event, the stored report has every batch.
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "1")
+    query = event_time.start_event_time_bars(trades, checkpoint=str(tmp_path / "cp"), output_path=str(tmp_path / "bars"),
+                                             delay="0 seconds", dropped=dropped)
+    spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    ingest.run_available(query)
+    dropped.wait()
     bars = {r.bucket_start_ms: (r.price, r.quantity)
             for r in spark.read.parquet(str(tmp_path / "bars")).collect()}
     assert bars == {100000: (Decimal("2"), Decimal("2")), 120000: (Decimal("3"), Decimal("1")),
                     140000: (Decimal("4"), Decimal("1"))}
-    assert result.rows_dropped_by_watermark == 1
-    store_dropped_rows(spark, query, str(tmp_path / "dropped"))
-    assert spark.read.parquet(str(tmp_path / "dropped")).agg(F.sum("rows_dropped")).first()[0] == 1
+    stored = spark.read.parquet(str(tmp_path / "dropped"))
+    assert stored.agg(F.sum("rows_dropped")).first()[0] == 1
+    assert stored.count() >= len(batches)
 
 
 def test_wall_clock_bars_flush_when_idle(spark, sf_small, tmp_path):
@@ -219,26 +225,12 @@ def test_bar_publisher_restarts_without_repeating_a_bar(spark, sf_small, tmp_pat
     assert 0 < counts[0] < counts[1] == counts[2]
 
 
-def test_wall_clock_bars_merge_in_order_of_arrival(spark):
-    from decimal import Decimal
-    from tradeflow.operators import bars as B
-    # Made-up records of one symbol, out of id order, one with an unset time.
-    rows = [(5, 1, "10", "1", 500, True), (3, 2, "11", "2", 0, False), (9, 3, "12", "-1", 900, True),
-            (7, 4, "13", "0.5", 700, False)]
-
-    def partials(part, batch_id):
-        decoded = spark.createDataFrame(
-            [("X", i, o, Decimal(p), Decimal(q), t, m, []) for i, o, p, q, t, m in part],
-            "symbol string, agg_trade_id long, offset long, price decimal(18,8), quantity decimal(18,8), "
-            "trade_ts_ms long, buyer_is_maker boolean, unknown_keys array<string>")
-        return wallclock.batch_partials(decoded, 0, batch_id)
-
-    bar = B.finish_bars(partials(rows, 0)).first()
-    # Last by id is 9 (price 12, time 900); first set time by id is id 5 (500).
-    assert (bar["price"], bar["window_start"], bar["window_end"]) == (Decimal("12"), 500, 900)
-    assert bar["quantity"] == Decimal("2.5") and bar["total_price"] == Decimal("26.5")
-    assert bar["direction"] == "SELL"
-    # Over two batches, the later batch arrives last; the first has no set time.
-    both = partials(rows[1:2], 1).unionByName(partials(rows[:1] + rows[3:], 2))
-    bar = B.finish_bars(B.merge_partial_bars(both)).first()
-    assert (bar["price"], bar["window_start"], bar["window_end"]) == (Decimal("13"), 500, 700)
+def test_wall_clock_batch_that_died_gives_the_same_windows(spark, sf_small, tmp_path):
+    """Only the log of planned batches survives: the first batch is run again, later, with its own time."""
+    bars = wallclock.processing_time_bars(spark, sf_small, str(tmp_path / "first"))
+    planned, again = tmp_path / "first" / "checkpoint" / "bars", tmp_path / "again" / "checkpoint" / "bars"
+    shutil.copytree(planned / "sources", again / "sources")
+    (again / "offsets").mkdir()
+    shutil.copy(planned / "offsets" / "0", again / "offsets" / "0")
+    shutil.copy(planned / "metadata", again / "metadata")
+    assert_same_frames(wallclock.processing_time_bars(spark, sf_small, str(tmp_path / "again")), bars)

@@ -69,7 +69,7 @@ def test_bar_encode_has_exact_keys(spark, sf_small):
 def test_kafka_options():
     opts = TP.kafka_source_options("b1:9092", "t", "g", "latest", 1000)
     assert opts["subscribe"] == "t" and opts["startingOffsets"] == "latest"
-    assert opts["kafka.group.id"] == "g" and opts["maxOffsetsPerTrigger"] == "1000"
+    assert opts["groupIdPrefix"] == "g" and "kafka.group.id" not in opts and opts["maxOffsetsPerTrigger"] == "1000"
     assert TP.kafka_sink_options("b1:9092", "t") == {"kafka.bootstrap.servers": "b1:9092", "topic": "t"}
 
 

@@ -60,14 +60,14 @@ def bar_decode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def raw_topic_source(spark: SparkSession, base_dir: str, servers: str | None = None,
-                     topic: str = R.RAW_TOPIC, group_id: str | None = None) -> DataFrame:
+                     topic: str = R.RAW_TOPIC, group_prefix: str | None = None) -> DataFrame:
     """Every raw-topic record from the earliest offset, value as text.
 
     With ``servers`` the topic is read from Kafka; otherwise the stored
     records under ``base_dir`` stand in for it.
     """
     records = TP.read_topic(spark, path=f"{base_dir.rstrip('/')}/raw_records.parquet",
-                            servers=servers, topic=topic, group_id=group_id)
+                            servers=servers, topic=topic, group_prefix=group_prefix)
     return TP.value_text(records)
 
 

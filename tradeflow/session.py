@@ -19,8 +19,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
-    # Streaming jobs store their dropped rows per batch from these when they end.
-    "spark.sql.streaming.numRecentProgressUpdates": "10000",
 }
 
 

@@ -13,19 +13,23 @@ from pyspark.sql import functions as F
 from tradeflow import schemas
 
 
-def kafka_source_options(servers: str, topic: str, group_id: str | None = None,
+def kafka_source_options(servers: str, topic: str, group_prefix: str | None = None,
                          starting_offsets: str = "earliest",
                          max_offsets_per_trigger: int | None = None,
                          fail_on_data_loss: bool = True) -> dict[str, str]:
-    """Options for ``format("kafka")`` reads of one topic; by default lost offsets end the read."""
+    """Options for ``format("kafka")`` reads of one topic; by default lost offsets end the read.
+
+    Every query gets a consumer group of its own, named with ``group_prefix``: queries that share a group would
+    each read only a part of the topic.
+    """
     options = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
         "failOnDataLoss": str(fail_on_data_loss).lower(),
     }
-    if group_id:
-        options["kafka.group.id"] = group_id
+    if group_prefix:
+        options["groupIdPrefix"] = group_prefix
     if max_offsets_per_trigger:
         options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
     return options
@@ -37,14 +41,14 @@ def kafka_sink_options(servers: str, topic: str) -> dict[str, str]:
 
 
 def read_topic(spark: SparkSession, *, path: str | None = None, servers: str | None = None,
-               topic: str | None = None, group_id: str | None = None,
+               topic: str | None = None, group_prefix: str | None = None,
                starting_offsets: str = "earliest", since_ms: int | None = None) -> DataFrame:
     """Batch read of a topic: from Kafka when ``servers`` is given, else stored records.
 
     ``since_ms`` reads only Kafka records sent at or after that epoch time.
     """
     if servers:
-        options = kafka_source_options(servers, topic, group_id, starting_offsets)
+        options = kafka_source_options(servers, topic, group_prefix, starting_offsets)
         if since_ms is not None:
             options["startingTimestamp"] = str(since_ms)
         return spark.read.format("kafka").options(**options).load()
@@ -52,13 +56,13 @@ def read_topic(spark: SparkSession, *, path: str | None = None, servers: str | N
 
 
 def stream_topic(spark: SparkSession, *, path: str | None = None, servers: str | None = None,
-                 topic: str | None = None, group_id: str | None = None,
+                 topic: str | None = None, group_prefix: str | None = None,
                  starting_offsets: str = "earliest",
                  max_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of a topic; stored record files stand in where no broker exists."""
     if servers:
         return (spark.readStream.format("kafka")
-                .options(**kafka_source_options(servers, topic, group_id, starting_offsets,
+                .options(**kafka_source_options(servers, topic, group_prefix, starting_offsets,
                                                 max_per_trigger))
                 .load())
     reader = spark.readStream.schema(schemas.TOPIC_RECORDS)

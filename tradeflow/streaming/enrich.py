@@ -21,7 +21,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tradeflow import session
 from tradeflow.functions.time import epoch_ms, floor_to
@@ -29,7 +29,7 @@ from tradeflow.operators import bars as B
 from tradeflow.operators import records as R
 from tradeflow.sources import topics as TP
 from tradeflow.sources.tables import read_table, stream_stored_table
-from tradeflow.streaming.runner import StreamReport, run_available, store_dropped_rows
+from tradeflow.streaming.runner import DroppedRows, StreamReport, run_available
 
 WINDOW_MS = 5000
 
@@ -75,30 +75,39 @@ def stream_bars(records: DataFrame, watermark_delay: str) -> DataFrame:
     return B.finish_bars(with_bucket)
 
 
+def to_topic(records: DataFrame, checkpoint: str, path: str | None = None, servers: str | None = None,
+             topic: str | None = None) -> DataStreamWriter:
+    """Append-mode writer of a stream of topic records: to Kafka with ``servers``, else to the folder ``path``."""
+    writer = records.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    if servers:
+        return writer.format("kafka").options(**TP.kafka_sink_options(servers, topic))
+    return writer.format("parquet").option("path", path)
+
+
+def start_quarantine(records: DataFrame, checkpoint: str, path: str, available_now: bool = False) -> StreamingQuery:
+    """Start the stateless query that stores the raw-topic records which no bar can count."""
+    writer = (rejected_records(R.decode_trades(records)).writeStream.format("parquet").option("path", path)
+              .option("checkpointLocation", checkpoint))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
 def start_enrich(records: DataFrame, *, checkpoint: str, quarantine_path: str,
                  output_path: str | None = None, servers: str | None = None,
                  topic: str = R.ENRICHED_TOPIC, watermark_delay: str = "10 minutes",
-                 published: DataFrame | None = None,
+                 published: DataFrame | None = None, dropped: DroppedRows | None = None,
                  available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the bar query and the quarantine query over a stream of raw-topic records.
 
-    Bars that ``published`` names were sent outside the stream and are left out.
+    Bars that ``published`` names were sent outside the stream and are left out.  ``dropped`` stores how many
+    records came too late for their bar.
     """
     out = bar_records_with_bucket(stream_bars(records, watermark_delay), topic)
     if published is not None:
         out = without_published(out, published)
-    writer = out.writeStream.outputMode("append").option("checkpointLocation", f"{checkpoint}/bars")
-    if servers:
-        writer = writer.format("kafka").options(**TP.kafka_sink_options(servers, topic))
-    else:
-        writer = writer.format("parquet").option("path", output_path)
+    writer = to_topic(out, f"{checkpoint}/bars", output_path, servers, topic)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    bars_query = writer.start()
-
-    qwriter = (rejected_records(R.decode_trades(records)).writeStream.format("parquet").option("path", quarantine_path)
-               .option("checkpointLocation", f"{checkpoint}/quarantine"))
-    qwriter = qwriter.trigger(availableNow=True) if available_now else qwriter
-    return bars_query, qwriter.start()
+    bars_query = dropped.start(writer) if dropped else writer.start()
+    return bars_query, start_quarantine(records, f"{checkpoint}/quarantine", quarantine_path, available_now)
 
 
 def read_bars(spark: SparkSession, *paths: str) -> DataFrame:
@@ -167,12 +176,13 @@ def publish_record_bars(spark: SparkSession, arriving: DataFrame, stored: DataFr
     ``target`` continues from the checkpoint and publishes only bars that are new.  Beside ``bars`` and
     ``closing``, ``target`` gets ``quarantine`` and ``dropped`` (rows behind the watermark, per batch).
     """
+    dropped = DroppedRows(spark, f"{target}/dropped")
     bars_query, quarantine_query = start_enrich(
         arriving, checkpoint=f"{target}/checkpoint", quarantine_path=f"{target}/quarantine",
         output_path=f"{target}/bars", topic=topic, watermark_delay=watermark_delay,
-        published=closing_bars(spark, target))
+        published=closing_bars(spark, target), dropped=dropped)
     run_available_pair(bars_query, quarantine_query)
-    store_dropped_rows(spark, bars_query, f"{target}/dropped")
+    dropped.wait()
     return publish_closing_bars(spark, target, stored, "timestamp", record_bars, topic)
 
 
@@ -198,19 +208,16 @@ def stream_trade_bars(trades: DataFrame, watermark_delay: str) -> DataFrame:
 
 def start_bar_publisher(trades: DataFrame, *, checkpoint: str, published: DataFrame, output_path: str | None = None,
                         servers: str | None = None, topic: str = R.ENRICHED_TOPIC,
-                        watermark_delay: str = "10 minutes",
+                        watermark_delay: str = "10 minutes", dropped: DroppedRows | None = None,
                         available_now: bool = True) -> StreamingQuery:
     """Publish each closed 5 s bar of a trade stream once (append mode, checkpointed).
 
     Bars that ``published`` names were sent outside the stream and are left out.
     """
-    out = bar_records_with_bucket(stream_trade_bars(trades, watermark_delay), topic)
-    writer = without_published(out, published).writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    if servers:
-        writer = writer.format("kafka").options(**TP.kafka_sink_options(servers, topic))
-    else:
-        writer = writer.format("parquet").option("path", output_path)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    out = without_published(bar_records_with_bucket(stream_trade_bars(trades, watermark_delay), topic), published)
+    writer = to_topic(out, checkpoint, output_path, servers, topic)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return dropped.start(writer) if dropped else writer.start()
 
 
 def publish_trade_bars(spark: SparkSession, arriving: DataFrame, stored: DataFrame, target: str,
@@ -223,10 +230,11 @@ def publish_trade_bars(spark: SparkSession, arriving: DataFrame, stored: DataFra
     checkpoint and leaves those out, so each bar is published once.  Trades of a later run that belong to
     a window already published don't change its record.
     """
-    query = start_bar_publisher(arriving, checkpoint=f"{target}/checkpoint", published=closing_bars(spark, target),
-                                output_path=f"{target}/bars", topic=topic, watermark_delay=watermark_delay)
-    run_available(query)
-    store_dropped_rows(spark, query, f"{target}/dropped")
+    dropped = DroppedRows(spark, f"{target}/dropped")
+    run_available(start_bar_publisher(
+        arriving, checkpoint=f"{target}/checkpoint", published=closing_bars(spark, target),
+        output_path=f"{target}/bars", topic=topic, watermark_delay=watermark_delay, dropped=dropped))
+    dropped.wait()
     return publish_closing_bars(spark, target, stored, "arrival_ts", lambda rows: B.trade_bars(rows, WINDOW_MS), topic)
 
 

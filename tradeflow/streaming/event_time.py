@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tradeflow import session
 from tradeflow.operators import bars as B
 from tradeflow.sources.tables import stream_stored_table
-from tradeflow.streaming.runner import StreamReport, run_available, store_dropped_rows
+from tradeflow.streaming.runner import DroppedRows, StreamReport, run_available
 
 
 def stream_event_time_bars(trades: DataFrame, delay: str, window_ms: int = 5000) -> DataFrame:
@@ -28,20 +28,21 @@ def stream_event_time_bars(trades: DataFrame, delay: str, window_ms: int = 5000)
 
 
 def start_event_time_bars(trades: DataFrame, *, checkpoint: str, output_path: str,
-                          delay: str = "10 seconds") -> StreamingQuery:
+                          delay: str = "10 seconds", dropped: DroppedRows | None = None) -> StreamingQuery:
     bars = stream_event_time_bars(trades, delay)
-    return (bars.writeStream.outputMode("append").format("parquet").option("path", output_path)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    writer = (bars.writeStream.outputMode("append").format("parquet").option("path", output_path)
+              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    return dropped.start(writer) if dropped else writer.start()
 
 
 def run_event_time_bars(spark: SparkSession, base_dir: str, delay: str = "10 seconds",
                         max_files_per_trigger: int | None = None) -> tuple[str, StreamReport]:
     target = session.run_dir(spark, "event_time_bars_watermarked")
     trades = stream_stored_table(spark, base_dir, "trade_log", max_files_per_trigger)
-    query = start_event_time_bars(trades, checkpoint=f"{target}/checkpoint",
-                                  output_path=f"{target}/bars", delay=delay)
-    result = run_available(query)
-    store_dropped_rows(spark, query, f"{target}/dropped")
+    dropped = DroppedRows(spark, f"{target}/dropped")
+    result = run_available(start_event_time_bars(trades, checkpoint=f"{target}/checkpoint",
+                                                 output_path=f"{target}/bars", delay=delay, dropped=dropped))
+    dropped.wait()
     return target, result
 
 

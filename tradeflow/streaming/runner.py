@@ -1,12 +1,14 @@
-"""Running streaming queries to the end of their input and reading their progress."""
+"""Running streaming queries to the end of their input, and storing what their watermarks drop."""
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+import threading
+import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
 
 @dataclass
@@ -17,14 +19,17 @@ class StreamReport:
     input_rows: int = 0
     rows_dropped_by_watermark: int = 0
     watermark: str | None = None
-    extra: dict = field(default_factory=dict)
 
     @property
     def watermark_ms(self) -> int | None:
-        if not self.watermark:
-            return None
-        text = self.watermark.replace("Z", "+00:00")
-        return int(dt.datetime.fromisoformat(text).timestamp() * 1000)
+        return event_ms(self.watermark)
+
+
+def event_ms(text: str | None) -> int | None:
+    """Epoch milliseconds of a time in a progress event."""
+    if not text:
+        return None
+    return int(dt.datetime.fromisoformat(text.replace("Z", "+00:00")).timestamp() * 1000)
 
 
 def report(query: StreamingQuery) -> StreamReport:
@@ -34,9 +39,7 @@ def report(query: StreamingQuery) -> StreamReport:
         out.input_rows += int(p.get("numInputRows", 0) or 0)
         for op in p.get("stateOperators", []) or []:
             out.rows_dropped_by_watermark += int(op.get("numRowsDroppedByWatermark", 0) or 0)
-        wm = (p.get("eventTime") or {}).get("watermark")
-        if wm:
-            out.watermark = wm
+        out.watermark = (p.get("eventTime") or {}).get("watermark") or out.watermark
     return out
 
 
@@ -50,13 +53,55 @@ def run_available(query: StreamingQuery, timeout_s: float | None = None) -> Stre
     return report(query)
 
 
-def store_dropped_rows(spark: SparkSession, query: StreamingQuery, path: str) -> None:
-    """Append to the table at ``path``, per batch of a finished query, the rows dropped behind the watermark.
+class DroppedRows(StreamingQueryListener):
+    """Appends to the table at ``path`` a row for each batch of a query: the rows dropped behind its watermark.
+
+    Rows are stored as the batches end, so a query may run for any time.  Start the query with ``start``::
 
-    Spark keeps as many batches of progress as ``spark.sql.streaming.numRecentProgressUpdates`` says.
+        query = DroppedRows(spark, "hdfs://shared/dropped").start(bars.writeStream.format("parquet")...)
     """
-    batches = [(str(query.runId), int(p["batchId"]), (p.get("eventTime") or {}).get("watermark"),
-                sum(int(op.get("numRowsDroppedByWatermark", 0) or 0) for op in p.get("stateOperators") or []))
-               for p in query.recentProgress if p]
-    spark.createDataFrame(batches, "run_id string, batch_id long, watermark string, rows_dropped long") \
-        .coalesce(1).write.mode("append").parquet(path)
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path, self.name = spark, path, f"reported-{uuid.uuid4().hex}"
+        self.run_id: str | None = None
+        self.ended = threading.Event()
+        self.failure: Exception | None = None
+
+    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+        self.spark.streams.addListener(self)
+        try:
+            return writer.queryName(self.name).start()
+        except Exception:
+            self.spark.streams.removeListener(self)
+            raise
+
+    def wait(self, timeout_s: float = 60) -> None:
+        """After the query has ended: wait until its last batch is stored."""
+        if not self.ended.wait(timeout_s):
+            raise TimeoutError(f"the report in {self.path} is not complete")
+        self.spark.streams.removeListener(self)
+        if self.failure is not None:
+            raise self.failure
+
+    def onQueryStarted(self, event) -> None:
+        if event.name == self.name:
+            self.run_id = str(event.runId)
+
+    def onQueryProgress(self, event) -> None:
+        batch = event.progress
+        if batch.name != self.name:
+            return
+        dropped = sum(op.numRowsDroppedByWatermark for op in batch.stateOperators)
+        row = (str(batch.runId), batch.batchId, (batch.eventTime or {}).get("watermark"), dropped)
+        try:
+            self.spark.createDataFrame([row], "run_id string, batch_id long, watermark string, rows_dropped long") \
+                .coalesce(1).write.mode("append").parquet(self.path)
+        except Exception as error:  # raised by wait(): a listener's own errors are only logged
+            self.failure = self.failure or error
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        if str(event.runId) == self.run_id:
+            self.ended.set()

@@ -1,25 +1,17 @@
 """Wall-clock enrichment: raw topic -> 5 s bars on the clock of the run -> enriched topic.
 
-A record belongs to the 5 s of wall-clock time in which the job takes it in, so no record is ever
-late, and a bar is published when its window's time has passed, even if no more input arrives.
-
-All records of a micro-batch share one window, so a batch is summed up by an ordinary hash aggregate
-with a map-side step, however hot a symbol is.  The bars of the open window (one partial bar per symbol)
-are carried from batch to batch in a small table.  A stream of clock ticks beside the records keeps
-batches coming while the input is idle.
-
-Inside a batch (aggTradeId, offset) orders the records; a later batch is a later arrival.
-
-Restarts: everything a batch writes lies in folders named by its id, and it reads only what the batch
-before it wrote.  A batch that died is run again with the same records and overwrites its own folders,
-so no trade is lost or repeated.  A Kafka sink is at-least-once, as Spark's Kafka writer is.
+A record belongs to the 5 s of wall-clock time in which the job takes it in.  Every record of a micro-batch is stamped
+with the batch's own time, which serves as event time: a watermark closes the windows and Spark's state store
+keeps the open ones.  A stream of clock ticks beside the records moves the watermark on while the input is idle, so a bar is
+published when its window's time has passed, even if no more records arrive.
+
+Spark logs a batch's time with its offsets.  A batch that died is run again with the same records and the same
+time, and so gives the same windows.  On files each bar is published exactly once; a Kafka sink is at-least-once,
+as Spark's Kafka writer is.
 """
 
 from __future__ import annotations
 
-import time
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,85 +19,74 @@ from pyspark.sql.streaming import StreamingQuery
 from tradeflow import schemas, session
 from tradeflow.operators import bars as B
 from tradeflow.operators import records as R
-from tradeflow.sources import topics as TP
 from tradeflow.sources.tables import stream_stored_table
-from tradeflow.streaming.enrich import (bar_records_with_bucket, read_bars, record_order, rejected_records,
-                                        usable)
+from tradeflow.streaming.enrich import (WINDOW_MS, bar_records_with_bucket, read_bars, record_order, start_quarantine,
+                                        to_topic, usable)
+from tradeflow.streaming.runner import event_ms
 
-WINDOW_MS = 5000
+TICKS = "RateStream"
+"""How progress events name the source of clock ticks."""
 
 
-def with_clock_ticks(records: DataFrame) -> DataFrame:
-    """The stream of records plus one row a second that is no record (``is_record`` false)."""
-    ticks = records.sparkSession.readStream.format("rate").option("rowsPerSecond", 1).load()
-    return records.withColumn("is_record", F.lit(True)).unionByName(
-        ticks.select(F.lit(False).alias("is_record")), allowMissingColumns=True)
-
+def wall_clock_bars(records: DataFrame, clock_tolerance: str = "1 second") -> DataFrame:
+    """Bars over a stream of raw-topic records, by symbol and the window in which the job takes a record in.
 
-def batch_partials(decoded: DataFrame, bucket: int, batch_id: int) -> DataFrame:
-    """One partial bar per symbol of a micro-batch, placed in the window ``bucket``.
-
-    The batch's number replaces the order keys inside it, so that later batches count as later arrivals.
+    (aggTradeId, offset) orders the records of a window.  A window closes ``clock_tolerance`` after its end: should
+    the clock be set back by more than that, also by a restart on another machine, Spark drops records until it
+    has caught up.
     """
-    trades = decoded.where(usable()).withColumn("_order", record_order()).withColumn(
-        "bucket_start_ms", F.lit(bucket).cast("bigint"))
-    arrival = F.lit(batch_id).cast("bigint")
-    return B.partial_bars(trades, order="_order").withColumn("last_seq", arrival).withColumn(
-        "first_seq", F.when(F.col("first_seq").isNotNull(), arrival))
-
-
-def start_wall_clock(records: DataFrame, *, target: str, servers: str | None = None,
-                     topic: str = R.ENRICHED_TOPIC, trigger_interval: str = "1 second",
-                     on_idle: Callable[[], None] = lambda: None,
-                     clock_ms: Callable[[], int] = lambda: time.time_ns() // 1_000_000) -> StreamingQuery:
-    """Start the enrichment over a stream of raw-topic records.
-
-    ``target`` holds the checkpoint, the open bars, the quarantine and, without a broker, the published
-    records (``bars``).  ``on_idle`` is called after each batch that had no records and left no bar open.
+    ticks = records.sparkSession.readStream.format("rate").option("rowsPerSecond", 1).load()
+    trades = R.decode_trades(records).where(usable()).select(
+        "symbol", "price", "quantity", "trade_ts_ms", "buyer_is_maker", record_order().alias("_order"))
+    rows = trades.unionByName(ticks.select(F.lit(None).cast("string").alias("symbol")), allowMissingColumns=True)
+    windowed = (rows.withColumn("taken_in", F.current_timestamp()).withWatermark("taken_in", clock_tolerance)
+                .groupBy("symbol", F.window("taken_in", f"{WINDOW_MS // 1000} seconds"))
+                .agg(*B.partial_aggregates(order="_order"), F.count("price").alias("trades")))
+    # Ticks are told from trades only here: a filter on the symbol would be applied before the watermark sees them.
+    return B.finish_bars(windowed.where("trades > 0").withColumn("bucket_start_ms", F.unix_millis(F.col("window.start"))))
+
+
+def start_wall_clock(records: DataFrame, *, checkpoint: str, quarantine_path: str, output_path: str | None = None,
+                     servers: str | None = None, topic: str = R.ENRICHED_TOPIC, clock_tolerance: str = "1 second",
+                     trigger_interval: str = "1 second") -> tuple[StreamingQuery, StreamingQuery]:
+    """Start the bar query and the quarantine query over a stream of raw-topic records.  Both run until stopped."""
+    bars = bar_records_with_bucket(wall_clock_bars(records, clock_tolerance), topic)
+    writer = to_topic(bars, f"{checkpoint}/bars", output_path, servers, topic)
+    return (writer.trigger(processingTime=trigger_interval).start(),
+            start_quarantine(records, f"{checkpoint}/quarantine", quarantine_path))
+
+
+def wait_for_last_window(query: StreamingQuery) -> None:
+    """Wait until a wall-clock query has read all its input and published every window, however long that takes.
+
+    Windows may be open from before the start too, so at least the present one has to pass.
     """
-    spark = records.sparkSession
-
-    def enrich(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.where("is_record").drop("is_record")
-        carried = session.read_if_written(spark, f"{target}/open/{batch_id - 1}")
-        latest = None if carried is None else carried.agg(F.max("bucket_start_ms")).first()[0]
-        has_records = not arrived.isEmpty()
-        if latest is None and not has_records:
-            on_idle()
-            return
-        # Never behind the open window, even if the machine's clock was set back.
-        now = clock_ms()
-        bucket = max(now - now % WINDOW_MS, latest or 0)
-        bars = None
-        if has_records:
-            decoded = R.decode_trades(arrived)
-            rejected_records(decoded).write.mode("overwrite").parquet(f"{target}/quarantine/batch_id={batch_id}")
-            bars = batch_partials(decoded, bucket, batch_id)
-        if latest is not None:
-            closed = bar_records_with_bucket(B.finish_bars(carried.where(F.col("bucket_start_ms") < bucket)), topic)
-            if latest < bucket and servers:
-                closed.write.format("kafka").options(**TP.kafka_sink_options(servers, topic)).save()
-            elif latest < bucket:
-                closed.write.mode("overwrite").parquet(f"{target}/bars/batch_id={batch_id}")
-            still_open = carried.where(F.col("bucket_start_ms") >= bucket)
-            bars = still_open if bars is None else B.merge_partial_bars(still_open.unionByName(bars))
-        bars.write.mode("overwrite").parquet(f"{target}/open/{batch_id}")
-
-    return (with_clock_ticks(records).writeStream.foreachBatch(enrich)
-            .option("checkpointLocation", f"{target}/checkpoint")
-            .trigger(processingTime=trigger_interval).start())
+    seen, last_stamp = -1, None
+    while query.isActive:
+        for batch in query.recentProgress:
+            if batch["batchId"] <= seen:
+                continue
+            seen, times = batch["batchId"], batch["eventTime"]
+            records = sum(s["numInputRows"] for s in batch["sources"] if not s["description"].startswith(TICKS))
+            if records or last_stamp is None:
+                last_stamp = event_ms(times.get("max"))
+            elif event_ms(times["watermark"]) >= last_stamp - last_stamp % WINDOW_MS + WINDOW_MS:
+                return
+        query.awaitTermination(0.2)
+    if query.exception() is not None:
+        raise query.exception()
 
 
 def run_to_end(records: DataFrame, target: str, topic: str = R.ENRICHED_TOPIC) -> None:
-    """Run until all input is read and every window is published, however long that takes."""
-    done: list[bool] = []
-    query = start_wall_clock(records, target=target, topic=topic, on_idle=lambda: done.append(True))
-    # A first idle batch may repeat one that a stopped run had planned before the newest input came.
-    while len(done) < 2 and query.isActive:
-        query.awaitTermination(1)
-    if query.exception() is not None:
-        raise query.exception()
-    query.stop()
+    """Run until all input is read and every window is published; ``target`` gets ``bars`` and ``quarantine``."""
+    bars, quarantine = start_wall_clock(records, checkpoint=f"{target}/checkpoint", quarantine_path=f"{target}/quarantine",
+                                        output_path=f"{target}/bars", topic=topic)
+    try:
+        wait_for_last_window(bars)
+        quarantine.processAllAvailable()
+    finally:
+        bars.stop()
+        quarantine.stop()
 
 
 def processing_time_bars(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
