@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,9 +86,8 @@ def land_frames(spark: SparkSession, frames: DataFrame, trade_path: str,
     """Land frames into a typed trade table and a quarantine table, idempotently.
 
     Both tables are partitioned by UTC arrival date and keyed by frame_seq.
-    Rows already landed are removed with an anti-join on (date, seq); because
-    the date is a partition column, only the stored partitions that the new
-    frames touch are read (dynamic partition pruning).  Re-running over the
+    Rows already landed are removed with an anti-join on (date, seq), for which
+    only the stored dates that the new frames touch are read.  Re-running over the
     same frames, or over landed frames plus new ones, adds nothing twice.
     """
     # Parsed once, kept for both outputs (memory and disk).
@@ -99,13 +100,20 @@ def land_frames(spark: SparkSession, frames: DataFrame, trade_path: str,
     quarantined = FR.unique_rows(rejected.select(
         "frame_seq", "stream", "received_at", "frame", "reject_reason",
         utc_day("received_at").alias("arrival_date")))
-    _upsert(spark, trades, trade_path, ["arrival_date", "seq"])
-    _upsert(spark, quarantined, quarantine_path, ["arrival_date", "frame_seq"])
+    dates = [row[0] for row in frames.select(utc_day("received_at")).distinct().collect()]
+    _upsert(spark, trades, trade_path, ["arrival_date", "seq"], dates)
+    _upsert(spark, quarantined, quarantine_path, ["arrival_date", "frame_seq"], dates)
     checked.unpersist()
 
 
-def _upsert(spark: SparkSession, rows: DataFrame, path: str, key: list[str]) -> None:
+def landed_on(spark: SparkSession, path: str, dates: list[dt.date]) -> DataFrame | None:
+    """The rows of a landed table that arrived on ``dates`` (as literals, so other partitions aren't read)."""
     stored = session.read_if_written(spark, path)
+    return None if stored is None else stored.where(F.col("arrival_date").isin(dates))
+
+
+def _upsert(spark: SparkSession, rows: DataFrame, path: str, key: list[str], dates: list[dt.date]) -> None:
+    stored = landed_on(spark, path, dates)
     new_rows = rows if stored is None else rows.join(stored.select(*key), key, "left_anti")
     new_rows.write.mode("append").partitionBy("arrival_date").parquet(path)
 

@@ -3,9 +3,9 @@
 Each micro-batch is decoded and validated once; accepted frames are keyed
 ``symbol:aggTradeId`` and published with the JSON value of the raw topic,
 rejected frames are written with their reason to the quarantine table.
-Copies of a frame row (same frame_seq) are dropped by a stored ledger of the frames
-that earlier batches have handled, partitioned by day of receipt.  However late a frame lands, it
-is published or quarantined, and no stream state grows.
+Copies of a frame row (same frame_seq) are dropped with the help of a stored set of the frames that earlier
+batches have handled: intervals of frame_seq per day of receipt, of which a batch reads only the days of its own
+frames (``operators/handled.py``).  However late a frame lands, it is published or quarantined.
 
 Exactly once: on files, each micro-batch's output goes to a folder named by
 its batch id and is overwritten if the batch is replayed after a failure;
@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tradeflow import session
 from tradeflow.functions.time import utc_day
 from tradeflow.operators import frames as FR
+from tradeflow.operators import handled as H
 from tradeflow.operators import records as R
 from tradeflow.sources import topics as TP
 from tradeflow.sources.tables import stream_stored_table
@@ -30,7 +31,7 @@ from tradeflow.streaming.runner import StreamReport, run_available
 __all__ = ["start_ingest", "read_published", "run_ingest", "ingest_stream", "run_available"]
 
 
-LEDGER_SCHEMA = "frame_seq long, stream string, published boolean, day date, batch_id long"
+FEEDS_SCHEMA = "stream string, published long, batch_id long"
 QUARANTINE_SCHEMA = "frame_seq long, stream string, received_at timestamp, frame string, reject_reason string, " \
                     "batch_id long"
 
@@ -61,15 +62,13 @@ def start_ingest(frames: DataFrame, *, checkpoint: str, quarantine_path: str,
     By default a rejected frame is quarantined and its feed goes on.  With ``end_failed_feeds`` it ends
     its feed (``stream``): neither it nor any frame of the feed with a greater frame_seq is published.
     """
-    spark, ledger = frames.sparkSession, f"{quarantine_path}_ledger"
+    spark = frames.sparkSession
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        day = F.coalesce(utc_day("received_at"), F.lit("1970-01-01").cast("date"))
-        batch = batch.withColumn("day", day).dropDuplicates(["frame_seq", "day"])
-        if session.read_if_written(spark, ledger) is not None:
-            handled = spark.read.schema(LEDGER_SCHEMA).parquet(ledger).where(F.col("batch_id") < batch_id)
-            batch = batch.join(handled.select("frame_seq", "day"), ["frame_seq", "day"], "left_anti")
-        checked = FR.decode_and_validate(batch).persist()
+        batch = batch.withColumn("day", F.coalesce(utc_day("received_at"), F.lit("1970-01-01").cast("date")))
+        days = [row["day"] for row in batch.select("day").distinct().collect()]
+        handled = H.valid_intervals(spark, f"{quarantine_path}_handled", days, batch_id)
+        checked = FR.decode_and_validate(H.unhandled(batch, handled, "frame_seq")).persist()
         rejected = checked.where(F.col("reject_reason").isNotNull()).select(
             "frame_seq", "stream", "received_at", "frame", "reject_reason")
         rejected.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
@@ -86,8 +85,9 @@ def start_ingest(frames: DataFrame, *, checkpoint: str, quarantine_path: str,
             records.write.format("kafka").options(**TP.kafka_sink_options(servers, topic)).save()
         else:
             records.write.mode("overwrite").parquet(f"{records_path}/batch_id={batch_id}")
-        outcome.select("frame_seq", "stream", "published", "day").write.mode("overwrite").partitionBy("day") \
-            .parquet(f"{ledger}/batch_id={batch_id}")
+        outcome.groupBy("stream").agg(F.count_if("published").alias("published")).coalesce(1) \
+            .write.mode("overwrite").parquet(f"{quarantine_path}_feeds/batch_id={batch_id}")
+        H.add_handled(checked, handled, "frame_seq", f"{quarantine_path}_handled", batch_id)
         checked.unpersist()
 
     writer = frames.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
@@ -125,8 +125,8 @@ def ingest_stream(spark: SparkSession, base_dir: str, target: str | None = None)
 
 def feed_report(spark: SparkSession, target: str) -> DataFrame:
     """Per feed of an ingest that ends failed feeds: the frame that ended it, if any, and the frames published."""
-    feeds = spark.read.schema(LEDGER_SCHEMA).parquet(f"{target}/quarantine_ledger").groupBy("stream").agg(
-        F.count_if("published").alias("published"))
+    feeds = spark.read.schema(FEEDS_SCHEMA).parquet(f"{target}/quarantine_feeds").groupBy("stream").agg(
+        F.sum("published").alias("published"))
     ended = feed_ends(spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{target}/quarantine"))
     return feeds.join(ended, "stream", "left").select("stream", "failed_seq", "reject_reason", "published")
 
