@@ -13,9 +13,9 @@ from tradeflow.plans import consumers as PC
 from tradeflow.plans import frames as PF
 from tradeflow.plans import topics as PT
 from tradeflow.streaming import consumers as SC
-from tradeflow.streaming import enrich, event_time, ingest, wallclock
+from tradeflow.streaming import enrich, event_time, ingest, intervals, wallclock
 from tradeflow.streaming.runner import DroppedRows
-from tests.support import assert_same_frames, assert_same_rows
+from tests.support import assert_same_frames, assert_same_rows, duckdb_rows, normalised
 
 
 def _split_table(src_dir, name, dest, parts, order_col):
@@ -234,3 +234,30 @@ def test_wall_clock_batch_that_died_gives_the_same_windows(spark, sf_small, tmp_
     shutil.copy(planned / "offsets" / "0", again / "offsets" / "0")
     shutil.copy(planned / "metadata", again / "metadata")
     assert_same_frames(wallclock.processing_time_bars(spark, sf_small, str(tmp_path / "again")), bars)
+
+
+def test_bars_of_all_intervals_match_sql_after_a_stop(spark, sf_small, tmp_path):
+    from tradeflow.sources.tables import stream_table
+    landing, target = str(tmp_path / "landing"), str(tmp_path / "out")
+    files = _split_table(sf_small, "raw_records", str(tmp_path / "all"), 3, "timestamp")
+    os.makedirs(landing)
+    expected = normalised(duckdb_rows(sf_small, intervals.ENRICH_INTERVALS_SQL)[1])
+    counts = []
+    for new in (files[:2], files[2:]):
+        for path in new:
+            os.link(path, os.path.join(landing, os.path.basename(path)))
+        for query in intervals.start_intervals(stream_table(spark, landing, "raw_records"), target=target, available_now=True):
+            ingest.run_available(query)
+        for window_ms in intervals.INTERVALS_MS:  # a stop publishes complete windows only
+            bars = enrich.read_bars(spark, f"{target}/{window_ms}/bars").collect()
+            assert normalised((window_ms, *bar) for bar in bars) <= expected
+            counts.append(len(bars))
+    assert all(0 < before < after for before, after in zip(counts[:3], counts[3:]))
+    for _ in range(2):
+        intervals.end_intervals(spark, spark.read.parquet(landing), target)
+        assert normalised(intervals.read_intervals(spark, target).collect()) == expected
+    assert spark.read.parquet(f"{target}/60000/dropped").agg(F.sum("rows_dropped")).first()[0] == 0
+
+
+def test_bars_of_all_intervals_of_odd_records(spark, odd_dir):
+    assert_same_rows(intervals.enrich_intervals(spark, odd_dir), odd_dir, intervals.ENRICH_INTERVALS_SQL)

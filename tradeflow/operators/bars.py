@@ -91,14 +91,14 @@ def partial_bars(trades: DataFrame, keys: Sequence[str] = BAR_KEYS,
     return trades.groupBy(*keys).agg(*partial_aggregates(order=order, trade_ts=trade_ts))
 
 
-def merge_partial_bars(partials: DataFrame, keys: Sequence[str] = BAR_KEYS) -> DataFrame:
-    """Merge partial bars that carry their arrival order keys, exactly.
+def merge_aggregates() -> list[Column]:
+    """Aggregate expressions that merge partial bars which carry their arrival order keys, exactly.
 
     The result equals aggregating the underlying trades directly: the first
     arrival with a set trade time wins the start, the last arrival the end and
     the price.
     """
-    return partials.groupBy(*keys).agg(
+    return [
         F.max_by("price", "last_seq").alias("price"),
         F.sum("quantity").cast(schemas.VOLUME).alias("quantity"),
         F.sum("total_price").cast(schemas.NOTIONAL).alias("total_price"),
@@ -109,7 +109,12 @@ def merge_partial_bars(partials: DataFrame, keys: Sequence[str] = BAR_KEYS) -> D
         F.max_by("window_end", "last_seq").alias("window_end"),
         F.min("first_seq").alias("first_seq"),
         F.max("last_seq").alias("last_seq"),
-    )
+    ]
+
+
+def merge_partial_bars(partials: DataFrame, keys: Sequence[str] = BAR_KEYS) -> DataFrame:
+    """Merge the partial bars of each key (see ``merge_aggregates``)."""
+    return partials.groupBy(*keys).agg(*merge_aggregates())
 
 
 def merge_stored_shards(shards: DataFrame, keys: Sequence[str] = BAR_KEYS) -> DataFrame:

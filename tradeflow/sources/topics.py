@@ -58,10 +58,11 @@ def read_topic(spark: SparkSession, *, path: str | None = None, servers: str | N
 def stream_topic(spark: SparkSession, *, path: str | None = None, servers: str | None = None,
                  topic: str | None = None, group_prefix: str | None = None,
                  starting_offsets: str = "earliest",
-                 max_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a topic; stored record files stand in where no broker exists."""
+                 max_per_trigger: int | None = None, headers: bool = False) -> DataFrame:
+    """Streaming read of a topic, with the records' headers if asked for; stored record files stand in where
+    no broker exists."""
     if servers:
-        return (spark.readStream.format("kafka")
+        return (spark.readStream.format("kafka").option("includeHeaders", str(headers).lower())
                 .options(**kafka_source_options(servers, topic, group_prefix, starting_offsets,
                                                 max_per_trigger))
                 .load())

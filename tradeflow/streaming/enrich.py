@@ -53,26 +53,25 @@ def rejected_records(decoded: DataFrame) -> DataFrame:
         F.coalesce("reject_reason", F.lit("incomplete")).alias("reject_reason"))
 
 
-def bar_records_with_bucket(bars: DataFrame, topic: str) -> DataFrame:
-    """Bars as enriched-topic records; the window start travels as a record header."""
+def bar_records_with_bucket(bars: DataFrame, topic: str, **headers: F.Column) -> DataFrame:
+    """Bars as enriched-topic records; the window start, and other texts if given, travel as record headers."""
+    headers = {"bucket_start_ms": F.col("bucket_start_ms").cast("string"), **headers}
     return bars.select(
         F.encode("symbol", "UTF-8").alias("key"),
         F.encode(R.bar_value(), "UTF-8").alias("value"),
         F.lit(topic).alias("topic"),
-        F.array(F.struct(F.lit("bucket_start_ms").alias("key"),
-                         F.encode(F.col("bucket_start_ms").cast("string"), "UTF-8").alias("value")))
-        .alias("headers"))
+        F.array(*(F.struct(F.lit(name).alias("key"), F.encode(text, "UTF-8").alias("value"))
+                  for name, text in headers.items())).alias("headers"))
 
 
-def stream_bars(records: DataFrame, watermark_delay: str) -> DataFrame:
-    """Watermarked 5 s bars over a stream of raw-topic records."""
+def stream_partials(records: DataFrame, watermark_delay: str) -> DataFrame:
+    """Watermarked partial 5 s bars over a stream of raw-topic records."""
     decoded = R.decode_trades(records).where(usable())
     windowed = (decoded.withColumn("_order", record_order())
                 .withWatermark("timestamp", watermark_delay)
                 .groupBy("symbol", F.window("timestamp", f"{WINDOW_MS // 1000} seconds"))
                 .agg(*B.partial_aggregates(order="_order")))
-    with_bucket = windowed.withColumn("bucket_start_ms", F.unix_millis(F.col("window.start")))
-    return B.finish_bars(with_bucket)
+    return windowed.withColumn("bucket_start_ms", F.unix_millis(F.col("window.start")))
 
 
 def to_topic(records: DataFrame, checkpoint: str, path: str | None = None, servers: str | None = None,
@@ -101,7 +100,7 @@ def start_enrich(records: DataFrame, *, checkpoint: str, quarantine_path: str,
     Bars that ``published`` names were sent outside the stream and are left out.  ``dropped`` stores how many
     records came too late for their bar.
     """
-    out = bar_records_with_bucket(stream_bars(records, watermark_delay), topic)
+    out = bar_records_with_bucket(B.finish_bars(stream_partials(records, watermark_delay)), topic)
     if published is not None:
         out = without_published(out, published)
     writer = to_topic(out, f"{checkpoint}/bars", output_path, servers, topic)
@@ -110,21 +109,24 @@ def start_enrich(records: DataFrame, *, checkpoint: str, quarantine_path: str,
     return bars_query, start_quarantine(records, f"{checkpoint}/quarantine", quarantine_path, available_now)
 
 
+def header(name: str) -> F.Column:
+    """Text of a record's header."""
+    return F.decode(F.filter("headers", lambda h: h["key"] == name)[0]["value"], "UTF-8")
+
+
 def read_bars(spark: SparkSession, *paths: str) -> DataFrame:
     """Published bar records read back: symbol, bucket and the decoded bar."""
-    records = spark.read.parquet(paths[0])
-    for path in paths[1:]:
-        records = records.unionByName(spark.read.parquet(path))
-    bucket = F.expr("cast(decode(filter(headers, h -> h.key = 'bucket_start_ms')[0].value, 'UTF-8') as bigint)")
+    records = spark.read.schema(PUBLISHED_SCHEMA).parquet(*paths)
+    bucket = header("bucket_start_ms").cast("bigint")
     decoded = R.decode_bars(records.withColumn("bucket_start_ms", bucket))
     return decoded.select("symbol", "bucket_start_ms", "price", "quantity", "vwap", "total_price",
                           "direction", "window_start", "window_end")
 
 
-def record_bars(records: DataFrame) -> DataFrame:
-    """The same bars as ``stream_bars``, of a table of records."""
+def record_bars(records: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
+    """The same bars as the streams publish, of a table of records."""
     decoded = R.decode_trades(records).where(usable()).withColumn("_order", record_order())
-    bucketed = decoded.withColumn("bucket_start_ms", floor_to(epoch_ms("timestamp"), WINDOW_MS))
+    bucketed = decoded.withColumn("bucket_start_ms", floor_to(epoch_ms("timestamp"), window_ms))
     return B.finish_bars(B.partial_bars(bucketed, order="_order"))
 
 
@@ -145,17 +147,18 @@ def closing_bars(spark: SparkSession, target: str) -> DataFrame:
 
 
 def publish_closing_bars(spark: SparkSession, target: str, stored: DataFrame, clock: str,
-                         build: Callable[[DataFrame], DataFrame], topic: str) -> DataFrame:
+                         build: Callable[[DataFrame], DataFrame], topic: str, window_ms: int = WINDOW_MS) -> DataFrame:
     """End a finite replay: publish the bars its stream has left open; return all records in ``target``.
 
-    ``stored`` is the stream's input as a table, ``clock`` its timestamp column, ``build`` makes its bars.
+    ``stored`` is the stream's input as a table, ``clock`` its timestamp column, ``build`` makes its bars of
+    ``window_ms``.
     """
     streamed = spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{target}/bars")
     # The stream closes windows in order of time: all after the last one it sent are open.
     last = streamed.agg(F.max(F.decode(F.col("headers")[0]["value"], "UTF-8").cast("bigint"))).first()[0]
     if last is not None:
         stored = stored.where(F.col(clock) >= F.lit(
-            dt.datetime.fromtimestamp((last + WINDOW_MS) / 1000, dt.timezone.utc)))
+            dt.datetime.fromtimestamp((last + window_ms) / 1000, dt.timezone.utc)))
     left = without_published(bar_records_with_bucket(build(stored), topic), closing_bars(spark, target))
     left.write.mode("append").parquet(f"{target}/closing")
     return streamed.unionByName(spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{target}/closing"))
@@ -250,14 +253,15 @@ def enriched_topic_sink(spark: SparkSession, base_dir: str, topic: str = R.ENRIC
     return records.select("key", "value", "topic")
 
 
-def _enrich_sql() -> str:
+def enrich_sql(window_ms: int = WINDOW_MS) -> str:
+    """DuckDB statement of the bars of ``window_ms`` on record time, in (aggTradeId, offset) order."""
     from tradeflow.plans.bars import bar_sql
     from tradeflow.plans.topics import RAW_DECODED_SQL
-    return bar_sql('(epoch_us("timestamp") // 1000) // 5000 * 5000',
+    return bar_sql(f'(epoch_us("timestamp") // 1000) // {window_ms} * {window_ms}',
                    where="AND coalesce(len(unknown_keys), 0) = 0",
                    source="(" + RAW_DECODED_SQL + ")",
                    order='CAST(agg_trade_id AS HUGEINT) * 10000000000000000000 + "offset"')
 
 
 # DuckDB statement of enrich_stream: record-time 5 s bars in (aggTradeId, offset) order.
-ENRICH_STREAM_SQL = _enrich_sql()
+ENRICH_STREAM_SQL = enrich_sql()
