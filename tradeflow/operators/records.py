@@ -72,6 +72,11 @@ def encode_bars(bars: DataFrame) -> DataFrame:
                        bar_value().alias("value"))
 
 
+def header(name: str) -> Column:
+    """Text of a record's header."""
+    return F.decode(F.filter("headers", lambda h: h["key"] == name)[0]["value"], "UTF-8")
+
+
 def as_records(keyed: DataFrame, topic: str) -> DataFrame:
     """(key, value) text or bytes -> the (key, value, topic) layout of a topic writer."""
     def to_bytes(c: str) -> Column:

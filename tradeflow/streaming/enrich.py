@@ -109,15 +109,10 @@ def start_enrich(records: DataFrame, *, checkpoint: str, quarantine_path: str,
     return bars_query, start_quarantine(records, f"{checkpoint}/quarantine", quarantine_path, available_now)
 
 
-def header(name: str) -> F.Column:
-    """Text of a record's header."""
-    return F.decode(F.filter("headers", lambda h: h["key"] == name)[0]["value"], "UTF-8")
-
-
 def read_bars(spark: SparkSession, *paths: str) -> DataFrame:
     """Published bar records read back: symbol, bucket and the decoded bar."""
     records = spark.read.schema(PUBLISHED_SCHEMA).parquet(*paths)
-    bucket = header("bucket_start_ms").cast("bigint")
+    bucket = R.header("bucket_start_ms").cast("bigint")
     decoded = R.decode_bars(records.withColumn("bucket_start_ms", bucket))
     return decoded.select("symbol", "bucket_start_ms", "price", "quantity", "vwap", "total_price",
                           "direction", "window_start", "window_end")

@@ -42,15 +42,14 @@ def feed_ends(quarantined: DataFrame) -> DataFrame:
                                              F.min_by("reject_reason", "frame_seq").alias("reject_reason"))
 
 
-def published_records(accepted: DataFrame, topic: str) -> DataFrame:
-    """Accepted frames as raw-topic records; the frame_seq travels as a record header."""
+def published_records(accepted: DataFrame, topic: str, headers: tuple[str, ...] = ("frame_seq",)) -> DataFrame:
+    """Accepted frames as raw-topic records; the columns that place a frame in its feed travel as record headers."""
     return accepted.select(
         F.encode(R.trade_key(), "UTF-8").alias("key"),
         F.encode(R.trade_value(), "UTF-8").alias("value"),
         F.lit(topic).alias("topic"),
-        F.array(F.struct(F.lit("frame_seq").alias("key"),
-                         F.encode(F.col("frame_seq").cast("string"), "UTF-8").alias("value")))
-        .alias("headers"))
+        F.array(*(F.struct(F.lit(name).alias("key"), F.encode(F.col(name).cast("string"), "UTF-8").alias("value"))
+                  for name in headers)).alias("headers"))
 
 
 def start_ingest(frames: DataFrame, *, checkpoint: str, quarantine_path: str,
@@ -99,8 +98,7 @@ def start_ingest(frames: DataFrame, *, checkpoint: str, quarantine_path: str,
 def read_published(spark: SparkSession, records_path: str) -> DataFrame:
     """Published records read back and decoded: frame_seq, key and the trade fields."""
     records = spark.read.parquet(records_path)
-    seq = F.expr("cast(decode(filter(headers, h -> h.key = 'frame_seq')[0].value, 'UTF-8') as bigint)")
-    decoded = R.decode_trades(records.withColumn("frame_seq", seq))
+    decoded = R.decode_trades(records.withColumn("frame_seq", R.header("frame_seq").cast("bigint")))
     return decoded.select("frame_seq", F.col("key").cast("string").alias("key"), "symbol",
                           "agg_trade_id", "price", "quantity", "trade_ts_ms", "buyer_is_maker")
 

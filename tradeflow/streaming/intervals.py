@@ -22,7 +22,7 @@ from tradeflow.operators import bars as B
 from tradeflow.operators import records as R
 from tradeflow.sources import topics as TP
 from tradeflow.sources.tables import read_table, stream_stored_table
-from tradeflow.streaming.enrich import (PUBLISHED_SCHEMA, bar_records_with_bucket, enrich_sql, header,
+from tradeflow.streaming.enrich import (PUBLISHED_SCHEMA, bar_records_with_bucket, enrich_sql,
                                         publish_closing_bars, read_bars, record_bars, start_quarantine, stream_partials,
                                         to_topic)
 from tradeflow.streaming.runner import DroppedRows, run_available
@@ -47,8 +47,8 @@ def mergeable_records(partials: DataFrame, topic: str) -> DataFrame:
 
 def coarser_partials(records: DataFrame, window_ms: int) -> DataFrame:
     """Partial bars of ``window_ms`` from a stream of mergeable records of finer ones."""
-    finer = (R.decode_bars(records.withColumn("finer", F.timestamp_millis(header("bucket_start_ms").cast("bigint")))
-                           .withColumn("state", F.from_json(header("state"), STATE_SCHEMA)))
+    finer = (R.decode_bars(records.withColumn("finer", F.timestamp_millis(R.header("bucket_start_ms").cast("bigint")))
+                           .withColumn("state", F.from_json(R.header("state"), STATE_SCHEMA)))
              .select("finer", "symbol", "price", "quantity", "total_price", "window_start", "window_end", "state.*"))
     return (finer.withWatermark("finer", "0 seconds")
             .groupBy("symbol", F.window("finer", f"{window_ms} milliseconds")).agg(*B.merge_aggregates())
