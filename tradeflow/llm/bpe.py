@@ -15,6 +15,8 @@ import re
 from array import array
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 CACHED_CHARS = 16_000_000
@@ -39,9 +41,11 @@ class _Parts(dict):
         plain = [chr(c) for c in range(256) if PARTS.match(chr(c) + "a")]
         self.letters = {ord(c): tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in [" ", *plain]}
 
+    def tokenize(self, part: str) -> bytes:
+        return array("I", [token.id for token in self.model.tokenize(part.translate(self.letters))]).tobytes()
+
     def __missing__(self, part: str) -> bytes:
-        tokens = self.model.tokenize(part.translate(self.letters))
-        self[part] = found = array("I", [token.id for token in tokens]).tobytes()
+        self[part] = found = self.tokenize(part)
         return found
 
 
@@ -55,14 +59,20 @@ class _Pieces(dict):
         self.chars = 0
 
     def __missing__(self, piece: str) -> bytes:
-        self[piece] = found = self.plain(" " + piece)
-        self.chars += len(piece) + 8
+        parts = PARTS.findall(" " + piece)
+        if len(parts) == 1 and len(parts[0]) == len(piece) + 1:
+            found = self.parts.tokenize(parts[0])
+        else:
+            found = self.plain(" " + piece, parts)
+        if "\n" not in piece:  # the words around a line break hardly meet again
+            self[piece] = found
+            self.chars += len(piece) + 8
         return found
 
-    def plain(self, piece: str) -> bytes:
-        parts = PARTS.findall(piece)
+    def plain(self, piece: str, parts: list[str] | None = None) -> bytes:
+        parts = PARTS.findall(piece) if parts is None else parts
         if sum(map(len, parts)) == len(piece):
-            return b"".join(map(self.parts.__getitem__, parts))
+            return b"".join([self[part[1:]] if part[0] == " " else self.parts[part] for part in parts])
         return array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
 
 
@@ -104,6 +114,40 @@ class PieceEncoder:
         return np.frombuffer(b"".join(self._found(text)), np.uint32)
 
 
+    def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids (uint32) of many whole texts in a row, and the number of tokens of each; null texts have none.
+
+        The texts are split together, and each distinct word is looked up once.
+        """
+        if not len(texts):
+            return np.empty(0, np.uint32), np.empty(0, np.int64)
+        texts = texts.fill_null("")
+        split = pc.split_pattern(texts, " ")
+        words = split.flatten().dictionary_encode()
+        ends = np.cumsum(pc.list_value_length(split).to_numpy())
+        firsts, at = np.append(0, ends[:-1]), words.indices.to_numpy().astype(np.int64)
+        known = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        # A space after white space is no cut: such a text is encoded by itself.
+        ragged = np.fromiter((not word or word[-1].isspace() for word in known), bool, len(known))
+        apart = np.flatnonzero(np.logical_or.reduceat(ragged[at], firsts)) if ragged.any() else firsts[:0]
+        if self.pieces.chars > CACHED_CHARS:
+            self.pieces = _Pieces(self.tokenizer)
+        found = [b"" if skip else self.pieces[word] for word, skip in zip(known, ragged)]
+        # The first word of a text has no space before it.
+        found += [self.pieces.plain(known[k]) for k in at[firsts]]
+        at[firsts] = len(known) + np.arange(len(texts))
+        for k in apart.tolist():
+            found.append(b"".join(self._found(texts[k].as_py())))
+            at[firsts[k]:ends[k]] = len(found)  # nothing: all ids come with the first word
+            at[firsts[k]] = len(found) - 1
+            found.append(b"")
+        pool, sizes = np.frombuffer(b"".join(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found)) // 4
+        each = sizes[at]
+        shift = (np.cumsum(sizes) - sizes)[at] - (np.cumsum(each) - each)
+        ids = pool[np.repeat(shift, each) + np.arange(each.sum())]
+        return ids, np.add.reduceat(each, firsts)
+
+
 def encoder(path: str) -> PieceEncoder:
     """The encoder for a tokenizer file, loaded once per worker process."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

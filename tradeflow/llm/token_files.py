@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ from tradeflow.llm.huffman import Code, code_lengths
 from tradeflow.session import materialize
 
 BLOCK_TOKENS = 65_536
+SLICE_BYTES = 2**24
+"""Text that is encoded together."""
 HEAD = "part int, block int, first_token long, doc_ids array<long>, doc_tokens array<long>, n_tokens long"
 NAMES = ["part", "block", "first_token", "doc_ids", "doc_tokens", "n_tokens"]
 
@@ -38,27 +41,44 @@ def _row(values: dict, **binary: bytes) -> pa.RecordBatch:
                                       names=[*NAMES, *binary])
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in stretches of about ``SLICE_BYTES`` of text, one row at least."""
+    for batch in batches:
+        sizes = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy().astype(np.int64))
+        cuts = np.flatnonzero(np.diff(sizes // SLICE_BYTES, prepend=0)) + 1
+        for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
+            if start < end:
+                yield batch.slice(start, end - start)
+
+
 def _pack(tokenizer_path: str, end_id: int):
     """(doc_id, text) in order -> blocks of ids, two bytes each where that is enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part = encoder(tokenizer_path), TaskContext.get().partitionId()
-        ids, docs, first, block = [], [], 0, 0
+        ids, docs, counts, first, block = [], [], [], 0, 0
 
         def row() -> pa.RecordBatch:
             tokens = np.concatenate(ids)
             width = "<u2" if tokens.max() < 2**16 else "<u4"
             return _row({"part": part, "block": block, "first_token": first, "doc_ids": docs,
-                         "doc_tokens": [len(x) for x in ids], "n_tokens": len(tokens)},
-                        ids=tokens.astype(width).tobytes())
-
-        for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                         "doc_tokens": counts, "n_tokens": len(tokens)}, ids=tokens.astype(width).tobytes())
+
+        held = 0
+        for batch in _slices(batches):
+            found, sizes = encode.encode_all(batch.column("text"))
+            found = np.insert(found, np.cumsum(sizes), np.uint32(end_id))
+            ends = np.cumsum(sizes + 1).tolist()
+            begin = 0
+            for doc_id, start, end in zip(batch.column("doc_id").to_pylist(), [0, *ends], ends):
                 docs.append(doc_id)
-                ids.append(np.append(encode.encode(text.as_py() or ""), np.uint32(end_id)))
-                if sum(map(len, ids)) >= BLOCK_TOKENS:
+                counts.append(end - start)
+                held += end - start
+                if held >= BLOCK_TOKENS:
+                    ids.append(found[begin:end])
                     yield row()
-                    first, block = first + sum(map(len, ids)), block + 1
-                    ids, docs = [], []
+                    first, block, begin = first + held, block + 1, end
+                    ids, docs, counts, held = [], [], [], 0
+            ids.append(found[begin:])
         if docs:
             yield row()
     return run
