@@ -78,38 +78,35 @@ KINDS = [
     # A match can begin in the middle of a run only where the match before it ended.
     Kind("email", r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
          lambda m: F.lit(True), 0.7, "mail|contact|write"),
-    Kind("ip", r"[0-9]++(?:\.[0-9]++){3}",
+    Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
          lambda m: m.rlike(r"^(?:0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])(?:\.|$)){4}$"), 0.5, "ip|host|server"),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++",
          lambda m: F.length(_digits(m)).between(16, 19) & F.call_function("luhn_check", _digits(m)), 0.6, "card|credit|visa|pay"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]",
          lambda m: F.length(_digits(m)).between(8, 15), 0.6, "phone|tel|call|mobile"),
     Kind("iban", _account_pattern(), _mod_97, 0.6, "iban|account|bank", always=False),
+    # Many numbers look like this: only a word nearby tells that it is a tax number.
+    Kind("tax_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda m: ~m.rlike("^(?:000|666|9)|-00-|0000$"), 0.4,
+         "ssn|social security|tax", always=False),
 ]
 BASE_KINDS = [kind.name for kind in KINDS if kind.always]
 RUN = 256
 
 
 def _running(gaps: Column) -> Column:
-    """The sums of an int array up to each element.
+    """The sums of an int array up to each element, in one pass.
 
-    Runs of ``RUN`` elements are summed on their own and then shifted, which keeps the
-    copying that a growing array costs small for long arrays too.
+    Every step copies the array that it extends, so the sums are collected in runs of ``RUN``.
     """
-    empty = F.struct(F.array().cast("array<int>").alias("sums"), F.lit(0).alias("last"))
+    start = F.struct(F.array().cast("array<array<int>>").alias("done"), F.array().cast("array<int>").alias("run"),
+                     F.lit(0).alias("last"))
 
     def add(state: Column, x: Column) -> Column:
-        total = state["last"] + x
-        return F.struct(F.concat(state["sums"], F.array(total)).alias("sums"), total.alias("last"))
-
-    def sums(values: Column) -> Column:
-        return F.aggregate(values, empty, add, lambda state: state["sums"])
-
-    runs = F.transform(F.sequence(F.lit(0), F.floor((F.size(gaps) - 1) / RUN).cast("int")),
-                       lambda k: sums(F.slice(gaps, k * RUN + 1, RUN)))
-    shifts = F.aggregate(runs, empty, lambda state, run: add(state, F.element_at(run, -1)), lambda state: state["sums"])
-    return F.flatten(F.transform(runs, lambda run, k: F.transform(
-        run, lambda x: x + F.when(k > 0, F.get(shifts, k - 1)).otherwise(0))))
+        total, full = state["last"] + x, F.size(state["run"]) == RUN
+        return F.struct(F.when(full, F.concat(state["done"], F.array(state["run"]))).otherwise(state["done"]).alias("done"),
+                        F.when(full, F.array(total)).otherwise(F.concat(state["run"], F.array(total))).alias("run"),
+                        total.alias("last"))
+    return F.aggregate(gaps, start, add, lambda state: F.flatten(F.concat(state["done"], F.array(state["run"]))))
 
 
 def _spans(kind: Kind, between: Column, matches: Column) -> Column:
