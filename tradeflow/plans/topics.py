@@ -97,10 +97,33 @@ def raw_topic_sink(spark: SparkSession, base_dir: str, topic: str = R.RAW_TOPIC,
     return back
 
 
+KEY_BUCKETS = 4096
+"""Parts of a topic, by hash of the key, that are compared by their digests."""
+
+
+def _key_bucket() -> F.Column:
+    return F.pmod(F.xxhash64("key"), F.lit(KEY_BUCKETS))
+
+
+def differing_buckets(sent: DataFrame, read_back: DataFrame) -> list[int]:
+    """Key buckets whose records differ between the two, by their number and the sum of their hashes."""
+    def digest(records: DataFrame, name: str) -> DataFrame:
+        hashes = F.sum(F.xxhash64("key", "value", "topic").cast("decimal(20,0)"))
+        return records.groupBy(_key_bucket().alias("bucket")).agg(F.struct(F.count(F.lit(1)), hashes).alias(name))
+
+    both = digest(sent, "sent").join(digest(read_back, "back"), "bucket", "full")
+    return [row["bucket"] for row in both.where(~F.col("sent").eqNullSafe(F.col("back"))).select("bucket").collect()]
+
+
 def failed_sends(sent: DataFrame, read_back: DataFrame) -> DataFrame:
-    """Records handed to the sink that are missing from the topic read back, each missing copy once."""
+    """Records handed to the sink that are missing from the topic read back, each missing copy once.
+
+    Only the buckets of keys whose digests differ are compared record by record: if nothing is missing, no record
+    is shuffled.
+    """
     columns = ["key", "value", "topic"]
-    return sent.select(*columns).exceptAll(read_back.select(*columns))
+    suspect = _key_bucket().isin(differing_buckets(sent, read_back))
+    return sent.where(suspect).select(*columns).exceptAll(read_back.where(suspect).select(*columns))
 
 
 def publish_bar_records(spark: SparkSession, base_dir: str, topic: str = R.ENRICHED_TOPIC,

@@ -64,11 +64,12 @@ def bar_records_with_bucket(bars: DataFrame, topic: str, **headers: F.Column) ->
                   for name, text in headers.items())).alias("headers"))
 
 
-def stream_partials(records: DataFrame, watermark_delay: str) -> DataFrame:
-    """Watermarked partial 5 s bars over a stream of raw-topic records."""
+def stream_partials(records: DataFrame, watermark_delay: str | None = None) -> DataFrame:
+    """Watermarked partial 5 s bars over a stream of raw-topic records, which may have their watermark already."""
+    if watermark_delay:
+        records = records.withWatermark("timestamp", watermark_delay)
     decoded = R.decode_trades(records).where(usable())
     windowed = (decoded.withColumn("_order", record_order())
-                .withWatermark("timestamp", watermark_delay)
                 .groupBy("symbol", F.window("timestamp", f"{WINDOW_MS // 1000} seconds"))
                 .agg(*B.partial_aggregates(order="_order")))
     return windowed.withColumn("bucket_start_ms", F.unix_millis(F.col("window.start")))

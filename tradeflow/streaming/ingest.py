@@ -79,7 +79,8 @@ def start_ingest(frames: DataFrame, *, checkpoint: str, quarantine_path: str,
             outcome = checked.join(ended.select("stream", "failed_seq"), "stream", "left")
             sent = sent & (F.col("failed_seq").isNull() | (F.col("frame_seq") < F.col("failed_seq")))
         outcome = outcome.withColumn("published", sent)
-        records = published_records(outcome.where("published"), topic)
+        records = published_records(outcome.where("published").withColumn("received_us", F.unix_micros("received_at")),
+                                    topic, ("frame_seq", "received_us"))
         if servers:
             records.write.format("kafka").options(**TP.kafka_sink_options(servers, topic)).save()
         else:
