@@ -26,8 +26,8 @@ CASES = {
                 ("1.00000003", "2", "1.00000003", "2.00000005", "SELL", 1000, 2000)),
     "repeating": ([("1", "1", 1000, True), ("2", "2", 2000, True)],
                   ("2", "3", "1.66666667", "5", "BUY", 1000, 2000)),
-    "16 places": ([("76511.89000001", "0.00007001", 1000, False)],
-                  ("76511.89000001", "0.00007001", "76511.89000001", "5.3565974189007001", "SELL",
+    "16 places": ([("9876.54321987", "0.01357913", 1000, False)],
+                  ("9876.54321987", "0.01357913", "9876.54321987", "134.1148643332333131", "SELL",
                    1000, 1000)),
     "out of order": ([("10", "1", 3000, True), ("20", "1", 1000, True)],
                      ("20", "2", "15", "30", "BUY", 3000, 1000)),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tradeflow import schemas
 from tradeflow.operators import frames as FR
 from tradeflow.operators import sequences as S
-from tradeflow.plans import analytics, markets
+from tradeflow.plans import analytics, bar_analytics, markets
 from tradeflow.streaming import ingest
 from tradeflow.streaming.runner import run_available
 
@@ -18,7 +18,7 @@ START = datetime(2026, 3, 2, 10)
 
 def trades(spark, tmp_path, rows):
     """A stored trade log of (symbol, price, quantity, minute of arrival)."""
-    full = [(k, symbol, k, Decimal(price), Decimal(quantity), 1772445600000 + 60000 * minute, True,
+    full = [(k, symbol, k, Decimal(price), Decimal(quantity), 1772445600000 + int(60000 * minute), True,
              START + timedelta(minutes=minute, seconds=1)) for k, (symbol, price, quantity, minute) in enumerate(rows)]
     spark.createDataFrame(full, schemas.TABLES["trade_log"]).write.parquet(str(tmp_path / "trade_log.parquet"))
     return str(tmp_path)
@@ -30,6 +30,15 @@ def test_band_of_one_price_has_no_width(spark, tmp_path):
     assert found == {"AAAUSDQ": (Decimal("0.12345678"), 0.0), "BBBUSDQ": (Decimal(12), 2.0)}
 
 
+def test_three_rising_bars_are_a_momentum_pattern(spark, tmp_path):
+    bars = {"AAAUSDQ": [("10", "1"), ("11", "2"), ("12", "3"), ("13", "4"), ("14", "4")],  # the last volume doesn't rise
+            "BBBUSDQ": [("10", "1"), ("11", "2"), ("11", "3")], "CCCUSDQ": [("10", "1"), ("11", "2"), None, ("12", "3")]}
+    base = trades(spark, tmp_path, [(symbol, *bar, k / 12) for symbol, rows in bars.items() for k, bar in enumerate(rows) if bar])
+    found = sorted(map(tuple, bar_analytics.momentum_pattern_events(spark, base).collect()))
+    start = 1772445600000
+    assert found == [("AAAUSDQ", start + 10_000, Decimal(10), Decimal(12)), ("AAAUSDQ", start + 15_000, Decimal(11), Decimal(13))]
+
+
 def test_constant_returns_have_no_correlation(spark, tmp_path):
     doubling = [("AAAUSDQ", str(Decimal("0.1") * 3**k), "1", k) for k in range(6)]
     moving = [(s, str(p), "1", k) for s in ("BBBUSDQ", "CCCUSDQ") for k, p in enumerate((5, 6, 5, 7, 6, 8))]
