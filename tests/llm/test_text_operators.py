@@ -19,8 +19,10 @@ from tradeflow.llm.decontamination import contamination, remove_contaminated
 from tradeflow.llm.huffman import Code, code_lengths
 from tradeflow.llm.line_dedup import remove_repeated_lines
 from tradeflow.llm.mixing import mix_sources, poisson_count
-from tradeflow.llm.near_dedup import near_duplicates
+from tradeflow.llm.near_dedup import likely_forest, near_duplicates
 from tradeflow.llm.personal_data import find_personal_data
+from tradeflow.llm.set_sketch import sketch
+from tradeflow.llm.shingles import shingle_set
 from tradeflow.llm.token_counts import count_tokens
 from tradeflow.llm.toxicity import fit_texts, fit_toxicity, toxicity
 from tradeflow.llm.web_archive import derive_records, digest
@@ -39,8 +41,8 @@ def shingles(text):
     return {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
 
 
-@pytest.mark.parametrize("block_weight", [400_000, 3_000])
-def test_near_duplicates_match_brute_force(spark, block_weight):
+@pytest.mark.parametrize("block_weight, bucket_texts", [(400_000, 8_000), (3_000, 3)])
+def test_near_duplicates_match_brute_force(spark, block_weight, bucket_texts):
     rng = random.Random(1)
     docs = []
     for _ in range(12):
@@ -61,13 +63,23 @@ def test_near_duplicates_match_brute_force(spark, block_weight):
         if all(least[least[i]] == least[i] for i in ids):
             break
     frame = spark.createDataFrame(docs, DOCS).withColumn("component", F.lit("extra"))
-    rows = near_duplicates(spark, frame, block_weight=block_weight).collect()
+    rows = near_duplicates(spark, frame, block_weight=block_weight, bucket_texts=bucket_texts).collect()
     assert len(rows) == len(docs)
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in rows if r.doc_id is not None} == \
         {(i, len(sets[i]), least[i]) for i in ids}
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_sketches_part_texts_of_common_boilerplate():
+    rng = random.Random(8)
+    notice = prose(rng, 60)
+    texts = [f"{notice} {prose(rng, 60)}" for _ in range(300)]
+    texts += [f"{text} end" for text in texts[:5]]
+    sets = [shingle_set(text) for text in texts]
+    edges = likely_forest(np.arange(305), np.array([len(s) for s in sets]), np.stack([sketch(s) for s in sets]), 85)
+    assert sorted(tuple(sorted(edge)) for edge in edges) == [(k, 300 + k) for k in range(5)]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], DOCS + ", source string")
     assert near_duplicates(spark, empty).count() == 0

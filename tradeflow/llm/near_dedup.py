@@ -2,10 +2,11 @@
 
 1. Each text becomes its set of five-word shingles and a sketch of it
    (``set_sketch``).  Texts of equal sets collapse to one representative.
-2. Bands of registers propose: representatives that share a band key fall into
-   one cluster.  Only clusters of two and more go on, so most texts end here.
-3. Inside a cluster, the likelihood of both sketches picks the pairs that may be
-   similar enough, and the full sets confirm them.  A pair is compared only if its
+2. Bands of registers propose: texts that share a band key meet in its bucket.  There the
+   likelihood of both sketches rules out pairs that are not similar enough, such as texts that
+   share only a boilerplate passage.  What is left connects texts to clusters.  A bucket of
+   more than BUCKET_TEXTS texts becomes part of one cluster as a whole.
+3. Inside a cluster, the full sets confirm.  A pair is compared only if its
    texts are not yet connected; what leaves a task is a spanning forest, never all pairs.
 4. A cluster too large for one task is dealt over blocks, which also share a few anchor
    texts.  That connects nearly all of it; the texts left outside the cluster's main
@@ -34,26 +35,32 @@ BLOCK_WEIGHT = 400_000
 """Shingles (and 200 per text) that one task compares with each other."""
 ANCHORS = 48
 """Texts of a large cluster, on average, that all of its blocks share."""
+BUCKET_TEXTS = 8_000
+"""Texts whose sketches one task compares with each other."""
+FREQUENT_SETS = 10_000
+"""Most copied sets, which are broadcast; any other set has at most this fraction of all rows."""
 
-SKETCHED = "doc_id long, n_shingles long, set_hash long, set_check long, bands array<long>"
+SKETCHED = "doc_id long, n_shingles long, set_hash long, set_check long, bands array<long>, registers binary"
 SETS = "id long, n long, hashes binary, registers binary"
 
 
 def sketch_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, text) -> set size, two hashes that name the set, and the band keys."""
+    """(doc_id, text) -> set size, two hashes that name the set, the band keys and the registers."""
     for batch in batches:
-        sizes, names, checks, bands = [], [], [], []
+        sizes, names, checks, bands, registers = [], [], [], [], []
         for text in batch.column("text"):
             hashes = shingle_set(text.as_py())
             sizes.append(len(hashes))
             names.append(int(hashes.sum(dtype=np.uint64).view(np.int64)) if len(hashes) else 0)
             checks.append(int(np.bitwise_xor.reduce(hashes * (hashes | np.uint64(1))).view(np.int64))
                           if len(hashes) else 0)
-            bands.append(band_keys(sketch(hashes)) if len(hashes) else [])
+            found = sketch(hashes) if len(hashes) else None
+            bands.append([] if found is None else band_keys(found))
+            registers.append(None if found is None else found.tobytes())
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
-             pa.array(checks, pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
-            names=["doc_id", "n_shingles", "set_hash", "set_check", "bands"])
+             pa.array(checks, pa.int64()), pa.array(bands, pa.list_(pa.int64())), pa.array(registers, pa.binary())],
+            names=["doc_id", "n_shingles", "set_hash", "set_check", "bands", "registers"])
 
 
 def set_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,6 +107,27 @@ def similar_forest(ids: np.ndarray, sets: list[np.ndarray], registers: np.ndarra
     return edges
 
 
+def likely_forest(ids: np.ndarray, sizes: np.ndarray, registers: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Edges that connect what pairs connect whose sketches leave room for the similarity.
+
+    A text meets the first text of every component before all others, so near copies of one text cost one
+    comparison each.
+    """
+    labels, edges = np.arange(len(ids)), []
+    for i in range(1, len(ids)):
+        for others in (np.flatnonzero(labels[:i] == np.arange(i)), np.arange(i)):
+            others = others[labels[others] != labels[i]]
+            if not len(others):
+                continue
+            near = others[may_reach(registers[i], sizes[i], registers[others], sizes[others], percent / 100)]
+            for j in near:
+                if labels[i] != labels[j]:
+                    low, high = sorted((labels[i], labels[j]))
+                    labels[labels == high] = low
+                    edges.append((int(ids[i]), int(ids[j])))
+    return edges
+
+
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """The rows of each task key, from batches sorted by it."""
     held: list[pa.RecordBatch] = []
@@ -118,41 +146,56 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def link_blocks(percent: int):
-    """Compare the texts of each task; rows come sorted by task."""
+def _registers(table: pa.Table) -> np.ndarray:
+    return np.stack([np.frombuffer(x.as_py(), np.uint16) for x in table.column("registers")])
+
+
+def _forest_of(tasks: DataFrame, columns: list[str], forest) -> DataFrame:
+    """Edges (a, b) that ``forest`` finds in the rows of each task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _groups(batches):
-            if table.num_rows < 2:
-                continue
-            edges = similar_forest(
-                table.column("id").to_numpy(),
-                [np.frombuffer(x.as_py(), np.uint64) for x in table.column("hashes")],
-                np.stack([np.frombuffer(x.as_py(), np.uint16) for x in table.column("registers")]),
-                table.column("known").to_numpy(), percent)
+            edges = forest(table) if table.num_rows > 1 else []
             if edges:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(column, pa.int64()) for column in zip(*edges)], names=["a", "b"])
-    return run
+    return (tasks.select("task", "id", *columns).repartition("task").sortWithinPartitions("task", "id")
+            .mapInArrow(run, "a long, b long"))
 
 
 def _linked(tasks: DataFrame, percent: int) -> DataFrame:
-    """Edges found in each task of (task, id, known, hashes, registers)."""
-    rows = tasks.select("task", "id", "known", "hashes", "registers")
-    return (rows.repartition("task").sortWithinPartitions("task", "id")
-            .mapInArrow(link_blocks(percent), "a long, b long"))
+    """Similar pairs found in each task of (task, id, known, hashes, registers)."""
+    return _forest_of(tasks, ["known", "hashes", "registers"], lambda table: similar_forest(
+        table.column("id").to_numpy(), [np.frombuffer(x.as_py(), np.uint64) for x in table.column("hashes")],
+        _registers(table), table.column("known").to_numpy(), percent))
+
 
+def _proposed(spark: SparkSession, representatives: DataFrame, percent: int, bucket_texts: int) -> DataFrame:
+    """(id, cluster): representatives that may be similar, straight or through others.
 
-def _proposed(representatives: DataFrame, spark: SparkSession) -> DataFrame:
-    """(id, cluster): representatives that meet in a band, straight or through others."""
+    Near copies share many bands; of buckets with the same texts, one is searched.
+    """
     bands = representatives.select("id", F.explode("bands").alias("band"))
-    shared = (bands.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-              .where("first <> last").select("band", "first"))
-    pairs = bands.join(shared, "band").select(F.col("id").alias("a"), F.col("first").alias("b"))
-    return connected_components(spark, pairs).withColumnRenamed("component", "cluster")
+    buckets = (bands.groupBy("band").agg(F.count("*").alias("texts"), F.min("id").alias("first"), F.max("id").alias("last"),
+                                         F.bit_xor(F.xxhash64("id")).alias("members"))
+               .where("first <> last").groupBy("texts", "first", "last", "members").agg(F.min("band").alias("band")))
+    met = materialize(spark, bands.join(buckets.select("band", "texts", "first"), "band"), "text-buckets")
+    sketches = representatives.select("id", "n_shingles", "registers")
+    likely = _forest_of(
+        met.where(F.col("texts") <= bucket_texts).join(sketches, "id").withColumnRenamed("band", "task"),
+        ["n_shingles", "registers"], lambda table: likely_forest(
+            table.column("id").to_numpy(), table.column("n_shingles").to_numpy(), _registers(table), percent))
+    whole = met.where(F.col("texts") > bucket_texts).select(F.col("id").alias("a"), F.col("first").alias("b"))
+    return connected_components(spark, likely.union(whole)).withColumnRenamed("component", "cluster")
+
+
+def _with_set(rows: DataFrame, sets: DataFrame, same: list[str]) -> DataFrame:
+    """``rows`` joined with their set's row of ``sets``; sets with very many copies are broadcast."""
+    frequent = F.broadcast(sets.orderBy(F.desc("copies"), *same).limit(FREQUENT_SETS))
+    return rows.join(frequent, same).union(rows.join(frequent.select(*same), same, "left_anti").join(sets, same))
 
 
 def near_duplicates(spark: SparkSession, documents: DataFrame, percent: int = 85,
-                    block_weight: int = BLOCK_WEIGHT) -> DataFrame:
+                    block_weight: int = BLOCK_WEIGHT, bucket_texts: int = BUCKET_TEXTS) -> DataFrame:
     """Group the texts whose shingle sets reach a Jaccard similarity of ``percent`` / 100.
 
     Returns one row per row of ``documents`` (doc_id, text): doc_id, n_shingles,
@@ -165,10 +208,10 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, percent: int = 85
     sketched = materialize(spark, texts.mapInArrow(sketch_texts, SKETCHED), "text-sketches")
     named = sketched.where("n_shingles > 0 and doc_id is not null")
     same = ["n_shingles", "set_hash", "set_check"]
-    firsts = named.groupBy(*same).agg(F.min("doc_id").alias("id"))
-    representatives = firsts.join(
-        named.select(F.col("doc_id").alias("id"), *same, "bands"), ["id", *same]).dropDuplicates(["id", *same])
-    clusters = materialize(spark, _proposed(representatives, spark), "text-clusters")
+    representatives = materialize(spark, named.groupBy(*same).agg(
+        F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("bands").alias("bands"),
+        F.first("registers").alias("registers")), "text-sets")
+    clusters = materialize(spark, _proposed(spark, representatives, percent, bucket_texts), "text-clusters")
 
     candidates = clusters.join(texts.withColumnRenamed("doc_id", "id"), "id").select("id", "text")
     sets = candidates.mapInArrow(set_texts, SETS).where("n > 0")
@@ -191,10 +234,17 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, percent: int = 85
     if not large.isEmpty():
         links = links.union(materialize(spark, _across(spark, large, links, block_weight, percent), "text-links"))
 
-    copies = named.join(firsts, same).select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
-    found = connected_components(spark, links.union(copies.where("a <> b")))
+    # A doc_id of several rows ties their sets together.
+    repeated = named.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1").select("doc_id")
+    names = representatives.select(*same, "copies", "id")
+    ties = _with_set(named.select("doc_id", *same).join(repeated, "doc_id"), names, same).select("doc_id", "id")
+    components = connected_components(spark, links.union(ties.where("doc_id <> id").distinct()))
+    sets = materialize(spark, names.where("copies > 1").join(components, "id", "left")
+                       .select(*same, "copies", F.coalesce("component", "id").alias("component")), "set-components")
+    found = (_with_set(named.select("doc_id", *same), sets, same).select("doc_id", "component")
+             .union(components).groupBy("doc_id").agg(F.min("component").alias("component")))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
-    return (sketched.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    return (sketched.join(found, "doc_id", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"))
             .withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id"))))
 
