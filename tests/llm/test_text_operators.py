@@ -25,7 +25,7 @@ from tradeflow.llm.set_sketch import sketch
 from tradeflow.llm.shingles import shingle_set
 from tradeflow.llm.token_counts import count_tokens
 from tradeflow.llm.toxicity import fit_texts, fit_toxicity, toxicity
-from tradeflow.llm.web_archive import derive_records, digest
+from tradeflow.llm.web_archive import derive_records, derived_records, digest
 
 DOCS = "doc_id long, text string"
 ODD = [(None, None), (None, "alone"), (900, None), (901, ""), (902, " \n\t"), (903, "x" * 200_000), (903, "x" * 200_000)]
@@ -262,3 +262,14 @@ def test_archive_records_of_encoded_responses(spark):
     assert all("title: Été\r\nlanguage: fr" in r.content for r in rows if r.type == "metadata")
     assert all(r.source_digest == "sha1:MADEUP" and r.source_warc_headers == own for r in rows)
     assert all(b"\r\nSource-WARC-IP-Address: 192.0.2.7\r\n" in r.record for r in rows)
+
+
+@pytest.mark.parametrize("head, body, text", [
+    ("Content-Type: image/png", b"\x89PNG\r\n\x1a\n\0\0", None), ("Content-Type: application/pdf", b"%PDF-1.7 (words)", None),
+    ("Content-Type: text/html\r\nContent-Encoding: br", b"\x0b\x02\x80page", None), ("X-Type: none", b"PK\x03\x04\0", None),
+    ("X-Type: none", b"<p>plain", "plain"), ("Content-Type: application/xhtml+xml", b"<p>strict</p>", "strict")])
+def test_only_text_is_converted(head, body, text):
+    block = f"HTTP/1.1 200 OK\r\n{head}\r\n\r\n".encode() + body
+    rows = derived_records({"record_id": "<urn:a>", "target_uri": "u", "date": "d", "block": block})
+    assert [row["content"] for row in rows if row["type"] == "conversion"] == ([] if text is None else [text])
+    assert rows[0]["type"] == "metadata" and rows[0]["source_digest"] == digest(body)

@@ -1,7 +1,8 @@
 """Derive metadata and plain-text conversion records from WARC response records.
 
-Each response gives two records that refer to it: one of type ``metadata`` with what
-its HTTP headers and page head say, and one of type ``conversion`` with the page's text.
+Each response gives a record of type ``metadata`` that refers to it, with what its HTTP headers and page
+head say, and one of type ``conversion`` with the page's text.  Images, archives and other binary data, and bodies
+in a coding that can't be undone (such as br), have no text and so no conversion record.
 Their ids are hashed from the response's id, so a repeated run gives the same records.
 Both carry the response's own WARC headers, each under its name with ``Source-`` before it.
 """
@@ -30,6 +31,7 @@ CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w-]+)", re.I)
 CHUNK = re.compile(rb"[ \t]*([0-9a-f]+)[ \t]*(?:;[^\r\n]*)?\r\n", re.I)
 ZLIB_FORMATS = {"gzip": [31], "x-gzip": [31], "deflate": [15, -15]}
 """``wbits`` to try for each coding: servers send deflate with and without the zlib header."""
+TEXT_TYPE = re.compile(r"\s*(text/|application/(?:[\w.-]+\+)?(?:xml|json)\b)", re.I)
 PIECE = 65_536
 NAMES = ["record_id", "type", "refers_to", "target_uri", "date", "source_headers", "source_digest",
          "block_digest", "content", "record", "source_warc_headers"]
@@ -91,8 +93,8 @@ def _inflated(body: bytes, formats: list[int]) -> bytes:
     return body
 
 
-def unencoded(headers: dict[str, str], body: bytes) -> bytes:
-    """The body as it was before chunking, gzip and deflate; any other coding stays, with those under it."""
+def unencoded(headers: dict[str, str], body: bytes) -> bytes | None:
+    """The body as it was before chunking, gzip and deflate; None if it has any other coding."""
     codings = f"{headers.get('content-encoding', '')},{headers.get('transfer-encoding', '')}".lower().split(",")
     for coding in filter(None, map(str.strip, reversed(codings))):
         if coding == "chunked":
@@ -100,10 +102,18 @@ def unencoded(headers: dict[str, str], body: bytes) -> bytes:
         elif coding in ZLIB_FORMATS:
             body = _inflated(body, ZLIB_FORMATS[coding])
         elif coding != "identity":
-            break
+            return None
     return body
 
 
+def page_text(headers: dict[str, str], body: bytes) -> str | None:
+    """The page as text, or None if it isn't one; a body of no stated type is text if it holds no zero byte."""
+    plain, media = unencoded(headers, body), headers.get("content-type", "")
+    if plain is None or not (TEXT_TYPE.match(media) if media.strip() else b"\0" not in plain):
+        return None
+    return _decoded(headers, plain)
+
+
 def _decoded(headers: dict[str, str], body: bytes) -> str:
     named = CHARSET.search(headers.get("content-type", "")) or CHARSET.search(body[:2048].decode("latin-1"))
     try:
@@ -113,23 +123,24 @@ def _decoded(headers: dict[str, str], body: bytes) -> str:
 
 
 def derived_records(response: dict) -> list[dict]:
-    """The metadata and the conversion record of one response; a null block counts as empty."""
+    """The metadata record of one response and, if it is text, the conversion record; a null block counts as empty."""
     status, headers, body = parse_http(response["block"] or b"")
-    page, warc = _decoded(headers, unencoded(headers, body)), dict(response.get("warc_headers") or {})
+    page, warc = page_text(headers, body), dict(response.get("warc_headers") or {})
     source = next((value for name, value in warc.items() if name.lower() == "warc-payload-digest" and value), digest(body))
-    title, language = TITLE.search(page), LANGUAGE.search(page)
+    title, language = TITLE.search(page or ""), LANGUAGE.search(page or "")
     fields = {"http-status": status, "title": " ".join(html.unescape(title[1]).split()) if title else "",
               "language": language[1] if language else headers.get("content-language", ""),
               "source-payload-digest": source, **{f"http-{name}": value for name, value in headers.items()}}
-    contents = {"metadata": ("application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in fields.items() if v)),
-                "conversion": ("text/plain; charset=utf-8", plain_text(page))}
+    contents = {"metadata": ("application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in fields.items() if v))}
+    if page is not None:
+        contents["conversion"] = ("text/plain; charset=utf-8", plain_text(page))
     ids = {kind: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{response['record_id']} {kind}')}>" for kind in contents}
     rows = []
     for kind, (media, content) in contents.items():
         data = content.encode("utf-8", "replace")
         lines = {"WARC-Type": kind, "WARC-Record-ID": ids[kind], "WARC-Date": response["date"],
                  "WARC-Target-URI": response["target_uri"], "WARC-Refers-To": response["record_id"],
-                 "WARC-Concurrent-To": ids["conversion" if kind == "metadata" else "metadata"],
+                 "WARC-Concurrent-To": ids.get("conversion" if kind == "metadata" else "metadata"),
                  "WARC-Block-Digest": digest(data), "Content-Type": media, "Content-Length": len(data),
                  **{f"Source-{name}": " ".join(value.splitlines()) for name, value in warc.items() if value is not None}}
         head = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in lines.items() if v is not None)
@@ -143,7 +154,7 @@ def derived_records(response: dict) -> list[dict]:
 
 
 def derive_records(responses: DataFrame) -> DataFrame:
-    """Two records for each row of ``responses`` (record_id, target_uri, date, block), in one pass.
+    """The records derived from each row of ``responses`` (record_id, target_uri, date, block), in one pass.
 
     ``block`` is the HTTP response with its headers.  ``record`` holds a result's bytes as a WARC file has them.
     An optional column ``warc_headers`` (map of strings) has the response's WARC headers.  Its payload digest is
