@@ -80,6 +80,13 @@ def test_sketches_part_texts_of_common_boilerplate():
     assert sorted(tuple(sorted(edge)) for edge in edges) == [(k, 300 + k) for k in range(5)]
 
 
+def test_rows_of_one_document_tie_their_texts_together(spark):
+    rows = [(5, "a b c"), (7, "A b c"), (7, "d e f"), (9, "d e  f"), (7, None), (11, "g")]
+    found = near_duplicates(spark, spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((r.doc_id, r.component_id, r.kept) for r in found) == [
+        (5, 5, True), (7, 5, False), (7, 5, False), (7, 5, False), (9, 5, False), (11, 11, True)]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], DOCS + ", source string")
     assert near_duplicates(spark, empty).count() == 0
