@@ -39,8 +39,11 @@ def stream_table(spark: SparkSession, folder: str, name: str,
 
 def stream_stored_table(spark: SparkSession, base_dir: str, name: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream one stored table (``<base_dir>/<name>.parquet``)."""
-    return stream_table(spark, base_dir, name, max_files_per_trigger, f"{name}.parquet")
+    """Stream one stored table (``<base_dir>/<name>.parquet``), which may be one file or a folder of files.
+
+    The braces make the path a pattern with one match: Spark streams a plain path only if it is a folder.
+    """
+    return stream_table(spark, table_path(base_dir, f"{{{name}}}"), name, max_files_per_trigger)
 
 
 def trade_log(spark: SparkSession, base_dir: str) -> DataFrame:
