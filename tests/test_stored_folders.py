@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 
 from tradeflow import schemas
-from tradeflow.streaming import event_time
+from tradeflow.streaming import dataflow, event_time
 
 START = datetime(2026, 3, 2, 10)
 
@@ -22,3 +22,15 @@ def test_watermarked_bars_read_all_files(spark, tmp_path):
             for k, (price, second) in enumerate([(1, 101), (2, 102), (3, 106), (4, 200)])]
     bars = event_time.event_time_bars_watermarked(spark, store(spark, tmp_path, "trade_log", rows)).collect()
     assert {r.bucket_start_ms: r.quantity for r in bars} == {100000: 2, 105000: 1}  # the last one is still open
+
+
+def frames(spark, tmp_path):
+    """Three frames of feed "a", of which the second is broken, and one of feed "b", in a file each."""
+    good = '{"s":"TESTUSDQ","a":%d,"p":"1.5","q":"2","T":1000,"m":true}'
+    texts = [("a", good % 1), ("a", "{"), ("a", good % 3), ("b", good % 4)]
+    return store(spark, tmp_path, "feed_frames", [(k, feed, START, text) for k, (feed, text) in enumerate(texts, 1)])
+
+
+def test_whole_dataflow_reads_all_files(spark, tmp_path):
+    bars = dataflow.feed_to_bars(spark, frames(spark, tmp_path)).collect()
+    assert [(r.symbol, r.quantity, r.total_price) for r in bars] == [("TESTUSDQ", 6, 9)]
