@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 
 from tradeflow import schemas
-from tradeflow.streaming import dataflow, event_time
+from tradeflow.streaming import dataflow, event_time, ingest
 
 START = datetime(2026, 3, 2, 10)
 
@@ -34,3 +34,8 @@ def frames(spark, tmp_path):
 def test_whole_dataflow_reads_all_files(spark, tmp_path):
     bars = dataflow.feed_to_bars(spark, frames(spark, tmp_path)).collect()
     assert [(r.symbol, r.quantity, r.total_price) for r in bars] == [("TESTUSDQ", 6, 9)]
+
+
+def test_fail_fast_ingest_reads_all_files(spark, tmp_path):
+    report = ingest.ingest_fail_fast(spark, frames(spark, tmp_path)).collect()
+    assert sorted(map(tuple, report)) == [("a", 2, "malformed", 1), ("b", None, None, 1)]
