@@ -39,3 +39,8 @@ def test_whole_dataflow_reads_all_files(spark, tmp_path):
 def test_fail_fast_ingest_reads_all_files(spark, tmp_path):
     report = ingest.ingest_fail_fast(spark, frames(spark, tmp_path)).collect()
     assert sorted(map(tuple, report)) == [("a", 2, "malformed", 1), ("b", None, None, 1)]
+
+
+def test_ingest_reads_all_files(spark, tmp_path):
+    published = ingest.ingest_stream(spark, frames(spark, tmp_path)).collect()
+    assert sorted((r.frame_seq, r.key) for r in published) == [(1, "TESTUSDQ:1"), (3, "TESTUSDQ:3"), (4, "TESTUSDQ:4")]
