@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 
 from tradeflow import schemas
-from tradeflow.streaming import dataflow, event_time, ingest
+from tradeflow.streaming import dataflow, event_time, ingest, versions
 
 START = datetime(2026, 3, 2, 10)
 
@@ -44,3 +44,11 @@ def test_fail_fast_ingest_reads_all_files(spark, tmp_path):
 def test_ingest_reads_all_files(spark, tmp_path):
     published = ingest.ingest_stream(spark, frames(spark, tmp_path)).collect()
     assert sorted((r.frame_seq, r.key) for r in published) == [(1, "TESTUSDQ:1"), (3, "TESTUSDQ:3"), (4, "TESTUSDQ:4")]
+
+
+def test_versioned_trades_read_all_files(spark, tmp_path):
+    value = '{"symbol":"TESTUSDQ","aggTradeId":1,"price":%d,"quantity":1}'
+    rows = [(b"TESTUSDQ:1", (value % price).encode(), "t", 0, k, START + timedelta(minutes=k))
+            for k, price in enumerate([10, 10, 11])]
+    found = versions.trade_versions(spark, store(spark, tmp_path, "raw_records", rows)).collect()
+    assert sorted((r.version, r.price) for r in found) == [(1, 10), (2, 11)]
