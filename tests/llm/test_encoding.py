@@ -1,6 +1,7 @@
 """Token ids of many texts at once against the tokenizers library."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,7 @@ from tokenizers import Tokenizer
 
 from tradeflow.llm.bpe import PieceEncoder
 from tradeflow.llm.queries import tokenizer_file
+from tradeflow.llm.token_files import _slices
 
 
 def test_texts_encoded_together_get_the_ids_of_the_library():
@@ -22,3 +24,14 @@ def test_texts_encoded_together_get_the_ids_of_the_library():
         assert sizes.tolist() == list(map(len, expected))
         assert np.array_equal(ids, np.concatenate([np.array(x, np.uint32) for x in expected]))
     assert len(encoder.encode_all(pa.array([], pa.string()))[0]) == 0
+
+
+def test_long_batches_take_little_memory():
+    texts = pa.array(["some words " * 50_000] * 40)  # 22 MB
+    encoder = PieceEncoder(tokenizer_file())
+    tracemalloc.start()
+    for part in _slices([pa.record_batch({"text": texts})]):
+        encoder.encode_all(part["text"])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60e6

@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-CACHED_CHARS = 16_000_000
+CACHED_CHARS = 4_000_000
 """Characters of distinct words after which a worker forgets them and starts anew."""
 DOUBLE_SPACE = re.compile(r"\s ")
 CUT = re.compile(r"(?<=\S) ")

@@ -28,8 +28,8 @@ from tradeflow.llm.huffman import Code, code_lengths
 from tradeflow.session import materialize
 
 BLOCK_TOKENS = 65_536
-SLICE_BYTES = 2**24
-"""Text that is encoded together."""
+SLICE_BYTES = 2**21
+"""Text that is encoded together.  A worker needs many times this much memory."""
 HEAD = "part int, block int, first_token long, doc_ids array<long>, doc_tokens array<long>, n_tokens long"
 NAMES = ["part", "block", "first_token", "doc_ids", "doc_tokens", "n_tokens"]
 
