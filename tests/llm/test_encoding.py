@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from tradeflow.llm import bpe
 from tradeflow.llm.bpe import PieceEncoder
 from tradeflow.llm.queries import tokenizer_file
 from tradeflow.llm.token_files import _slices
@@ -35,3 +36,15 @@ def test_long_batches_take_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 60e6
+
+
+def test_words_in_use_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(bpe, "CACHED_CHARS", 4_000)
+    rng, tokenizer, encoder = random.Random(2), Tokenizer.from_file(tokenizer_file()), PieceEncoder(tokenizer_file())
+    first = None
+    for _ in range(30):
+        text = "so often, " + " ".join("".join(rng.choices("abcdeéß", k=rng.randrange(1, 12))) + rng.choice(["", ".", "?!"]) for _ in range(60))
+        ids, _ = encoder.encode_all(pa.array([text]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        first = first or encoder.pieces["often"]
+        assert encoder.pieces["often"] is first  # new words come and go; this one stays

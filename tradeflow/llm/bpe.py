@@ -13,6 +13,7 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +21,15 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 CACHED_CHARS = 4_000_000
-"""Characters of distinct words after which a worker forgets them and starts anew."""
+"""Characters of distinct words that a worker remembers at most.  Then it forgets those that it has not met lately."""
+WORDS_TOGETHER = 50
+"""New words that the BPE model reads in one go."""
 DOUBLE_SPACE = re.compile(r"\s ")
 CUT = re.compile(r"(?<=\S) ")
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-PARTS = re.compile(rf" ?[{LETTERS}]+|[.,;:!?*#$%&]+|\n(?=[{LETTERS}])")
+MARKS = ".,;:!?*#$%&"
+WORD = re.compile(f"[{LETTERS}]+")
+PARTS = re.compile(rf" ?[{LETTERS}]+|[{MARKS}]+|\n(?=[{LETTERS}])")
 
 _encoders: dict[str, "PieceEncoder"] = {}
 
@@ -48,25 +53,60 @@ class _Parts(dict):
         self[part] = found = self.tokenize(part)
         return found
 
+    def tokenize_words(self, words: list[str], together: int, opening: np.ndarray) -> Iterator[bytes]:
+        """Ids of many plain words, each with a space before it.
+
+        No token reaches over a space into the next word, so the model may read several words in a row.  ``opening``
+        tells which ids begin with a space, and so where each word begins.
+        """
+        ids = array("I")
+        for k in range(0, len(words), together):
+            text = " " + " ".join(words[k:k + together])
+            ids.extend([token.id for token in self.model.tokenize(text.translate(self.letters))])
+        starts = (4 * np.flatnonzero(opening[np.frombuffer(ids, np.uint32)])).tolist()
+        found = ids.tobytes()
+        return (found[start:end] for start, end in zip(starts, [*starts[1:], len(found)]))
+
 
 class _Pieces(dict):
-    """Ids, as bytes, of each stretch between two cuts, by its text without the leading space."""
+    """Ids, as bytes, of each stretch between two cuts, by its text without the leading space.
 
-    def __init__(self, tokenizer: Tokenizer):
+    Those that are met again are taken over from ``older`` ones.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, older: dict[str, bytes] | None = None):
         super().__init__()
         self.tokenizer = tokenizer
+        self.older = older or {}
         self.parts = _Parts(tokenizer)
         self.chars = 0
 
+    def keep(self, piece: str, found: bytes) -> bytes:
+        self[piece] = found
+        self.chars += len(piece) + 8
+        return found
+
+    def find(self, pieces: list[str], together: int, opening: np.ndarray) -> list[bytes]:
+        """Ids of many pieces.  Marks after a plain word are set apart, and new words are encoded together."""
+        words = [piece.rstrip(MARKS) for piece in pieces]
+        new = [word for word in dict.fromkeys(words)
+               if word not in self and word not in self.older and WORD.fullmatch(word)]
+        if new:
+            for word, found in zip(new, self.parts.tokenize_words(new, together, opening), strict=True):
+                self.keep(word, found)
+        return [self[word] + self.parts[piece[len(word):]] if len(word) < len(piece) and WORD.fullmatch(word)
+                else self[piece] for piece, word in zip(pieces, words)]
+
     def __missing__(self, piece: str) -> bytes:
+        if piece in self.older:
+            return self.keep(piece, self.older[piece])
         parts = PARTS.findall(" " + piece)
         if len(parts) == 1 and len(parts[0]) == len(piece) + 1:
             found = self.parts.tokenize(parts[0])
         else:
             found = self.plain(" " + piece, parts)
         if "\n" not in piece:  # the words around a line break hardly meet again
-            self[piece] = found
-            self.chars += len(piece) + 8
+            self.keep(piece, found)
         return found
 
     def plain(self, piece: str, parts: list[str] | None = None) -> bytes:
@@ -90,10 +130,22 @@ class PieceEncoder:
                 or any(re.search(r"\s", token) or PARTS.fullmatch(token[:1]) for token in added):
             raise ValueError(f"{path} is not a plain byte-level tokenizer")
         self.pieces = _Pieces(self.tokenizer)
+        vocabulary, space = settings["model"]["vocab"], self.pieces.parts.letters[ord(" ")]
+        self.opening = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opening[[k for token, k in vocabulary.items() if token.startswith(space)]] = True
+        # With these settings, or a token that holds a space after a letter, words in a row may get other ids.
+        letters = [found for c, found in self.pieces.parts.letters.items() if WORD.fullmatch(chr(c))]
+        across = re.compile(f"({'|'.join(letters)}|^[{''.join(x[-1] for x in letters)}]){space}")
+        alone = any(settings["model"].get(name) for name in ("ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")) \
+            or any(map(across.search, vocabulary))
+        self.together = 1 if alone else WORDS_TOGETHER
+
+    def _forget(self) -> None:
+        if self.pieces.chars > CACHED_CHARS // 2:
+            self.pieces = _Pieces(self.tokenizer, dict(self.pieces))
 
     def _found(self, text: str) -> list[bytes]:
-        if self.pieces.chars > CACHED_CHARS:
-            self.pieces = _Pieces(self.tokenizer)
+        self._forget()
         if text[:1] == " " or DOUBLE_SPACE.search(text):
             cuts = [0, *(found.start() for found in CUT.finditer(text)), len(text)]
             words = [text[a + (a > 0):b] for a, b in zip(cuts[:-1], cuts[1:])]
@@ -130,9 +182,8 @@ class PieceEncoder:
         # A space after white space is no cut: such a text is encoded by itself.
         ragged = np.fromiter((not word or word[-1].isspace() for word in known), bool, len(known))
         apart = np.flatnonzero(np.logical_or.reduceat(ragged[at], firsts)) if ragged.any() else firsts[:0]
-        if self.pieces.chars > CACHED_CHARS:
-            self.pieces = _Pieces(self.tokenizer)
-        found = [b"" if skip else self.pieces[word] for word, skip in zip(known, ragged)]
+        self._forget()
+        found = self.pieces.find(["" if skip else word for word, skip in zip(known, ragged)], self.together, self.opening)
         # The first word of a text has no space before it.
         found += [self.pieces.plain(known[k]) for k in at[firsts]]
         at[firsts] = len(known) + np.arange(len(texts))
