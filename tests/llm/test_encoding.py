@@ -1,6 +1,7 @@
 """Token ids of many texts at once against the tokenizers library."""
 
 import random
+import sys
 import tracemalloc
 
 import numpy as np
@@ -48,3 +49,33 @@ def test_words_in_use_are_encoded_once(monkeypatch):
         assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
         first = first or encoder.pieces["often"]
         assert encoder.pieces["often"] is first  # new words come and go; this one stays
+
+
+def test_plain_words_in_use_are_tokenized_once(monkeypatch):
+    monkeypatch.setattr(bpe, "CACHED_CHARS", 4_000)
+    rng, tokenizer, encoder = random.Random(3), Tokenizer.from_file(tokenizer_file()), PieceEncoder(tokenizer_file())
+    tokenized, tokenize = [], encoder.words.tokenize
+    monkeypatch.setattr(encoder.words, "tokenize", lambda words: tokenized.extend(words.to_pylist()) or tokenize(words))
+    for _ in range(30):
+        text = "so often, " + " ".join("".join(rng.choices("abcdeéß", k=rng.randrange(1, 12))) + rng.choice(["", ".", "?!"]) for _ in range(60))
+        ids, _ = encoder.encode_all(pa.array([text]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert tokenized.count("often") == 1
+    assert len(encoder.words.words) < len(set(tokenized))  # others were forgotten
+
+
+def test_known_words_are_looked_up_together():
+    rng = random.Random(4)
+    words = {"".join(rng.choices("abcdefgh", k=8)) + rng.choice(["", ",", "."]) for _ in range(20_000)}
+    texts, encoder, calls = pa.array([" ".join(words)]), PieceEncoder(tokenizer_file()), 0
+    first, _ = encoder.encode_all(texts)
+
+    def count(frame, event, arg):
+        nonlocal calls
+        calls += event in ("call", "c_call")
+
+    sys.setprofile(count)
+    again, _ = encoder.encode_all(texts)
+    sys.setprofile(None)
+    assert np.array_equal(first, again)
+    assert calls < 2_000  # not one or more for each word

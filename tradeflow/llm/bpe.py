@@ -13,7 +13,6 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +28,8 @@ CUT = re.compile(r"(?<=\S) ")
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 MARKS = ".,;:!?*#$%&"
 WORD = re.compile(f"[{LETTERS}]+")
+MARKED_WORD = f"^[{LETTERS}]+[{MARKS}]*$"
+ALPHABET = "".join(chr(c) for c in range(256) if WORD.match(chr(c)))
 PARTS = re.compile(rf" ?[{LETTERS}]+|[{MARKS}]+|\n(?=[{LETTERS}])")
 
 _encoders: dict[str, "PieceEncoder"] = {}
@@ -53,19 +54,70 @@ class _Parts(dict):
         self[part] = found = self.tokenize(part)
         return found
 
-    def tokenize_words(self, words: list[str], together: int, opening: np.ndarray) -> Iterator[bytes]:
-        """Ids of many plain words, each with a space before it.
+
+def _stretches(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Stretches of an array in a row."""
+    shift = starts - (np.cumsum(sizes) - sizes)
+    return ids[np.repeat(shift, sizes) + np.arange(sizes.sum())]
+
+
+class _Words:
+    """Ids of plain words, each with a space before it: those of the k-th word are ``sizes[k]`` ones from ``starts[k]``.
+
+    The words lie in Arrow and numpy arrays, so that many are found at once, and take little memory.
+    """
+
+    def __init__(self, parts: _Parts, together: int, opening: np.ndarray):
+        self.model, self.letters, self.together, self.opening = parts.model, parts.letters, together, opening
+        self.words, self.ids = pa.array([], pa.string()), np.empty(0, np.uint32)
+        self.starts, self.sizes, self.used = (np.empty(0, np.int64) for _ in range(3))
+        self.calls = 0
+
+    def tokenize(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of new words, and where each word begins.
 
         No token reaches over a space into the next word, so the model may read several words in a row.  ``opening``
         tells which ids begin with a space, and so where each word begins.
         """
-        ids = array("I")
-        for k in range(0, len(words), together):
-            text = " " + " ".join(words[k:k + together])
-            ids.extend([token.id for token in self.model.tokenize(text.translate(self.letters))])
-        starts = (4 * np.flatnonzero(opening[np.frombuffer(ids, np.uint32)])).tolist()
-        found = ids.tobytes()
-        return (found[start:end] for start, end in zip(starts, [*starts[1:], len(found)]))
+        cuts = pa.array([*range(0, len(words), self.together), len(words)], pa.int32())
+        ids, starts = array("I"), []
+        for text in pc.binary_join(pa.ListArray.from_arrays(cuts, words), " ").to_pylist():
+            starts.append(len(ids))
+            ids.extend([token.id for token in self.model.tokenize(f" {text}".translate(self.letters))])
+        found = np.frombuffer(ids, np.uint32)
+        begins = np.flatnonzero(self.opening[found]) if self.together > 1 else np.array(starts)
+        if len(begins) != len(words):
+            raise ValueError(f"{len(words)} words were read as {len(begins)}")
+        return found, begins
+
+    def find(self, words: pa.Array) -> np.ndarray:
+        """The place of each word.  New words are added."""
+        self.forget()
+        at = pc.index_in(words, value_set=self.words)
+        unknown = at.is_null()
+        at = at.fill_null(0).to_numpy().astype(np.int64)
+        missing = words.filter(unknown).dictionary_encode()
+        if len(missing):
+            at[unknown.to_numpy(zero_copy_only=False)] = missing.indices.to_numpy().astype(np.int64) + len(self.words)
+            ids, starts = self.tokenize(missing.dictionary)
+            self.words = pa.concat_arrays([self.words, missing.dictionary])
+            self.starts = np.append(self.starts, starts + len(self.ids))
+            self.ids = np.append(self.ids, ids)
+            self.sizes = np.diff(self.starts, append=len(self.ids))
+            self.used = np.append(self.used, np.zeros(len(starts), np.int64))
+        self.calls += 1
+        self.used[at] = self.calls
+        return at
+
+    def forget(self) -> None:
+        """Keep those met last, if there are too many."""
+        chars = pc.binary_length(self.words).to_numpy().astype(np.int64) + 8
+        if chars.sum() > CACHED_CHARS:
+            latest = np.argsort(-self.used, kind="stable")
+            kept = np.sort(latest[np.cumsum(chars[latest]) <= CACHED_CHARS // 2])
+            self.words, self.used = self.words.take(pa.array(kept)), self.used[kept]
+            self.ids, self.sizes = _stretches(self.ids, self.starts[kept], self.sizes[kept]), self.sizes[kept]
+            self.starts = np.cumsum(self.sizes) - self.sizes
 
 
 class _Pieces(dict):
@@ -86,17 +138,6 @@ class _Pieces(dict):
         self.chars += len(piece) + 8
         return found
 
-    def find(self, pieces: list[str], together: int, opening: np.ndarray) -> list[bytes]:
-        """Ids of many pieces.  Marks after a plain word are set apart, and new words are encoded together."""
-        words = [piece.rstrip(MARKS) for piece in pieces]
-        new = [word for word in dict.fromkeys(words)
-               if word not in self and word not in self.older and WORD.fullmatch(word)]
-        if new:
-            for word, found in zip(new, self.parts.tokenize_words(new, together, opening), strict=True):
-                self.keep(word, found)
-        return [self[word] + self.parts[piece[len(word):]] if len(word) < len(piece) and WORD.fullmatch(word)
-                else self[piece] for piece, word in zip(pieces, words)]
-
     def __missing__(self, piece: str) -> bytes:
         if piece in self.older:
             return self.keep(piece, self.older[piece])
@@ -131,14 +172,14 @@ class PieceEncoder:
             raise ValueError(f"{path} is not a plain byte-level tokenizer")
         self.pieces = _Pieces(self.tokenizer)
         vocabulary, space = settings["model"]["vocab"], self.pieces.parts.letters[ord(" ")]
-        self.opening = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.opening[[k for token, k in vocabulary.items() if token.startswith(space)]] = True
+        opening = np.zeros(max(vocabulary.values()) + 1, bool)
+        opening[[k for token, k in vocabulary.items() if token.startswith(space)]] = True
         # With these settings, or a token that holds a space after a letter, words in a row may get other ids.
         letters = [found for c, found in self.pieces.parts.letters.items() if WORD.fullmatch(chr(c))]
         across = re.compile(f"({'|'.join(letters)}|^[{''.join(x[-1] for x in letters)}]){space}")
         alone = any(settings["model"].get(name) for name in ("ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")) \
             or any(map(across.search, vocabulary))
-        self.together = 1 if alone else WORDS_TOGETHER
+        self.words = _Words(self.pieces.parts, 1 if alone else WORDS_TOGETHER, opening)
 
     def _forget(self) -> None:
         if self.pieces.chars > CACHED_CHARS // 2:
@@ -175,28 +216,46 @@ class PieceEncoder:
             return np.empty(0, np.uint32), np.empty(0, np.int64)
         texts = texts.fill_null("")
         split = pc.split_pattern(texts, " ")
-        words = split.flatten().dictionary_encode()
+        pieces = split.flatten().dictionary_encode()
         ends = np.cumsum(pc.list_value_length(split).to_numpy())
-        firsts, at = np.append(0, ends[:-1]), words.indices.to_numpy().astype(np.int64)
-        known = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        firsts, at, known = np.append(0, ends[:-1]), pieces.indices.to_numpy().astype(np.int64), pieces.dictionary.cast(pa.string())
+        is_plain = pc.match_substring_regex(known, MARKED_WORD).to_numpy(zero_copy_only=False)
+        plain, odd = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        others = known.take(pa.array(odd)).to_pylist()
         # A space after white space is no cut: such a text is encoded by itself.
-        ragged = np.fromiter((not word or word[-1].isspace() for word in known), bool, len(known))
+        ragged = np.zeros(len(known), bool)
+        ragged[odd] = [not piece or piece[-1].isspace() for piece in others]
         apart = np.flatnonzero(np.logical_or.reduceat(ragged[at], firsts)) if ragged.any() else firsts[:0]
         self._forget()
-        found = self.pieces.find(["" if skip else word for word, skip in zip(known, ragged)], self.together, self.opening)
+
+        # A piece is a plain word and the marks after it, or else it is looked up whole.
+        marked = known.take(pa.array(plain))
+        places = self.words.find(pc.ascii_rtrim(marked, MARKS))
+        marks = pc.utf8_ltrim(marked, ALPHABET).dictionary_encode()
+        found = [b"" if skip else self.pieces[piece] for piece, skip in zip(others, ragged[odd])]
+        found += [self.pieces.parts[mark] if mark else b"" for mark in marks.dictionary.to_pylist()]
         # The first word of a text has no space before it.
-        found += [self.pieces.plain(known[k]) for k in at[firsts]]
+        found += [self.pieces.plain(known[k].as_py()) for k in at[firsts].tolist()]
+        found += [b"".join(self._found(texts[k].as_py())) for k in apart.tolist()]
+        found.append(b"")
+
+        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        begins = len(self.words.ids) + np.cumsum(lengths) - lengths
+        mark, whole = len(others) + marks.indices.to_numpy(), len(others) + len(marks.dictionary)
+        starts, sizes = np.zeros((2, len(known) + len(found) - whole, 2), np.int64)
+        for all_of, of_word, of_found in ((starts, self.words.starts, begins), (sizes, self.words.sizes, lengths)):
+            all_of[plain, 0], all_of[plain, 1] = of_word[places], of_found[mark]
+            all_of[odd, 0], all_of[len(known):, 0] = of_found[:len(others)], of_found[whole:]
+        pool = _stretches(np.append(self.words.ids, np.frombuffer(b"".join(found), np.uint32)), starts.ravel(), sizes.ravel())
+        sizes = sizes.sum(axis=1)
+        starts = np.cumsum(sizes) - sizes
+
         at[firsts] = len(known) + np.arange(len(texts))
-        for k in apart.tolist():
-            found.append(b"".join(self._found(texts[k].as_py())))
-            at[firsts[k]:ends[k]] = len(found)  # nothing: all ids come with the first word
-            at[firsts[k]] = len(found) - 1
-            found.append(b"")
-        pool, sizes = np.frombuffer(b"".join(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found)) // 4
+        for n, k in enumerate(apart.tolist()):
+            at[firsts[k]:ends[k]] = len(sizes) - 1  # nothing: all ids come with the first word
+            at[firsts[k]] = len(known) + len(texts) + n
         each = sizes[at]
-        shift = (np.cumsum(sizes) - sizes)[at] - (np.cumsum(each) - each)
-        ids = pool[np.repeat(shift, each) + np.arange(each.sum())]
-        return ids, np.add.reduceat(each, firsts)
+        return _stretches(pool, starts[at], each), np.add.reduceat(each, firsts)
 
 
 def encoder(path: str) -> PieceEncoder:
